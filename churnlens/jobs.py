@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import cleaning, engagement, funnel, revenue
+from churnlens.operators import churn, cleaning, engagement, funnel, matching, revenue, segments
 from churnlens.session import use_utc
 from churnlens.sources import documents
 from churnlens.sources.tables import Tables
@@ -219,3 +219,97 @@ def funnel_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.ordered_onboarding_funnel(typed_onboarding(spark, data_dir))
+
+
+# ------------------------------------------------------------------- matching
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return matching.duplicate_accounts(t.accounts, t.team_members)
+
+
+def same_contact_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.same_contact_accounts(_tables(spark, data_dir).accounts)
+
+
+def similar_name_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.similar_name_accounts(_tables(spark, data_dir).accounts)
+
+
+def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return matching.duplicate_account_clusters(t.accounts, t.team_members)
+
+
+# ---------------------------------------------------------------------- churn
+
+
+def churn_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churn_by_source(_tables(spark, data_dir).accounts)
+
+
+def churn_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churn_by_industry(_tables(spark, data_dir).accounts)
+
+
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return churn.kpi_cube(t.accounts, t.subscriptions)
+
+
+def solo_vs_team_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return churn.solo_vs_team_churn(t.accounts, t.team_members)
+
+
+def feature_churn_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.feature_churn_test(_tables(spark, data_dir).accounts, merged_events(spark, data_dir))
+
+
+def adoption_churn_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.adoption_churn_test(_tables(spark, data_dir).accounts, merged_events(spark, data_dir))
+
+
+def feature_churn_test_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.feature_churn_test_by_feature(_tables(spark, data_dir).accounts, merged_events(spark, data_dir))
+
+
+# ------------------------------------------------------------------- segments
+
+
+def rule_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.rule_segments(_tables(spark, data_dir).accounts, merged_events(spark, data_dir))
+
+
+def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.segment_distribution(rule_segments(spark, data_dir))
+
+
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return segments.customer_features(t.accounts, t.subscriptions, t.billing_invoices, merged_events(spark, data_dir))
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.segment_profile(customer_features(spark, data_dir), rule_segments(spark, data_dir))
+
+
+def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.kmeans_segments(customer_features(spark, data_dir))
+
+
+def kmeans_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = customer_features(spark, data_dir)
+    return segments.segment_profile(features, segments.kmeans_segments(features))
+
+
+def account_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return segments.account_health_report(
+        customer_features(spark, data_dir), rule_segments(spark, data_dir), t.support_tickets
+    )
+
+
+def nps_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.nps_by_segment(_tables(spark, data_dir).accounts, rule_segments(spark, data_dir))

@@ -1,0 +1,25 @@
+-- Monthly new subscriptions per tier, growth, same-month churn, rolling mean over three rows, spike flag.
+WITH m AS (
+  SELECT date_trunc('month', s.start_date) AS mo, p.plan_tier, count(*) AS new,
+    count(*) FILTER (WHERE s.status = 'cancelled' AND date_trunc('month', s.end_date) = date_trunc('month', s.start_date)) AS ch
+  FROM subscriptions s JOIN plans p ON s.plan_id = p.plan_id GROUP BY 1, 2
+),
+l AS (
+  SELECT *, lag(new) OVER w AS prev_new,
+    CAST(ch AS HUGEINT) AS a0, CAST(new AS HUGEINT) AS b0,
+    CAST(lag(ch, 1) OVER w AS HUGEINT) AS a1, CAST(lag(new, 1) OVER w AS HUGEINT) AS b1,
+    CAST(lag(ch, 2) OVER w AS HUGEINT) AS a2, CAST(lag(new, 2) OVER w AS HUGEINT) AS b2
+  FROM m WINDOW w AS (PARTITION BY plan_tier ORDER BY mo)
+),
+r AS (
+  SELECT *,
+    a0 * coalesce(b1, 1) * coalesce(b2, 1) + coalesce(a1 * b0 * coalesce(b2, 1), 0) + coalesce(a2 * b0 * b1, 0) AS num,
+    b0 * coalesce(b1, 1) * coalesce(b2, 1) * (1 + (b1 IS NOT NULL)::INT + (b2 IS NOT NULL)::INT) AS den
+  FROM l
+)
+SELECT strftime(mo, '%Y-%m') AS month, plan_tier, CAST(new AS BIGINT) AS new_subscriptions,
+  (CASE WHEN (prev_new) = 0 OR (prev_new) IS NULL OR ((new - prev_new)) IS NULL THEN NULL ELSE CAST(sign((new - prev_new)) * sign(prev_new) * ((2 * abs(CAST((new - prev_new) AS HUGEINT)) * 10000 + abs(CAST(prev_new AS HUGEINT))) // (2 * abs(CAST(prev_new AS HUGEINT)))) AS DOUBLE) / 100 END) AS mom_growth_rate_pct,
+  (CASE WHEN (new) = 0 OR (new) IS NULL OR (ch) IS NULL THEN NULL ELSE CAST(sign(ch) * sign(new) * ((2 * abs(CAST(ch AS HUGEINT)) * 10000 + abs(CAST(new AS HUGEINT))) // (2 * abs(CAST(new AS HUGEINT)))) AS DOUBLE) / 100 END) AS current_churn_rate_pct,
+  (CASE WHEN (den) = 0 OR (den) IS NULL OR (num) IS NULL THEN NULL ELSE CAST(sign(num) * sign(den) * ((2 * abs(CAST(num AS HUGEINT)) * 10000 + abs(CAST(den AS HUGEINT))) // (2 * abs(CAST(den AS HUGEINT)))) AS DOUBLE) / 100 END) AS rolling_3mo_churn_rate_pct,
+  CASE WHEN num > 0 AND a0 * den > 2 * num * b0 THEN 'FLAG: Exceeds 2x Avg' ELSE 'Normal' END AS churn_flag
+FROM r
