@@ -9,11 +9,19 @@ put them under the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import churn, cleaning, engagement, funnel, matching, revenue, segments
+from churnlens.plans import loading, reports, upsert, validation
+from churnlens.plans.output import job_root
 from churnlens.session import use_utc
-from churnlens.sources import documents
-from churnlens.sources.tables import Tables
+from churnlens.sources import csv_export, documents
+from churnlens.sources.tables import CORE_TABLES, Tables, table_path
+from churnlens.streaming import activity as activity_stream
+from churnlens.streaming import usage as usage_stream
+
+#: Documents per batch of the incremental event merge, as a ``log_seq`` range.
+UPSERT_BATCH = 1_000_000
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -313,3 +321,87 @@ def account_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nps_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.nps_by_segment(_tables(spark, data_dir).accounts, rule_segments(spark, data_dir))
+
+
+# ------------------------------------------------------- loading and checking
+
+
+def load_core_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return loading.load_core_tables(spark, data_dir, job_root(spark, data_dir, "load_core_tables"))
+
+
+def core_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    tables = {name: getattr(t, name) for name in CORE_TABLES}
+    out = job_root(spark, data_dir, "core_table_validation")
+    return validation.validate_core_tables(spark, tables, f"{out}/quarantine")
+
+
+def results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the segment distribution as CSV (share with two decimals) and return the rows read back."""
+    dist = segment_distribution(spark, data_dir)
+    dist = dist.select("segment", "customers", F.col("share_pct").cast("decimal(5,2)").alias("share_pct"))
+    path = f"{job_root(spark, data_dir, 'results_csv_export')}/segment_distribution_csv"
+    return csv_export.export_and_verify(spark, dist, path)
+
+
+# ---------------------------------------------------------------- report runs
+
+
+def revenue_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.revenue_report_run(spark, t, job_root(spark, data_dir, "revenue_report_run"))
+
+
+def usage_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.usage_report_run(spark, t, job_root(spark, data_dir, "usage_report_run"))
+
+
+def churn_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.churn_analysis_run(spark, t, job_root(spark, data_dir, "churn_analysis_run"))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.dashboard_refresh(spark, t, job_root(spark, data_dir, "dashboard_refresh"))
+
+
+# -------------------------------------------------------- incremental tables
+
+
+def activity_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    table = upsert.MergedEventTable(spark, job_root(spark, data_dir, "activity_upsert_merge"))
+    table.apply_all(t.activity_logs, t.accounts, UPSERT_BATCH)
+    return table.read()
+
+
+def customer_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    table = upsert.CustomerFeatureTable(spark, job_root(spark, data_dir, "customer_features_upsert"))
+    table.run(t.accounts, t.subscriptions, t.billing_invoices, t.activity_logs)
+    return table.read()
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def streaming_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return activity_stream.ingest_activity_stream(
+        spark, table_path(data_dir, "activity_logs"), job_root(spark, data_dir, "streaming_activity_ingest"))
+
+
+def streaming_feature_dau(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return usage_stream.feature_dau_stream(
+        spark, table_path(data_dir, "activity_logs"), job_root(spark, data_dir, "streaming_feature_dau"))
+
+
+def streaming_onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return usage_stream.onboarding_funnel_stream(
+        spark, table_path(data_dir, "onboarding_logs"), job_root(spark, data_dir, "streaming_onboarding_funnel"))

@@ -28,7 +28,11 @@ def step_users(steps: DataFrame, step_names: Sequence[str] = STEPS) -> DataFrame
 
 def funnel_from_step_users(pairs: DataFrame, step_names: Sequence[str] = STEPS) -> DataFrame:
     """Fold ``(member, step)`` pairs into the one-row funnel of stage counts and drop-offs."""
-    counts = pairs.groupBy("event_type").agg(F.count(F.lit(1)).alias("users"))
+    return funnel_from_counts(pairs.groupBy("event_type").agg(F.count(F.lit(1)).alias("users")), step_names)
+
+
+def funnel_from_counts(counts: DataFrame, step_names: Sequence[str] = STEPS) -> DataFrame:
+    """One-row funnel from ``event_type, users`` counts (one row per step; absent steps are 0)."""
     row = counts.agg(
         *[F.coalesce(F.max(F.when(F.col("event_type") == s, F.col("users"))), F.lit(0)).cast("long").alias(n)
           for s, n in zip(step_names, STAGE_NAMES)]
