@@ -1,0 +1,26 @@
+"""Broadcast hints backed by a measured size.
+
+A broadcast join copies one side to every executor, so it is only safe for a
+side whose size is known to stay small.  :func:`broadcast_if_small` counts at
+most ``max_rows + 1`` rows of the side (a stored table answers from file
+footers or one small scan) and hints a broadcast only below the bound; above
+it the DataFrame is returned unchanged and Spark plans a shuffle join, which
+adaptive execution may still turn into a broadcast from runtime statistics.
+Use it for stored dimension tables; derived tables are left to adaptive
+execution, which measures them after their shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count broadcast on a hint; a few MB for narrow dimension rows.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

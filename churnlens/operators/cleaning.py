@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.functions.sizing import broadcast_if_small
+
 EVENT_COLUMNS = (
     "log_seq", "member_id", "customer_id", "ts", "event_type",
     "feature", "session_duration_sec", "subscription_tier",
@@ -134,10 +136,10 @@ def valid_between(c: Column, lo: int = 0, hi: int = 10) -> Column:
 def impute_mrr(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Fill a null ``mrr_usd`` from the plan's monthly price; adds ``mrr_imputed``.
 
-    ``plans`` is a fixed price list (a handful of rows), so it is broadcast.
+    ``plans`` is a price list of a handful of rows, broadcast after its size is checked.
     Zero MRR is a value, not a gap.  An unknown plan leaves the MRR null.
     """
-    prices = F.broadcast(plans.select("plan_id", "monthly_price_usd"))
+    prices = broadcast_if_small(plans.select("plan_id", "monthly_price_usd"))
     joined = subscriptions.join(prices, "plan_id", "left")
     return joined.select(
         *[c for c in subscriptions.columns if c != "mrr_usd"],

@@ -101,8 +101,9 @@ def exact_percentiles(df: DataFrame, group: str, value: str, ps: Sequence[float]
     positions = value_positions(df, group, value).select(
         group, F.col(value).cast("double").alias("v"), "ahead", (F.col("ahead") + F.col("rows") - 1).alias("last")
     )
-    # The table of targets is tiny (groups x quantiles); each matches the one value covering its position.
-    t = F.broadcast(targets.select(group, "q", "lo", "hi", "frac"))
+    # Targets are groups x quantiles; adaptive execution broadcasts them once their size is measured.
+    # Each target matches the one distinct value whose run of positions covers it.
+    t = targets.select(group, "q", "lo", "hi", "frac")
     lo_v = positions.join(t, [group]).where((F.col("lo") >= F.col("ahead")) & (F.col("lo") <= F.col("last"))) \
         .select(group, "q", "frac", F.col("v").alias("lo_v"))
     hi_v = positions.join(t, [group]).where((F.col("hi") >= F.col("ahead")) & (F.col("hi") <= F.col("last"))) \

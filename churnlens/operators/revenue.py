@@ -2,7 +2,8 @@
 
 Conventions shared by the reports:
 
-* ``plans`` is a fixed price list of a handful of rows and is broadcast;
+* ``plans`` is a price list of a handful of rows and is broadcast after its
+  size is checked;
   every other table is joined with shuffle joins chosen by Spark, with
   adaptive execution on.
 * Facts are aggregated before they are joined (invoices per subscription,
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.clock import DEFAULT_AS_OF, as_instant, date_lit, minus_months, month_text, ts_lit
 from churnlens.functions.rounding import pct_half_up, round_ratio
+from churnlens.functions.sizing import broadcast_if_small
 from churnlens.operators.ranking import rank_desc_nulls_first
 
 ACTIVE = "active"
@@ -29,7 +31,7 @@ CANCELLED = "cancelled"
 
 
 def _plans(plans: DataFrame, *cols: str) -> DataFrame:
-    return F.broadcast(plans.select(*cols))
+    return broadcast_if_small(plans.select(*cols))
 
 
 # ---------------------------------------------------------------- plan health

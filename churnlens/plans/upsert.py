@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.clock import DEFAULT_AS_OF
+from churnlens.functions.sizing import broadcast_if_small
 from churnlens.operators import cleaning, segments
 from churnlens.plans.output import try_read
 from churnlens.sources import documents
@@ -67,7 +68,7 @@ class MergedEventTable:
         if c is None or data is None:
             return self.spark.createDataFrame([], _merged_schema())
         # The commit log has one row per batch, a small table next to the data.
-        done = F.broadcast(c.select(F.col("batch_hi").alias("upto")))
+        done = broadcast_if_small(c.select(F.col("batch_hi").alias("upto")))
         return data.join(done, "upto", "left_semi").select(*cleaning.MERGED_COLUMNS)
 
     def apply_batch(self, raw_logs: DataFrame, accounts: DataFrame, lo: int, hi: int) -> int:
