@@ -107,7 +107,7 @@ def clean_and_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return cleaning.cleaning_audit(t.activity_logs, documents.ingest_activity(t.activity_logs), t.accounts)
+    return cleaning.cleaning_audit(documents.type_activity(t.activity_logs), t.accounts)
 
 
 def null_out_of_range_nps(spark: SparkSession, data_dir: str) -> DataFrame:

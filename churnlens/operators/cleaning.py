@@ -87,39 +87,62 @@ def clean_and_merge(typed_events: DataFrame, accounts: DataFrame) -> DataFrame:
     return merged.select(*MERGED_COLUMNS)
 
 
-def cleaning_audit(raw_events: DataFrame, typed_events: DataFrame, accounts: DataFrame) -> DataFrame:
+def cleaning_audit(typed_documents: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row reconciling raw documents to merged events.
 
+    ``typed_documents`` holds one typed row per raw document, readable or not
+    (``sources.documents.type_activity``).  The counts satisfy
     ``input_events = unreadable_events + orphan_events + duplicate_events +
-    unknown_customer_events + merged_events``.  Each stage count is one
-    global aggregate, so the whole audit is a handful of small jobs.
+    unknown_customer_events + merged_events``.
+
+    The documents are read once.  Each row gets a status (unreadable, orphan,
+    usable); usable rows are grouped by the duplicate key, where unusable rows
+    share one null key per status, so map-side partial aggregation collapses
+    them.  The key groups are then counted per customer, and only those
+    per-customer totals, one row per customer, are joined to the accounts.
+    Account rows join the same aggregation as their own status, so the whole
+    audit is one job with no cross join.
     """
-    events = typed_events.select(*EVENT_COLUMNS)
-    with_customer = drop_orphan_events(events)
-    deduped = dedupe_events(fill_event_defaults(with_customer, tier=None))
-    known = deduped.join(accounts.select("customer_id"), "customer_id", "left_semi")
-
-    stages = [
-        ("input_customers", accounts),
-        ("input_events", raw_events),
-        ("readable_events", events),
-        ("with_customer", with_customer),
-        ("deduped", deduped),
-        ("merged_events", known),
-    ]
-    # One single-row count per stage, stacked and folded into one row.
-    stacked = None
-    for name, df in stages:
-        part = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("stage"), "n")
-        stacked = part if stacked is None else stacked.unionByName(part)
-    counts = stacked.agg(*[F.max(F.when(F.col("stage") == name, F.col("n"))).alias(name) for name, _ in stages])
+    readable = F.col("parse_ok") & F.col("ts").isNotNull()
+    status = F.when(~readable, F.lit(0)).when(F.col("customer_id").isNull(), F.lit(1)).otherwise(F.lit(2))
+    usable = status == 2
+    docs = typed_documents.select(
+        status.alias("_status"),
+        *[F.when(usable, F.col(c)).alias(c) for c in ("customer_id", "ts", "event_type")],
+    )
+    keys = docs.groupBy("_status", "customer_id", "ts", "event_type").agg(F.count(F.lit(1)).alias("_rows"))
+    per_customer = keys.groupBy("_status", "customer_id").agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_keys")
+    )
+    known = accounts.select("customer_id", F.lit(True).alias("_known"))
+    events = per_customer.join(known, "customer_id", "left")
+    customers = accounts.select(F.lit(3).alias("_status"), F.lit(1).cast("long").alias("_rows"))
+    both = events.select("_status", "_rows", "_keys", "_known").unionByName(customers, allowMissingColumns=True)
+
+    def rows_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("_rows"))), F.lit(0)).cast("long")
+
+    def keys_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("_keys"))), F.lit(0)).cast("long")
+
+    st = F.col("_status")
+    known_flag = F.coalesce(F.col("_known"), F.lit(False))
+    counts = both.agg(
+        rows_where(st == 3).alias("input_customers"),
+        rows_where(st < 3).alias("input_events"),
+        rows_where(st == 0).alias("unreadable_events"),
+        rows_where(st == 1).alias("orphan_events"),
+        rows_where(st == 2).alias("_with_customer"),
+        keys_where(st == 2).alias("_deduped"),
+        keys_where((st == 2) & known_flag).alias("merged_events"),
+    )
     return counts.select(
         "input_customers",
         "input_events",
-        (F.col("input_events") - F.col("readable_events")).alias("unreadable_events"),
-        (F.col("readable_events") - F.col("with_customer")).alias("orphan_events"),
-        (F.col("with_customer") - F.col("deduped")).alias("duplicate_events"),
-        (F.col("deduped") - F.col("merged_events")).alias("unknown_customer_events"),
+        "unreadable_events",
+        "orphan_events",
+        (F.col("_with_customer") - F.col("_deduped")).alias("duplicate_events"),
+        (F.col("_deduped") - F.col("merged_events")).alias("unknown_customer_events"),
         "merged_events",
     )
 

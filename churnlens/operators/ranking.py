@@ -40,18 +40,14 @@ def _bucket_key(v: Column) -> Column:
     )
 
 
-def value_positions(df: DataFrame, group: str, value: str, descending: bool = False) -> DataFrame:
-    """``(group, value, rows, ahead)`` per distinct non-null value.
+def value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``(group, value, _rows)``: rows per distinct non-null value, a partial (map-side) aggregation."""
+    return df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_rows"))
 
-    ``rows`` is how many rows hold the value; ``ahead`` how many non-null rows
-    of the group come strictly before it in the chosen order.
-    """
-    distinct = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(group, value)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("_bucket", _bucket_key(F.col(value)))
-    )
+
+def positions_of_counts(distinct: DataFrame, group: str, value: str, descending: bool = False) -> DataFrame:
+    """:func:`value_positions` from the output of :func:`value_counts`."""
+    distinct = distinct.withColumn("_bucket", _bucket_key(F.col(value)))
     order_v = F.col(value).desc() if descending else F.col(value).asc()
     order_b = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     earlier = Window.unboundedPreceding
@@ -65,6 +61,15 @@ def value_positions(df: DataFrame, group: str, value: str, descending: bool = Fa
     )
 
 
+def value_positions(df: DataFrame, group: str, value: str, descending: bool = False) -> DataFrame:
+    """``(group, value, rows, ahead)`` per distinct non-null value.
+
+    ``rows`` is how many rows hold the value; ``ahead`` how many non-null rows
+    of the group come strictly before it in the chosen order.
+    """
+    return positions_of_counts(value_counts(df, group, value), group, value, descending)
+
+
 def rank_desc_nulls_first(df: DataFrame, group: str, value: str, out: str = "rank") -> DataFrame:
     """Add ``out``: rank of ``value`` within ``group``, descending, nulls first, gaps after ties."""
     nulls = df.where(F.col(value).isNull()).groupBy(group).agg(F.count(F.lit(1)).alias("_nulls"))
@@ -87,7 +92,10 @@ def exact_percentiles(df: DataFrame, group: str, value: str, ps: Sequence[float]
     ``(n - 1) * p`` and interpolates between its two neighbouring order
     statistics.  Only the rows at the wanted positions are looked up.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    # Group sizes and positions both come from one aggregate of distinct values, so the
+    # input is scanned once and Spark reuses that aggregate's shuffle for every branch.
+    distinct = value_counts(df, group, value)
+    counts = distinct.groupBy(group).agg(F.sum("_rows").alias("n"))
     wanted = []
     for p, name in zip(ps, names):
         pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
@@ -98,7 +106,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, ps: Sequence[float]
     targets = wanted[0]
     for w in wanted[1:]:
         targets = targets.unionByName(w)
-    positions = value_positions(df, group, value).select(
+    positions = positions_of_counts(distinct, group, value).select(
         group, F.col(value).cast("double").alias("v"), "ahead", (F.col("ahead") + F.col("rows") - 1).alias("last")
     )
     # Targets are groups x quantiles; adaptive execution broadcasts them once their size is measured.

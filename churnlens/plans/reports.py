@@ -102,7 +102,9 @@ def churn_analysis_run(spark: SparkSession, tables: Tables, out_dir: str) -> Dat
                             documents.ACTIVITY_COLUMNS, f"{base}/_staged/activity")
     write_table(cleaning.clean_and_merge(typed, accounts), f"{base}/merged_events")
     merged = read_written(spark, f"{base}/merged_events")
-    write_table(cleaning.cleaning_audit(tables.activity_logs, typed, accounts), f"{base}/cleaning_audit")
+    staged_all = read_written(spark, f"{base}/_staged/activity").select(
+        *documents.ACTIVITY_COLUMNS, (F.col("status") == "ok").alias("parse_ok"))
+    write_table(cleaning.cleaning_audit(staged_all, accounts), f"{base}/cleaning_audit")
     write_table(churn.feature_churn_test(accounts, merged, "sso_integration"), f"{base}/feature_churn_test")
     write_table(segments.rule_segments(accounts, merged), f"{base}/customer_segments")
     return segments.segment_distribution(read_written(spark, f"{base}/customer_segments"))

@@ -54,31 +54,43 @@ def _number(raw: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def _evaluate_once(raw: DataFrame, typed: Column) -> DataFrame:
+    """The fields of the struct ``typed``, computed once per row as the output of a one-row generator.
+
+    Catalyst pushes a later filter below a projection by substituting the
+    projected expressions into the condition, so a filter on the typed
+    columns would parse the JSON and the time again, outside whole-stage code
+    generation.  A filter cannot move below a generator's output, so the
+    parse runs exactly once per document whatever the caller filters on.
+    """
+    return raw.select(F.inline(F.array(typed)))
+
+
 def type_activity(raw: DataFrame) -> DataFrame:
-    """Typed activity columns for every raw row, readable or not, plus ``parse_ok`` and ``ts_format``.
+    """Typed activity columns for every raw row, readable or not, plus ``parse_ok``.
 
     Unreadable rows keep nulls in the typed columns; callers split them off
     with :func:`readable` / :func:`unreadable`.
     """
     f = parse_fields(F.col("doc"))
-    return (
-        raw.select("log_seq", "received_at", f.alias("_f"))
-        .select(
-            "log_seq",
-            "received_at",
-            ids.member_id(F.col("_f"), ids.ACTIVITY_MEMBER_KEYS).alias("member_id"),
-            ids.customer_id(F.col("_f"), ids.CUSTOMER_KEYS).alias("customer_id"),
-            parse_event_time(F.col("_f").getItem("timestamp")).alias("ts"),
-            F.col("_f").getItem("event_type").alias("event_type"),
-            F.col("_f").getItem("feature").alias("feature"),
-            (F.map_contains_key("_f", "feature") & F.col("_f").getItem("feature").isNull()).alias(
-                "feature_is_explicit_null"
-            ),
-            _number(F.col("_f").getItem("session_duration_sec")).alias("session_duration_sec"),
-            F.col("_f").getItem("subscription_tier").alias("subscription_tier"),
-            F.col("_f").isNotNull().alias("parse_ok"),
-        )
+    parsed = raw.select("log_seq", "received_at", f.alias("_f"))
+    fields = F.col("_f")
+    typed = F.struct(
+        F.col("log_seq").alias("log_seq"),
+        F.col("received_at").alias("received_at"),
+        ids.member_id(fields, ids.ACTIVITY_MEMBER_KEYS).alias("member_id"),
+        ids.customer_id(fields, ids.CUSTOMER_KEYS).alias("customer_id"),
+        parse_event_time(fields.getItem("timestamp")).alias("ts"),
+        fields.getItem("event_type").alias("event_type"),
+        fields.getItem("feature").alias("feature"),
+        (F.map_contains_key(fields, "feature") & fields.getItem("feature").isNull()).alias(
+            "feature_is_explicit_null"
+        ),
+        _number(fields.getItem("session_duration_sec")).alias("session_duration_sec"),
+        fields.getItem("subscription_tier").alias("subscription_tier"),
+        fields.isNotNull().alias("parse_ok"),
     )
+    return _evaluate_once(parsed, typed)
 
 
 def type_onboarding(raw: DataFrame) -> DataFrame:
@@ -88,18 +100,18 @@ def type_onboarding(raw: DataFrame) -> DataFrame:
     id from ``customer_id`` only.  Event types keep their case.
     """
     f = parse_fields(F.col("doc"))
-    return (
-        raw.select("log_seq", "received_at", f.alias("_f"))
-        .select(
-            "log_seq",
-            "received_at",
-            ids.member_id(F.col("_f"), ids.ONBOARDING_MEMBER_KEYS).alias("member_id"),
-            ids.truncate_to_long(F.col("_f").getItem("customer_id")).alias("customer_id"),
-            parse_event_time(F.col("_f").getItem("timestamp")).alias("ts"),
-            F.col("_f").getItem("event_type").alias("event_type"),
-            F.col("_f").isNotNull().alias("parse_ok"),
-        )
+    parsed = raw.select("log_seq", "received_at", f.alias("_f"))
+    fields = F.col("_f")
+    typed = F.struct(
+        F.col("log_seq").alias("log_seq"),
+        F.col("received_at").alias("received_at"),
+        ids.member_id(fields, ids.ONBOARDING_MEMBER_KEYS).alias("member_id"),
+        ids.truncate_to_long(fields.getItem("customer_id")).alias("customer_id"),
+        parse_event_time(fields.getItem("timestamp")).alias("ts"),
+        fields.getItem("event_type").alias("event_type"),
+        fields.isNotNull().alias("parse_ok"),
     )
+    return _evaluate_once(parsed, typed)
 
 
 def quarantine_reason() -> Column:

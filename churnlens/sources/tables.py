@@ -84,9 +84,35 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Raw JSON document tables: every row is parsed, so parsing is the costly step of their scans.
+DOCUMENT_TABLES = ("activity_logs", "onboarding_logs")
+
+
+def spread_for_parsing(df: DataFrame, key: str = "log_seq") -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has task slots over all slots.
+
+    A Parquet row group is the smallest unit a scan can split, so a small
+    table written as one row group is read by one task, and the JSON and
+    time parsing that follows runs on one core.  Such a scan is hash
+    partitioned on ``key`` (a unique arrival number, so no partition is
+    hot and a retried task gets the same rows) into one partition per slot.
+    A large table already has more splits than slots and is left as it is,
+    so at scale this adds no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    Document tables are spread over the cluster's task slots when their scan
+    has too few splits (see :func:`spread_for_parsing`).
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_for_parsing(df) if name in DOCUMENT_TABLES else df
 
 
 class Tables:
