@@ -159,8 +159,16 @@ def feature_churn_test_by_feature(accounts: DataFrame, merged: DataFrame, alpha:
         F.count_if(~F.col("churned")).alias("n_used_retained"),
     )
     totals = acc.agg(F.count_if(F.col("churned")).alias("_c"), F.count_if(~F.col("churned")).alias("_r"))
-    joined = used.withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k")
-    counts = joined.select(
+    # The account totals ride along as one extra row of the small per-feature table and are
+    # spread to every feature row by a window over that table (one row per feature).
+    stacked = used.unionByName(totals, allowMissingColumns=True)
+    everything = Window.partitionBy()
+    spread = stacked.select(
+        "feature", "n_used_churned", "n_used_retained",
+        F.max("_c").over(everything).alias("_c"), F.max("_r").over(everything).alias("_r"),
+        F.col("_c").isNotNull().alias("_totals_row"),
+    ).where(~F.col("_totals_row"))
+    counts = spread.select(
         "feature", "n_used_churned", "n_used_retained",
         (F.col("_c") - F.col("n_used_churned")).alias("n_unused_churned"),
         (F.col("_r") - F.col("n_used_retained")).alias("n_unused_retained"),

@@ -12,7 +12,7 @@ from importlib import resources
 _PACKAGES = ("churnlens.operators", "churnlens.sources", "churnlens.plans")
 
 
-def reference_sql_texts() -> dict[str, str]:
+def sql_texts() -> dict[str, str]:
     """``{report name: SQL text}`` for every ``<report>.sql`` file shipped with the package."""
     out: dict[str, str] = {}
     for pkg in _PACKAGES:
@@ -22,5 +22,5 @@ def reference_sql_texts() -> dict[str, str]:
     return dict(sorted(out.items()))
 
 
-def reference_sql(name: str) -> str:
-    return reference_sql_texts()[name]
+def sql_text(name: str) -> str:
+    return sql_texts()[name]

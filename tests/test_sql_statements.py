@@ -9,11 +9,11 @@ from __future__ import annotations
 import pytest
 
 from churnlens import jobs
-from churnlens.reference_sql import reference_sql_texts
+from churnlens.sql_statements import sql_texts
 from conftest import duck
 from frames import assert_same_rows
 
-NAMES = sorted(reference_sql_texts())
+NAMES = sorted(sql_texts())
 
 
 def test_every_statement_names_a_report():
@@ -27,5 +27,5 @@ def test_every_statement_names_a_report():
 def test_report_matches_statement(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     actual = getattr(jobs, name)(spark, data_dir).toPandas()
-    expected = duck(data_dir).execute(reference_sql_texts()[name]).df()
+    expected = duck(data_dir).execute(sql_texts()[name]).df()
     assert_same_rows(actual, expected, rtol=1e-6, atol=1e-6)
