@@ -5,8 +5,10 @@ round propagates labels one hop along every edge (join + ``min``) and then
 jumps each label to its label's label, which roughly halves chain lengths per
 round.  Labels only decrease and always name a node of the same component, so
 at the fixed point every node carries its component's smallest id.  The
-driver loop runs one small ``count`` per round to test for the fixed point;
-lineage is cut with ``checkpoint()`` into the cluster's checkpoint folder.
+driver loop runs one small ``count`` per round to test for the fixed point.
+The edges are checkpointed once and the labels every round into the
+cluster's checkpoint folder, so rounds never recompute the edge pipeline and
+lineage stays short.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
     """``(node, label)`` for every node that appears in ``edges(src, dst)``; label = smallest id of its component."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct()
+    # Every round joins against the edges; materialise them once so the rounds do not
+    # re-run whatever produced them (the checkpoint lives in the shared checkpoint folder).
+    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     for round_no in range(1, max_rounds + 1):
         hop = both.join(labels.select(F.col("node").alias("src"), "label"), "src").groupBy(
