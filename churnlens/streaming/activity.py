@@ -1,7 +1,8 @@
 """Streaming ingest of activity documents into typed, de-duplicated events.
 
 Each micro-batch is typed with the same column expressions as the batch
-ingest.  Rows without a usable time or customer id go to a quarantine sink.
+ingest, after a micro-batch with fewer partitions than task slots is spread
+over the slots.  Rows without a usable time or customer id go to a quarantine sink.
 The rest keep the first arrival (lowest ``log_seq``) of each key
 ``(customer_id, ts, event_type)``: within the batch by one aggregation, and
 against earlier batches by an anti join with the events already emitted.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.cleaning import first_per_key
 from churnlens.sources import documents
+from churnlens.sources.tables import spread_for_parsing
 from churnlens.streaming.common import document_stream, read_batches, run_until_caught_up, write_batch
 
 #: Columns of an emitted event.
@@ -35,9 +37,9 @@ def _reason() -> F.Column:
     )
 
 
-def process_batch(spark: SparkSession, typed: DataFrame, batch_id: int, events_sink: str, quarantine_sink: str) -> None:
-    """Quarantine unusable rows of one micro-batch and emit its first arrivals."""
-    typed = typed.withColumn("reason", _reason()).persist()
+def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, events_sink: str, quarantine_sink: str) -> None:
+    """Type one micro-batch of raw documents, quarantine unusable rows and emit first arrivals."""
+    typed = documents.type_activity(spread_for_parsing(raw)).withColumn("reason", _reason()).persist()
     try:
         write_batch(typed.where(F.col("reason").isNotNull()).select("log_seq", "received_at", "reason"),
                     quarantine_sink, batch_id)
@@ -60,9 +62,9 @@ def process_batch(spark: SparkSession, typed: DataFrame, batch_id: int, events_s
 def start_activity_ingest(spark: SparkSession, source_path: str, events_sink: str, quarantine_sink: str,
                           checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the ingest query; with ``available_now`` it stops once the source is caught up."""
-    typed = documents.type_activity(document_stream(spark, source_path, "activity_logs", max_files_per_trigger))
+    raw = document_stream(spark, source_path, "activity_logs", max_files_per_trigger)
     writer = (
-        typed.writeStream.option("checkpointLocation", checkpoint)
+        raw.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, bid: process_batch(spark, df, bid, events_sink, quarantine_sink))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
