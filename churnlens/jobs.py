@@ -157,6 +157,11 @@ def mrr_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.mrr_trend(t.subscriptions, t.plans)
 
 
+def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return revenue.mrr_movements(t.subscriptions, t.plans)
+
+
 def active_mrr_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.active_mrr_snapshot(_tables(spark, data_dir).subscriptions)
 

@@ -314,6 +314,29 @@ def active_base_churn(subscriptions: DataFrame, plans: DataFrame, as_of: dt.date
     )
 
 
+def _counted_months(as_of: dt.datetime) -> tuple[Column, Column, Column]:
+    """``(begin, stop, valid)`` month columns of a subscription's month-end counting.
+
+    A subscription counts at the end of month ``m`` (cut: the month's last
+    day, or ``as_of`` if earlier) when ``start_date <= cut`` and ``end_date``
+    is null or after the cut.  It counts from ``begin`` (the first month
+    whose cut is on or after the start) up to, not including, ``stop`` (the
+    first month whose cut is on or after the end); ``valid`` is false when it
+    never counts at any month end.
+    """
+    cut_d = date_lit(as_of)
+
+    def cut_of(m: Column) -> Column:
+        return F.least(F.last_day(m), cut_d)
+
+    sm = F.trunc("start_date", "month")
+    em = F.trunc("end_date", "month")
+    stop = F.when(cut_of(em) >= F.col("end_date"), em).otherwise(F.add_months(em, 1))
+    begin = F.when(cut_of(sm) >= F.col("start_date"), sm).otherwise(F.add_months(sm, 1))
+    valid = F.col("end_date").isNull() | (stop > begin)
+    return begin, stop, valid
+
+
 def mrr_trend(subscriptions: DataFrame, plans: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per month: new subscriptions, month-end MRR (plan price when MRR is missing) and its change.
 
@@ -326,20 +349,9 @@ def mrr_trend(subscriptions: DataFrame, plans: DataFrame, as_of: dt.datetime = D
 
     a = as_instant(as_of)
     last = _last_report_month(a)
-    cut_d = date_lit(a)
     subs = impute_mrr(subscriptions, plans).select("start_date", "end_date", "mrr_usd")
     sm = F.trunc("start_date", "month")
-
-    # First month whose cut is >= end_date: the month of end_date, unless the
-    # month's cut is as_of and end_date is after it (then never within range).
-    def cut_of(m: Column) -> Column:
-        return F.least(F.last_day(m), cut_d)
-
-    em = F.trunc("end_date", "month")
-    stop = F.when(cut_of(em) >= F.col("end_date"), em).otherwise(F.add_months(em, 1))
-    # Start counts from the first month whose cut is >= start_date.
-    begin = F.when(cut_of(sm) >= F.col("start_date"), sm).otherwise(F.add_months(sm, 1))
-    valid = F.col("end_date").isNull() | (stop > begin)
+    begin, stop, valid = _counted_months(a)
     mrr = F.coalesce(F.col("mrr_usd"), F.lit(0).cast("decimal(12,2)"))
     zero = F.lit(0).cast("decimal(12,2)")
     deltas = (
@@ -370,6 +382,93 @@ def mrr_trend(subscriptions: DataFrame, plans: DataFrame, as_of: dt.datetime = D
     )
 
 
+def mrr_movements(subscriptions: DataFrame, plans: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly recurring-revenue bridge: how month-end MRR moved, by kind of movement.
+
+    Each customer's MRR at a month end is the sum of the MRR of its counted
+    subscriptions (counting and MRR as in :func:`mrr_trend`).  Between two
+    consecutive month ends a customer's change is one movement:
+
+    * ``new``: from zero to positive, never positive at an earlier month end;
+    * ``reactivation``: from zero to positive after an earlier positive month end;
+    * ``expansion`` / ``contraction``: positive to a higher / lower positive value;
+    * ``churned``: positive to zero (the previous MRR is lost).
+
+    Per month from the earliest start month to the last full month before
+    ``as_of``: the five movement totals, ``net_mrr_change_usd`` (new +
+    reactivation + expansion - contraction - churned, which equals the
+    change of ``month_end_mrr_usd``), ``month_end_mrr_usd`` and
+    ``paying_customers`` (customers with positive MRR at the month end).
+    MRR values are assumed non-negative.
+
+    A customer's MRR changes only in months where one of its subscriptions
+    starts or stops counting, so the work is per (customer, change month):
+    subscription deltas are summed per customer and month (a partial
+    aggregation), and a running sum over each customer's handful of change
+    months gives its MRR before and after every change.  Only the small
+    per-month totals are laid over the calendar.
+    """
+    from churnlens.operators.cleaning import impute_mrr
+
+    a = as_instant(as_of)
+    last = _last_report_month(a)
+    subs = impute_mrr(subscriptions, plans).select("customer_id", "start_date", "end_date", "mrr_usd")
+    begin, stop, valid = _counted_months(a)
+    money = "decimal(22,2)"
+    zero = F.lit(0).cast(money)
+    mrr = F.coalesce(F.col("mrr_usd"), F.lit(0)).cast(money)
+    changes = (
+        subs.select(
+            "customer_id",
+            F.explode(F.array(
+                F.struct(F.when(valid, begin).alias("m"), mrr.alias("d")),
+                F.struct(F.when(valid & F.col("end_date").isNotNull(), stop).alias("m"), (-mrr).alias("d")),
+            )).alias("e"),
+        )
+        .where(F.col("e.m").isNotNull())
+        .groupBy("customer_id", F.col("e.m").alias("m"))
+        .agg(F.sum("e.d").cast(money).alias("d"))
+    )
+    per_customer = Window.partitionBy("customer_id").orderBy("m")
+    steps = (
+        changes.withColumn("cur", F.sum("d").over(per_customer.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("prev", F.coalesce(F.lag("cur").over(per_customer), zero))
+        .withColumn("was_paying", F.coalesce(
+            F.max((F.col("cur") > 0).cast("int")).over(per_customer.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)) == 1)
+        .where(F.col("m") <= date_lit(last))
+    )
+    cur, prev = F.col("cur"), F.col("prev")
+    starts_paying = (prev <= 0) & (cur > 0)
+    stops_paying = (prev > 0) & (cur <= 0)
+    monthly = steps.groupBy("m").agg(
+        F.sum(F.when(starts_paying & ~F.col("was_paying"), cur)).alias("new"),
+        F.sum(F.when(starts_paying & F.col("was_paying"), cur)).alias("reactivation"),
+        F.sum(F.when((prev > 0) & (cur > prev), cur - prev)).alias("expansion"),
+        F.sum(F.when((prev > 0) & (cur > 0) & (cur < prev), prev - cur)).alias("contraction"),
+        F.sum(F.when(stops_paying, prev)).alias("churned"),
+        F.sum(F.when(starts_paying, 1).when(stops_paying, -1).otherwise(0)).alias("d_paying"),
+    )
+    first = subs.agg(F.min(F.trunc("start_date", "month")).alias("first"))
+    calendar = _month_calendar(first, F.col("first"), last).select("m")
+    kinds = ("new", "reactivation", "expansion", "contraction", "churned")
+    series = calendar.join(monthly, "m", "left").select(
+        "m", *[F.coalesce(F.col(k), zero).cast(money).alias(k) for k in kinds],
+        F.coalesce(F.col("d_paying"), F.lit(0)).alias("d_paying"),
+    )
+    net = F.col("new") + F.col("reactivation") + F.col("expansion") - F.col("contraction") - F.col("churned")
+    # The calendar holds one row per month, so these running sums see only a few hundred rows.
+    run = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    series = series.withColumn("net", net.cast(money))
+    return series.orderBy("m").select(
+        month_text(F.col("m")).alias("month"),
+        *[F.col(k).alias(f"{k}_mrr_usd") for k in kinds],
+        F.col("net").alias("net_mrr_change_usd"),
+        F.sum("net").over(run).cast(money).alias("month_end_mrr_usd"),
+        F.sum("d_paying").over(run).cast("long").alias("paying_customers"),
+    )
+
+
 # ------------------------------------------------------------ current revenue
 
 

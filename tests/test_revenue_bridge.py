@@ -1,0 +1,53 @@
+"""The monthly revenue bridge: a hand-worked case and its identity with the MRR trend."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+
+from churnlens import jobs
+from churnlens.sources.tables import SCHEMAS
+
+
+def test_hand_worked_bridge(spark, tmp_path):
+    d = dt.date
+    plans = [(1, "Pro", "professional", Decimal("99.00"))]
+    # (subscription, customer, mrr, start, end): customer 1 moves to a dearer plan in March;
+    # customer 2 leaves in February and comes back in April.
+    subs = [
+        (1, 1, Decimal("100.00"), d(2025, 1, 10), d(2025, 3, 15)),
+        (2, 1, Decimal("150.00"), d(2025, 3, 15), None),
+        (3, 2, Decimal("80.00"), d(2025, 1, 5), d(2025, 2, 10)),
+        (4, 2, Decimal("60.00"), d(2025, 4, 1), None),
+    ]
+    spark.createDataFrame(plans, SCHEMAS["plans"]).write.parquet(f"{tmp_path}/plans.parquet")
+    rows = [(s, c, 1, "active", m, start, end) for s, c, m, start, end in subs]
+    spark.createDataFrame(rows, SCHEMAS["subscriptions"]).write.parquet(f"{tmp_path}/subscriptions.parquet")
+    got = {r["month"]: r.asDict() for r in jobs.mrr_movements(spark, str(tmp_path)).collect()}
+    assert sorted(got) == ["2025-01", "2025-02", "2025-03", "2025-04", "2025-05", "2025-06"]
+
+    def cell(month, col):
+        return float(got[month][col])
+
+    assert cell("2025-01", "new_mrr_usd") == 180
+    assert cell("2025-02", "churned_mrr_usd") == 80
+    assert cell("2025-03", "expansion_mrr_usd") == 50
+    assert cell("2025-04", "reactivation_mrr_usd") == 60
+    assert [cell(m, "month_end_mrr_usd") for m in sorted(got)] == [180, 100, 150, 210, 210, 210]
+    assert [got[m]["paying_customers"] for m in sorted(got)] == [2, 1, 1, 2, 2, 2]
+    assert cell("2025-05", "net_mrr_change_usd") == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_bridge_adds_up_to_the_trend(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    trend = {r["month"]: r for r in jobs.mrr_trend(spark, data_dir).collect()}
+    bridge = {r["month"]: r for r in jobs.mrr_movements(spark, data_dir).collect()}
+    assert sorted(trend) == sorted(bridge)
+    for month in sorted(trend):
+        assert bridge[month]["month_end_mrr_usd"] == trend[month]["month_end_mrr_usd"]
+        change = trend[month]["mrr_change_usd"]
+        expected = trend[month]["month_end_mrr_usd"] if change is None else change
+        assert bridge[month]["net_mrr_change_usd"] == expected
