@@ -162,6 +162,11 @@ def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.mrr_movements(t.subscriptions, t.plans)
 
 
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return revenue.signup_cohort_retention(t.accounts, t.subscriptions)
+
+
 def active_mrr_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.active_mrr_snapshot(_tables(spark, data_dir).subscriptions)
 

@@ -469,6 +469,74 @@ def mrr_movements(subscriptions: DataFrame, plans: DataFrame, as_of: dt.datetime
     )
 
 
+def signup_cohort_retention(accounts: DataFrame, subscriptions: DataFrame,
+                            as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each signup-month cohort that holds a running subscription at each later month end.
+
+    A cohort is the accounts whose ``signup_date`` falls in one calendar
+    month.  An account is active at a month end when one of its
+    subscriptions counts there (started on or before the cut and not ended
+    by it, as in :func:`mrr_trend`; any status).  One row per cohort and
+    month from the signup month to the last full month before ``as_of``:
+    ``months_since_signup`` (0 for the signup month), ``cohort_size``,
+    ``active_accounts`` and ``retention_pct`` (half away from zero, 2
+    places).  Subscriptions of unknown accounts are ignored.
+
+    Each subscription becomes +1 at the month it starts counting and -1 at
+    the month it stops; a running sum over each account's few change months
+    says when the account turns active or inactive, and only those turns are
+    summed per (cohort, month) and laid over the small cohort calendar.
+    """
+    a = as_instant(as_of)
+    last = _last_report_month(a)
+    begin, stop, valid = _counted_months(a)
+    cohort = accounts.select("customer_id", F.trunc("signup_date", "month").alias("cohort"))
+    subs = subscriptions.join(cohort, "customer_id").select("customer_id", "cohort", "start_date", "end_date")
+    changes = (
+        subs.select(
+            "customer_id", "cohort",
+            F.explode(F.array(
+                F.struct(F.when(valid, begin).alias("m"), F.lit(1).alias("d")),
+                F.struct(F.when(valid & F.col("end_date").isNotNull(), stop).alias("m"), F.lit(-1).alias("d")),
+            )).alias("e"),
+        )
+        .where(F.col("e.m").isNotNull())
+        .groupBy("customer_id", "cohort", F.col("e.m").alias("m"))
+        .agg(F.sum("e.d").alias("d"))
+    )
+    per_account = Window.partitionBy("customer_id", "cohort").orderBy("m")
+    running = changes.withColumn("cur", F.sum("d").over(per_account.rowsBetween(Window.unboundedPreceding, 0)))
+    running = running.withColumn("prev", F.coalesce(F.lag("cur").over(per_account), F.lit(0)))
+    turns = (
+        running.where(F.col("m") <= date_lit(last))
+        .select("cohort", "m", F.when((F.col("prev") <= 0) & (F.col("cur") > 0), 1)
+                .when((F.col("prev") > 0) & (F.col("cur") <= 0), -1).otherwise(0).alias("turn"))
+        .groupBy("cohort", "m").agg(F.sum("turn").alias("turn"))
+    )
+    sizes = cohort.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    calendar = _month_calendar(sizes.where(F.col("cohort") <= date_lit(last)), F.col("cohort"), last)
+    # Turns before the signup month carry into it: the running sum starts from the earliest turn.
+    early = (
+        turns.join(sizes.select("cohort"), "cohort").where(F.col("m") < F.col("cohort"))
+        .groupBy("cohort").agg(F.sum("turn").alias("carried"))
+    )
+    series = (
+        calendar.join(turns, ["cohort", "m"], "left").join(early, "cohort", "left")
+        .select("cohort", "m", "cohort_size",
+                F.coalesce(F.col("turn"), F.lit(0)).alias("turn"), F.coalesce(F.col("carried"), F.lit(0)).alias("carried"))
+    )
+    run = Window.partitionBy("cohort").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    active = (F.sum("turn").over(run) + F.col("carried")).cast("long")
+    series = series.withColumn("active_accounts", active)
+    return series.orderBy("cohort", "m").select(
+        month_text(F.col("cohort")).alias("cohort_month"),
+        F.months_between(F.col("m"), F.col("cohort")).cast("int").alias("months_since_signup"),
+        F.col("cohort_size").cast("long"),
+        "active_accounts",
+        pct_half_up("active_accounts", "cohort_size", 2).alias("retention_pct"),
+    )
+
+
 # ------------------------------------------------------------ current revenue
 
 
