@@ -537,6 +537,48 @@ def signup_cohort_retention(accounts: DataFrame, subscriptions: DataFrame,
     )
 
 
+#: Invoice statuses whose value is reported separately, in output order.
+INVOICE_STATUSES = ("paid", "failed", "refunded", "pending")
+
+
+def invoice_collection_health(invoices: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per calendar month of issue and plan tier: invoice value billed, paid, failed, refunded, pending.
+
+    An invoice's tier is the tier of its subscription's plan (the smallest
+    plan id when a subscription id repeats); invoices of unknown
+    subscriptions or plans fall under ``unknown``.  ``billed_usd`` sums the
+    non-null totals of every invoice that is not ``void`` (credit notes
+    included); each status column sums the totals of that status.
+    ``collection_rate_pct`` is paid over billed x 100, half away from zero
+    to 2 places, null when nothing was billed.  Months and tiers without
+    invoices are absent.
+
+    Subscriptions are reduced to one plan per id before the join, so the
+    join never multiplies invoices; the price list is broadcast after its
+    size is checked, and the output is one small aggregate.
+    """
+    money = "decimal(22,2)"
+    plan_of = subscriptions.groupBy("subscription_id").agg(F.min("plan_id").alias("plan_id"))
+    tiers = invoices.join(plan_of, "subscription_id", "left").join(_plans(plans, "plan_id", "plan_tier"), "plan_id", "left")
+    total, status = F.col("total_usd"), F.col("status")
+    agg = tiers.groupBy(
+        F.date_format("issued_at", "yyyy-MM").alias("month"),
+        F.coalesce(F.col("plan_tier"), F.lit("unknown")).alias("plan_tier"),
+    ).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum(F.when(~status.eqNullSafe("void"), total)).alias("billed_usd"),
+        *[F.sum(F.when(status == st, total)).alias(f"{st}_usd") for st in INVOICE_STATUSES],
+        F.count_if(status == "failed").alias("failed_invoices"),
+    )
+    amounts = ["billed_usd", *[f"{st}_usd" for st in INVOICE_STATUSES]]
+    return agg.select(
+        "month", "plan_tier", F.col("invoices").cast("long"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast(money).alias(c) for c in amounts],
+        F.col("failed_invoices").cast("long"),
+        round_ratio(F.coalesce(F.col("paid_usd"), F.lit(0)), "billed_usd", 100, 2).alias("collection_rate_pct"),
+    )
+
+
 # ------------------------------------------------------------ current revenue
 
 
