@@ -21,22 +21,20 @@ STEPS = ("signup", "first_login", "workspace_created", "first_project", "invited
 STAGE_NAMES = ("stage_1_signup", "stage_2_login", "stage_3_workspace", "stage_4_project", "stage_5_invite")
 
 
-def step_users(steps: DataFrame, step_names: Sequence[str] = STEPS) -> DataFrame:
-    """One row per (member, step) present; null members form one user."""
-    return steps.where(F.col("event_type").isin(list(step_names))).select("member_id", "event_type").distinct()
-
-
-def funnel_from_step_users(pairs: DataFrame, step_names: Sequence[str] = STEPS) -> DataFrame:
-    """Fold ``(member, step)`` pairs into the one-row funnel of stage counts and drop-offs."""
-    return funnel_from_counts(pairs.groupBy("event_type").agg(F.count(F.lit(1)).alias("users")), step_names)
-
-
 def funnel_from_counts(counts: DataFrame, step_names: Sequence[str] = STEPS) -> DataFrame:
-    """One-row funnel from ``event_type, users`` counts (one row per step; absent steps are 0)."""
+    """One-row funnel from ``event_type, users`` counts (one row per step; absent steps are 0).
+
+    When ``counts`` also has a ``_rows`` column (input rows behind each
+    count), the row is produced only if some input row exists.
+    """
+    present = [F.sum("_rows").alias("_rows")] if "_rows" in counts.columns else []
     row = counts.agg(
         *[F.coalesce(F.max(F.when(F.col("event_type") == s, F.col("users"))), F.lit(0)).cast("long").alias(n)
-          for s, n in zip(step_names, STAGE_NAMES)]
+          for s, n in zip(step_names, STAGE_NAMES)],
+        *present,
     )
+    if present:
+        row = row.where(F.col("_rows") > 0)
     cols = [F.col(STAGE_NAMES[0])]
     for i in range(1, len(STAGE_NAMES)):
         a, b = F.col(STAGE_NAMES[i - 1]), F.col(STAGE_NAMES[i])
@@ -56,14 +54,11 @@ def onboarding_funnel(steps: DataFrame, step_names: Sequence[str] = STEPS) -> Da
     even to 1 place; it can be negative.  One row, none when there are no
     input rows.
     """
-    funnel = funnel_from_step_users(step_users(steps, step_names), step_names)
-    return _only_if_rows(funnel, steps)
-
-
-def _only_if_rows(one_row: DataFrame, source: DataFrame) -> DataFrame:
-    """Keep the single row of ``one_row`` only when ``source`` has rows."""
-    flag = source.agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 0).select(F.lit(1).alias("_k"))
-    return one_row.withColumn("_k", F.lit(1)).join(flag, "_k", "left_semi").drop("_k")
+    # One pass: (member, type) pairs with their row counts, then users and rows per type, so the
+    # "any input row" test rides along in the same aggregation instead of a join.
+    pairs = steps.groupBy("member_id", "event_type").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = pairs.groupBy("event_type").agg(F.count(F.lit(1)).alias("users"), F.sum("_rows").alias("_rows"))
+    return funnel_from_counts(counts, step_names)
 
 
 def member_first_times(steps: DataFrame, step_names: Sequence[str] = STEPS) -> DataFrame:

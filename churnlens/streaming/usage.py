@@ -98,9 +98,8 @@ def onboarding_funnel_table(spark: SparkSession, sink: str) -> DataFrame:
     if batches is None:
         batches = spark.createDataFrame([], "event_type string, count bigint, batch_id int")
     latest = latest_per_key(batches, ["event_type"], ["count"]).withColumnRenamed("count", "users")
-    funnel = funnel_from_counts(latest)
-    present = latest.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0).select(F.lit(1).alias("_k"))
-    return funnel.withColumn("_k", F.lit(1)).join(present, "_k", "left_semi").drop("_k")
+    # Each step's count stands for its rows: no row until some step has arrived.
+    return funnel_from_counts(latest.withColumn("_rows", F.col("users")))
 
 
 def onboarding_funnel_stream(spark: SparkSession, source_path: str, out_dir: str,
