@@ -96,30 +96,29 @@ def exact_percentiles(df: DataFrame, group: str, value: str, ps: Sequence[float]
     # input is scanned once and Spark reuses that aggregate's shuffle for every branch.
     distinct = value_counts(df, group, value)
     counts = distinct.groupBy(group).agg(F.sum("_rows").alias("n"))
-    wanted = []
-    for p, name in zip(ps, names):
-        pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        lo = F.floor(pos).cast("long")
-        hi = F.ceil(pos).cast("long")
-        wanted.append(counts.select(group, "n", F.lit(name).alias("q"), (pos - lo).alias("frac"),
-                                    lo.alias("lo"), hi.alias("hi")))
-    targets = wanted[0]
-    for w in wanted[1:]:
-        targets = targets.unionByName(w)
+    def position(p: float) -> Column:
+        return (F.col("n") - 1).cast("double") * F.lit(float(p))
+
+    # Every quantile needs the order statistics just below and above its position:
+    # one row (group, quantile index, end, position) per needed statistic.
+    ends = []
+    for i, p in enumerate(ps):
+        ends.append(F.struct(F.lit(i).alias("qi"), F.lit(0).alias("end"), F.floor(position(p)).cast("long").alias("pos")))
+        ends.append(F.struct(F.lit(i).alias("qi"), F.lit(1).alias("end"), F.ceil(position(p)).cast("long").alias("pos")))
+    wanted = counts.select(group, F.explode(F.array(*ends)).alias("w")).select(group, "w.qi", "w.end", "w.pos")
     positions = positions_of_counts(distinct, group, value).select(
         group, F.col(value).cast("double").alias("v"), "ahead", (F.col("ahead") + F.col("rows") - 1).alias("last")
     )
-    # Targets are groups x quantiles; adaptive execution broadcasts them once their size is measured.
-    # Each target matches the one distinct value whose run of positions covers it.
-    t = targets.select(group, "q", "lo", "hi", "frac")
-    lo_v = positions.join(t, [group]).where((F.col("lo") >= F.col("ahead")) & (F.col("lo") <= F.col("last"))) \
-        .select(group, "q", "frac", F.col("v").alias("lo_v"))
-    hi_v = positions.join(t, [group]).where((F.col("hi") >= F.col("ahead")) & (F.col("hi") <= F.col("last"))) \
-        .select(group, "q", F.col("v").alias("hi_v"))
-    q = lo_v.join(hi_v, [group, "q"]).select(
-        group, "q",
-        F.when(F.col("frac") == 0, F.col("lo_v"))
-        .otherwise(F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac")).alias("qv"),
-    )
-    wide = q.groupBy(group).agg(*[F.max(F.when(F.col("q") == name, F.col("qv"))).alias(name) for name in names])
-    return counts.join(wide, group, "left").select(group, F.col("n").cast("long").alias("n"), *names)
+    # Each wanted position matches the one distinct value whose run of positions covers it; the
+    # wanted table is groups x quantiles x 2 rows, which adaptive execution broadcasts once measured.
+    hits = positions.join(wanted, [group]).where(F.col("pos").between(F.col("ahead"), F.col("last")))
+    stats = hits.groupBy(group).agg(*[
+        F.max(F.when((F.col("qi") == i) & (F.col("end") == e), F.col("v"))).alias(f"_v{i}_{e}")
+        for i in range(len(ps)) for e in (0, 1)
+    ])
+    out = []
+    for i, (p, name) in enumerate(zip(ps, names)):
+        frac = position(p) - F.floor(position(p))
+        lo_v, hi_v = F.col(f"_v{i}_0"), F.col(f"_v{i}_1")
+        out.append(F.when(frac == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * frac).alias(name))
+    return counts.join(stats, group, "left").select(group, F.col("n").cast("long").alias("n"), *out)

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test table folders and DuckDB views over them.
+"""Shared fixtures: one local Spark session and the test table folders.
 
 The folder holding the ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` table
 sets comes from the ``TEST_DATA_DIR`` environment variable.
@@ -10,16 +10,12 @@ import os
 import sys
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-TABLES = ("plans", "accounts", "subscriptions", "billing_invoices", "support_tickets", "team_members",
-          "activity_logs", "onboarding_logs")
-
 
 def data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -55,11 +51,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return str(data_root() / "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con

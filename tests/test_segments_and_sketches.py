@@ -17,7 +17,7 @@ import pytest
 from churnlens import jobs
 from churnlens.operators import segments
 from churnlens.sql_statements import sql_text
-from conftest import duck
+from duckviews import duck
 
 MEASURES = list(segments.VALUE_MEASURES)
 LABELS = list(segments.VALUE_LABELS)

@@ -10,7 +10,7 @@ import pytest
 
 from churnlens import jobs
 from churnlens.sql_statements import sql_texts
-from conftest import duck
+from duckviews import duck
 from frames import assert_same_rows
 
 NAMES = sorted(sql_texts())
