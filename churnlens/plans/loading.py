@@ -12,6 +12,8 @@ rest, found with an anti join on (key, position).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,17 +48,19 @@ def load_core_tables(spark: SparkSession, data_dir: str, out_dir: str,
     Returns ``table_name, rows_read, rows_loaded, rows_rejected``, one row
     per table, counted from the written tables.
     """
-    rows = []
-    for name in tables:
+    def load(name: str) -> tuple[str, int, int, int]:
         source = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
         loaded, rejected = split_by_key(with_position(source), source.columns)
         loaded_path = f"{out_dir.rstrip('/')}/tables/{name}"
         rejected_path = f"{out_dir.rstrip('/')}/quarantine/{name}"
         write_table(loaded, loaded_path)
         write_table(rejected, rejected_path)
-        n_loaded = written_rows(spark, loaded_path)
-        n_rejected = written_rows(spark, rejected_path)
-        rows.append((name, source.count(), n_loaded, n_rejected))
+        return name, source.count(), written_rows(spark, loaded_path), written_rows(spark, rejected_path)
+
+    # The tables are independent, so their jobs are submitted together and share the
+    # cluster's task slots instead of running one small table after another.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        rows = list(pool.map(load, tables))
     schema = T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("rows_read", T.LongType()),
         T.StructField("rows_loaded", T.LongType()), T.StructField("rows_rejected", T.LongType()),
