@@ -194,9 +194,11 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, max_iter: i
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    # Every round re-reads the standardised measures; checkpointing them into the shared
-    # checkpoint folder runs the feature pipeline once and survives executor loss.
-    z = standardized_measures(features).checkpoint()
+    # The column statistics, the model fit and every refinement round read the measures;
+    # checkpointing them into the shared checkpoint folder runs the feature pipeline once
+    # and survives executor loss.  The standardised columns are a cheap projection of it.
+    measures = features.select("customer_id", *VALUE_MEASURES).checkpoint()
+    z = standardized_measures(measures)
     zcols = [f"z_{m}" for m in VALUE_MEASURES]
     vec = VectorAssembler(inputCols=zcols, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
