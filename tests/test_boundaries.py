@@ -1,6 +1,7 @@
 """Rules at their edges, on small tables built here: ranks with ties, pair reasons, the retention
 window ends, negative drop-off, the explicit-null feature in the engagement score, growth over
-empty months with the churn spike flag, and week keys at the turn of the year."""
+empty months with the churn spike flag, week keys at the turn of the year, the ticket window
+before a downgrade, and plan health for an idle plan and repeated subscriptions."""
 
 from __future__ import annotations
 
@@ -150,3 +151,47 @@ def test_week_key_at_the_year_boundary(spark, tmp_path, iso_year, mean):
     report = jobs.weekly_sessions_iso_year if iso_year else jobs.weekly_sessions
     row = report(spark, str(tmp_path)).first()
     assert row["avg_sessions_per_user_week"] == mean
+
+
+def _accounts(*ids):
+    return [(c, f"Company {c}", f"Person {c}", f"p{c}@c{c}.example", "software", "organic", dt.date(2023, 1, 1),
+             "starter", False, 5) for c in ids]
+
+
+def test_ticket_window_before_a_downgrade(spark, tmp_path):
+    write(spark, tmp_path, "plans", [(1, "Basic", "starter", Decimal("50.00")),
+                                     (2, "Plus", "professional", Decimal("100.00"))])
+    write(spark, tmp_path, "accounts", _accounts(1, 2))
+    subs = []
+    for c in (1, 2):
+        subs.append((len(subs) + 1, c, 2, "expired", Decimal("100.00"), dt.date(2025, 1, 1), dt.date(2025, 5, 1)))
+        subs.append((len(subs) + 1, c, 1, "active", Decimal("50.00"), dt.date(2025, 5, 1), None))
+    write(spark, tmp_path, "subscriptions", subs)
+    # Customer 1's first ticket is exactly 30 days before the downgrade (counted);
+    # customer 2's fourth ticket is exactly at the downgrade (not counted).
+    at = [dt.datetime(2025, 4, 1, tzinfo=UTC)] + [dt.datetime(2025, 4, d, tzinfo=UTC) for d in (10, 20, 25)]
+    late = [dt.datetime(2025, 4, d, tzinfo=UTC) for d in (10, 20, 25)] + [dt.datetime(2025, 5, 1, tzinfo=UTC)]
+    tickets = [(i + 1, 1, t, "normal", "email", "help") for i, t in enumerate(at)]
+    tickets += [(i + 11, 2, t, "normal", "email", "help") for i, t in enumerate(late)]
+    write(spark, tmp_path, "support_tickets", tickets)
+    got = [(r["customer_id"], r["previous_plan"], r["current_plan"], r["downgrade_date"])
+           for r in jobs.downgrades_after_tickets(spark, str(tmp_path)).collect()]
+    assert got == [(1, "Plus", "Basic", dt.date(2025, 5, 1))]
+
+
+def test_plan_health_empty_plan_and_repeated_subscriptions(spark, tmp_path):
+    write(spark, tmp_path, "plans", [(1, "Idle", "starter", Decimal("10.00")),
+                                     (2, "Busy", "professional", Decimal("20.00"))])
+    write(spark, tmp_path, "subscriptions", [
+        (1, 7, 2, "active", Decimal("20.00"), dt.date(2024, 1, 1), None),
+        (2, 7, 2, "active", Decimal("20.00"), dt.date(2024, 6, 1), None),
+    ])
+    write(spark, tmp_path, "support_tickets", [
+        (i, 7, dt.datetime(2025, 3, i, tzinfo=UTC), "low", "chat", "question") for i in (1, 2, 3)])
+    rows = {r["plan_name"]: r for r in jobs.plan_health(spark, str(tmp_path)).collect()}
+    idle, busy = rows["Idle"], rows["Busy"]
+    assert (idle["active_customers"], idle["avg_monthly_revenue"], idle["support_ticket_rate_per_month"]) == \
+        (0, 0.0, None)
+    # Each ticket counts once per active subscription of its customer: 6 / 6 months / 1 customer.
+    assert (busy["active_customers"], busy["avg_monthly_revenue"], busy["support_ticket_rate_per_month"]) == \
+        (1, 20.0, 1.0)
