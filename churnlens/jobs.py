@@ -167,6 +167,11 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.signup_cohort_retention(t.accounts, t.subscriptions)
 
 
+def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return revenue.net_revenue_retention(t.accounts, t.subscriptions, t.plans)
+
+
 def invoice_collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return revenue.invoice_collection_health(t.billing_invoices, t.subscriptions, t.plans)

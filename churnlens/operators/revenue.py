@@ -537,6 +537,60 @@ def signup_cohort_retention(accounts: DataFrame, subscriptions: DataFrame,
     )
 
 
+def net_revenue_retention(accounts: DataFrame, subscriptions: DataFrame, plans: DataFrame,
+                          as_of: dt.datetime = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Per signup-month cohort: recurring revenue kept ``months`` later, with and without expansion.
+
+    A customer's MRR at a month end is counted as in :func:`mrr_movements`.
+    ``start_mrr_usd`` sums the cohort's MRR at the end of its signup month
+    and ``mrr_after_usd`` the same accounts' MRR ``months`` month ends later.
+    ``net_retention_pct`` is their ratio x 100; ``gross_retention_pct``
+    caps each account at its starting MRR, so it shows losses only (both
+    half away from zero to 2 places, null without starting MRR).  Cohorts
+    whose later month end is after the last full month before ``as_of`` are
+    not reported yet.
+
+    Each subscription adds its MRR to the two probe month ends it counts at,
+    so the work is one pass over the subscriptions, a per-account and a
+    per-cohort aggregation; no account-by-month grid is built.
+    """
+    from churnlens.operators.cleaning import impute_mrr
+
+    a = as_instant(as_of)
+    last = _last_report_month(a)
+    money = "decimal(22,2)"
+    begin, stop, valid = _counted_months(a)
+    cohort = accounts.select("customer_id", F.trunc("signup_date", "month").alias("cohort"))
+    subs = impute_mrr(subscriptions, plans).join(cohort, "customer_id")
+    mrr = F.coalesce(F.col("mrr_usd"), F.lit(0)).cast(money)
+
+    def counted_at(m: Column) -> Column:
+        return valid & (begin <= m) & (F.col("end_date").isNull() | (stop > m))
+
+    later = F.add_months(F.col("cohort"), months)
+    per_account = subs.groupBy("customer_id", "cohort").agg(
+        F.sum(F.when(counted_at(F.col("cohort")), mrr).otherwise(F.lit(0).cast(money))).alias("m0"),
+        F.sum(F.when(counted_at(later), mrr).otherwise(F.lit(0).cast(money))).alias("m1"),
+    )
+    sizes = cohort.groupBy("cohort").agg(F.count(F.lit(1)).alias("accounts"))
+    per_cohort = per_account.groupBy("cohort").agg(
+        F.sum("m0").alias("m0"), F.sum("m1").alias("m1"), F.sum(F.least("m0", "m1")).alias("kept"),
+    )
+    out = sizes.where(F.add_months(F.col("cohort"), months) <= date_lit(last)).join(per_cohort, "cohort", "left")
+    zero = F.lit(0).cast(money)
+    m0 = F.coalesce(F.col("m0"), zero).cast(money)
+    m1 = F.coalesce(F.col("m1"), zero).cast(money)
+    kept = F.coalesce(F.col("kept"), zero).cast(money)
+    return out.orderBy("cohort").select(
+        month_text(F.col("cohort")).alias("cohort_month"),
+        F.col("accounts").cast("long"),
+        m0.alias("start_mrr_usd"),
+        m1.alias("mrr_after_usd"),
+        round_ratio(m1, m0, 100, 2).alias("net_retention_pct"),
+        round_ratio(kept, m0, 100, 2).alias("gross_retention_pct"),
+    )
+
+
 #: Invoice statuses whose value is reported separately, in output order.
 INVOICE_STATUSES = ("paid", "failed", "refunded", "pending")
 

@@ -1,4 +1,5 @@
-"""The monthly revenue bridge: a hand-worked case and its identity with the MRR trend."""
+"""The monthly revenue bridge and cohort revenue retention: hand-worked cases, and the bridge's
+identity with the MRR trend."""
 
 from __future__ import annotations
 
@@ -51,3 +52,23 @@ def test_bridge_adds_up_to_the_trend(spark, request, which):
         change = trend[month]["mrr_change_usd"]
         expected = trend[month]["month_end_mrr_usd"] if change is None else change
         assert bridge[month]["net_mrr_change_usd"] == expected
+
+
+def test_hand_worked_net_retention(spark, tmp_path):
+    d = dt.date
+    spark.createDataFrame([(1, "Pro", "professional", Decimal("99.00"))], SCHEMAS["plans"]).write.parquet(
+        f"{tmp_path}/plans.parquet")
+    accounts = [(c, f"Company {c}", f"Person {c}", f"p{c}@c{c}.example", "software", "organic", d(2024, 1, c),
+                 "professional", False, 5) for c in (1, 2)]
+    spark.createDataFrame(accounts, SCHEMAS["accounts"]).write.parquet(f"{tmp_path}/accounts.parquet")
+    # Customer 1 upgrades from 100 to 150 in June; customer 2 pays 80 and leaves in March.
+    subs = [(1, 1, 1, "expired", Decimal("100.00"), d(2024, 1, 10), d(2024, 6, 15)),
+            (2, 1, 1, "active", Decimal("150.00"), d(2024, 6, 15), None),
+            (3, 2, 1, "cancelled", Decimal("80.00"), d(2024, 1, 5), d(2024, 3, 1))]
+    spark.createDataFrame(subs, SCHEMAS["subscriptions"]).write.parquet(f"{tmp_path}/subscriptions.parquet")
+    rows = jobs.net_revenue_retention(spark, str(tmp_path)).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["cohort_month"], r["accounts"]) == ("2024-01", 2)
+    assert (float(r["start_mrr_usd"]), float(r["mrr_after_usd"])) == (180.0, 150.0)
+    assert (r["net_retention_pct"], r["gross_retention_pct"]) == (83.33, 55.56)
