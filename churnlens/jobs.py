@@ -286,6 +286,11 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.kpi_cube(t.accounts, t.subscriptions)
 
 
+def ticket_burst_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return churn.ticket_burst_before_churn(t.accounts, t.subscriptions, t.support_tickets)
+
+
 def solo_vs_team_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return churn.solo_vs_team_churn(t.accounts, t.team_members)

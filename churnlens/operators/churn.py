@@ -174,3 +174,56 @@ def feature_churn_test_by_feature(accounts: DataFrame, merged: DataFrame, alpha:
         (F.col("_r") - F.col("n_used_retained")).alias("n_unused_retained"),
     )
     return counts.select("feature", *_test_select(alpha))
+
+
+def ticket_burst_before_churn(accounts: DataFrame, subscriptions: DataFrame, tickets: DataFrame,
+                              window_days: int = 30, more_than: int = 3, factor: int = 2) -> DataFrame:
+    """Per churned account: support tickets just before it left, against its earlier ticket rate.
+
+    An account's churn date is the latest ``end_date`` of its subscriptions,
+    for accounts flagged ``churned`` none of whose subscriptions is still
+    running (accounts without one are skipped).  ``recent_tickets`` counts
+    tickets created in ``[churn date - window_days, churn date)``, the churn
+    date read as midnight UTC; ``earlier_tickets`` those from the signup date
+    up to that window.  ``earlier_monthly_rate`` is ``earlier_tickets`` per
+    ``window_days`` days of the time between signup and the window (null when
+    that time is not positive) and ``burst_ratio`` is ``recent_tickets`` over
+    that rate (null when the rate is null or 0), both half away from zero to
+    2 places.  ``burst`` is true when there are more than ``more_than``
+    recent tickets and they are at least ``factor`` times the earlier rate
+    (or there was no earlier time to compare with).
+
+    Subscriptions and tickets are each reduced to one row per customer before
+    they meet the accounts, so the heavy ticket senders only add rows to a
+    partial aggregation.
+    """
+    ends = subscriptions.groupBy("customer_id").agg(
+        F.max("end_date").alias("churn_date"), F.count_if(F.col("end_date").isNull()).alias("_running"),
+    ).where((F.col("_running") == 0) & F.col("churn_date").isNotNull())
+    churned = (
+        accounts.where(F.col("churned")).select("customer_id", "company_name", "signup_date")
+        .join(ends.select("customer_id", "churn_date"), "customer_id")
+    )
+    window_start = F.date_sub(F.col("churn_date"), window_days)
+    keys = ["customer_id", "signup_date", "churn_date"]
+    per_ticket = tickets.select("customer_id", "created_at").join(churned.select(*keys).distinct(), "customer_id")
+    counts = per_ticket.groupBy(*keys).agg(
+        F.count_if((F.col("created_at") >= window_start.cast("timestamp"))
+                   & (F.col("created_at") < F.col("churn_date").cast("timestamp"))).alias("recent"),
+        F.count_if((F.col("created_at") >= F.col("signup_date").cast("timestamp"))
+                   & (F.col("created_at") < window_start.cast("timestamp"))).alias("earlier"),
+    )
+    out = churned.join(counts, keys, "left")
+    recent = F.coalesce(F.col("recent"), F.lit(0)).cast("long")
+    earlier = F.coalesce(F.col("earlier"), F.lit(0)).cast("long")
+    span = F.datediff(window_start, F.col("signup_date"))
+    rate = F.when(span > 0, round_ratio(earlier * window_days, span, 1, 2))
+    ratio = F.when((span > 0) & (earlier > 0), round_ratio(recent * span, earlier * window_days, 1, 2))
+    burst = (recent > more_than) & (
+        (span <= 0) | (recent * span >= F.lit(factor) * earlier * window_days)
+    )
+    return out.select(
+        "customer_id", "company_name", "churn_date", recent.alias("recent_tickets"),
+        earlier.alias("earlier_tickets"), rate.alias("earlier_monthly_rate"), ratio.alias("burst_ratio"),
+        burst.alias("burst"),
+    )

@@ -1,7 +1,8 @@
 """Rules at their edges, on small tables built here: ranks with ties, pair reasons, the retention
 window ends, negative drop-off, the explicit-null feature in the engagement score, growth over
 empty months with the churn spike flag, week keys at the turn of the year, the ticket window
-before a downgrade, and plan health for an idle plan and repeated subscriptions."""
+before a downgrade, plan health for an idle plan and repeated subscriptions, and a ticket burst
+before churn."""
 
 from __future__ import annotations
 
@@ -195,3 +196,26 @@ def test_plan_health_empty_plan_and_repeated_subscriptions(spark, tmp_path):
     # Each ticket counts once per active subscription of its customer: 6 / 6 months / 1 customer.
     assert (busy["active_customers"], busy["avg_monthly_revenue"], busy["support_ticket_rate_per_month"]) == \
         (1, 20.0, 1.0)
+
+
+def test_ticket_burst_before_churn(spark, tmp_path):
+    write(spark, tmp_path, "accounts", [
+        (1, "Company 1", "Person 1", "p1@c1.example", "software", "organic", dt.date(2024, 1, 1), "starter", True, 5),
+        (2, "Company 2", "Person 2", "p2@c2.example", "software", "organic", dt.date(2024, 1, 1), "starter", True, 5),
+    ])
+    # Account 2 still has a running subscription, so it has no churn date.
+    write(spark, tmp_path, "subscriptions", [
+        (1, 1, 1, "cancelled", Decimal("10.00"), dt.date(2024, 1, 1), dt.date(2025, 3, 1)),
+        (2, 2, 1, "active", Decimal("10.00"), dt.date(2024, 1, 1), None),
+    ])
+    times = [dt.datetime(2024, 5, 1, tzinfo=UTC), dt.datetime(2024, 9, 1, tzinfo=UTC),
+             dt.datetime(2025, 1, 30, tzinfo=UTC), dt.datetime(2025, 2, 10, tzinfo=UTC),
+             dt.datetime(2025, 2, 20, tzinfo=UTC), dt.datetime(2025, 2, 28, 23, 59, tzinfo=UTC),
+             dt.datetime(2025, 3, 1, tzinfo=UTC)]
+    write(spark, tmp_path, "support_tickets", [(i + 1, 1, t, "high", "email", "help") for i, t in enumerate(times)])
+    rows = jobs.ticket_burst_before_churn(spark, str(tmp_path)).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["customer_id"], r["churn_date"], r["recent_tickets"], r["earlier_tickets"]) == (1, dt.date(2025, 3, 1), 4, 2)
+    # Two tickets over 395 days before the window: 0.15 per 30 days; 4 recent tickets are 26.33 times that.
+    assert (r["earlier_monthly_rate"], r["burst_ratio"], r["burst"]) == (0.15, 26.33, True)
