@@ -1,5 +1,5 @@
-"""The monthly revenue bridge and cohort revenue retention: hand-worked cases, and the bridge's
-identity with the MRR trend."""
+"""Revenue reports over subscription chains and invoices: hand-worked cases of the MRR bridge, cohort
+retention, net revenue retention and invoice collection, and the bridge's identity with the MRR trend."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ import pytest
 from churnlens import jobs
 from churnlens.sources.tables import SCHEMAS
 
+UTC = dt.timezone.utc
+
 
 def test_hand_worked_bridge(spark, tmp_path):
     d = dt.date
@@ -72,3 +74,41 @@ def test_hand_worked_net_retention(spark, tmp_path):
     assert (r["cohort_month"], r["accounts"]) == ("2024-01", 2)
     assert (float(r["start_mrr_usd"]), float(r["mrr_after_usd"])) == (180.0, 150.0)
     assert (r["net_retention_pct"], r["gross_retention_pct"]) == (83.33, 55.56)
+
+
+def test_hand_worked_cohort_retention(spark, tmp_path):
+    d = dt.date
+    accounts = [(c, f"Company {c}", f"Person {c}", f"p{c}@c{c}.example", "software", "organic", signup,
+                 "starter", False, 5) for c, signup in ((1, d(2025, 1, 15)), (2, d(2025, 1, 20)), (3, d(2025, 3, 3)))]
+    spark.createDataFrame(accounts, SCHEMAS["accounts"]).write.parquet(f"{tmp_path}/accounts.parquet")
+    subs = [(1, 1, 1, "cancelled", Decimal("10.00"), d(2025, 1, 15), d(2025, 3, 10)),
+            (2, 2, 1, "active", Decimal("10.00"), d(2025, 2, 1), None),
+            (3, 3, 1, "active", Decimal("10.00"), d(2025, 3, 3), None)]
+    spark.createDataFrame(subs, SCHEMAS["subscriptions"]).write.parquet(f"{tmp_path}/subscriptions.parquet")
+    got = {(r["cohort_month"], r["months_since_signup"]): (r["cohort_size"], r["active_accounts"], r["retention_pct"])
+           for r in jobs.signup_cohort_retention(spark, str(tmp_path)).collect()}
+    january = [got[("2025-01", k)] for k in range(6)]
+    assert january == [(2, 1, 50.0), (2, 2, 100.0), (2, 1, 50.0), (2, 1, 50.0), (2, 1, 50.0), (2, 1, 50.0)]
+    assert [got[("2025-03", k)] for k in range(4)] == [(1, 1, 100.0)] * 4
+    assert len(got) == 10
+
+
+def test_hand_worked_invoice_collection(spark, tmp_path):
+    d = dt.datetime
+    spark.createDataFrame([(1, "Basic", "starter", Decimal("10.00"))], SCHEMAS["plans"]).write.parquet(
+        f"{tmp_path}/plans.parquet")
+    subs = [(1, 1, 1, "active", Decimal("10.00"), dt.date(2024, 1, 1), None),
+            (2, 2, 99, "active", Decimal("10.00"), dt.date(2024, 1, 1), None)]
+    spark.createDataFrame(subs, SCHEMAS["subscriptions"]).write.parquet(f"{tmp_path}/subscriptions.parquet")
+    t = d(2025, 1, 10, tzinfo=UTC)
+    invoices = [(1, 1, t, Decimal("100.00"), "paid"), (2, 1, t, Decimal("50.00"), "failed"),
+                (3, 1, t, Decimal("30.00"), "void"), (4, 1, t, Decimal("-20.00"), "paid"),
+                (5, 2, t, Decimal("40.00"), "pending"), (6, 1, t, None, "refunded")]
+    spark.createDataFrame(invoices, SCHEMAS["billing_invoices"]).write.parquet(f"{tmp_path}/billing_invoices.parquet")
+    rows = {r["plan_tier"]: r for r in jobs.invoice_collection_health(spark, str(tmp_path)).collect()}
+    starter, unknown = rows["starter"], rows["unknown"]
+    assert (starter["month"], starter["invoices"], starter["failed_invoices"]) == ("2025-01", 5, 1)
+    assert [float(starter[c]) for c in ("billed_usd", "paid_usd", "failed_usd", "refunded_usd", "pending_usd")] == \
+        [130.0, 80.0, 50.0, 0.0, 0.0]
+    assert starter["collection_rate_pct"] == 61.54
+    assert (unknown["invoices"], float(unknown["pending_usd"]), unknown["collection_rate_pct"]) == (1, 40.0, 0.0)
