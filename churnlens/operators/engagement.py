@@ -109,7 +109,7 @@ def feature_retention(events: DataFrame, after_hours: int = 24, within_days: int
     )
 
 
-def feature_dau(events: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def feature_dau(events: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """Distinct users per feature and UTC day; a null member counts as one more user.
 
     ``approx=True`` uses HyperLogLog++ (``approx_count_distinct`` with
