@@ -209,11 +209,10 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, max_iter: i
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()
         by_id = {r["cluster"]: [r[c] for c in zcols] for r in means}
         new_centers = [by_id.get(i, centers[i]) for i in range(len(centers))]
-        reassigned = z.withColumn("cluster", _nearest(new_centers, zcols))
-        moved = reassigned.join(assigned.select("customer_id", F.col("cluster").alias("_old")), "customer_id").where(
-            F.col("cluster") != F.col("_old")
-        ).limit(1).count()
-        centers, assigned = new_centers, reassigned
+        # Old and new assignments are both functions of the same row, so "did anyone move"
+        # is a narrow filter over the measures, not a join of two assignments on the key.
+        moved = z.where(_nearest(centers, zcols) != _nearest(new_centers, zcols)).limit(1).count()
+        centers, assigned = new_centers, z.withColumn("cluster", _nearest(new_centers, zcols))
         if moved == 0:
             break
     order = assigned.groupBy("cluster").agg(F.avg("_ltv").alias("_mean_ltv"))
