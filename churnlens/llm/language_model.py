@@ -30,10 +30,10 @@ from churnlens.llm.text_sql import ascii_lower, words
 #: Words whose counts every task holds: a few megabytes.
 FREQUENT_WORDS = 200_000
 #: The most frequent of these, if seen so often, are ids of their own to the model.
-WHOLE_WORDS, WHOLE_COUNT = 50_000, 20
+WHOLE_WORDS, WHOLE_COUNT = 100_000, 2
 #: Texts that the attention model is fitted to at most, and ids taken of them.
 SAMPLE_TEXTS, SAMPLE_IDS = 3_000, 1_500_000
-CLASSES, WIDTH, PASSES = 96, 16, 2
+CLASSES, WIDTH, PASSES = 64, 16, 2
 
 #: Per worker: a coder and the ids of words seen, for each vocabulary.
 _coders: dict[str, tuple] = {}
@@ -74,16 +74,21 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def id_counts(counts: DataFrame, ranks_path: str, whole: dict[str, bytes]) -> DataFrame:
-    """``(id, count)``: how often each id stands in the counted words."""
+    """``(id, count)``: how often each id stands in the counted words.
+
+    Subwords of words with an id count once for each such word: a new word is made of them as well.
+    """
     shared = counts.sparkSession.sparkContext.broadcast(whole)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _word_ids(ranks_path, shared.value)
+        ids_of, subwords = _word_ids(ranks_path, shared.value), _word_ids(ranks_path, {})
         total = np.zeros(0, np.int64)
         for batch in batches:
-            packed = [ids_of(word) for word in batch.column("word").to_pylist()]
+            listed = batch.column("word").to_pylist()
+            new = [word for word in listed if word in shared.value]
+            packed = [*map(ids_of, listed), *map(subwords, new)]
             ids = np.frombuffer(b"".join(packed), "<i4")
-            times = np.repeat(batch.column("count").to_numpy(), [len(p) // 4 for p in packed])
+            times = np.repeat([*batch.column("count").to_pylist(), *[1] * len(new)], [len(p) // 4 for p in packed])
             more = np.bincount(ids, times).astype(np.int64)
             total = np.pad(total, (0, max(0, len(more) - len(total)))) + np.pad(more, (0, max(0, len(total) - len(more))))
         used = np.flatnonzero(total)

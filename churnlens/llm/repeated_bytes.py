@@ -4,7 +4,9 @@ Suffixes that start in a repeated stretch of text are sorted up to the length of
 the strings searched, deep and shallow: a multikey quicksort separates most of
 them within their first bytes, and the groups that agree beyond that are ordered
 by a blind trie, which compares each suffix with one other in full.  Equal
-strings end up side by side.  :mod:`churnlens.llm.repeats` finds the stretches,
+strings end up side by side.  Where a stretch has few variants, it is enough to
+sort one suffix of each, and one of the text before it, read backwards: what two
+variants have in common follows from how far neighbours in these orders agree.  :mod:`churnlens.llm.repeats` finds the stretches,
 so no task sorts the suffixes of the corpus.
 
 Defined results: a null text is empty; a text shorter than the string length is
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.repeats import byte_values, covered, keyed, repeated_ranges
+from churnlens.llm.repeats import Compare, byte_values, covered, keyed, repeated_ranges
 
 WINDOW_BYTES = 100
 BLOCK_BYTES = 24
@@ -94,8 +96,35 @@ def repeated_suffixes(suffixes: list[bytes]) -> set[bytes]:
     return {suffix for group in shallow_sort(suffixes) if len(group) > 1 for suffix, n in trie_order(group) if n > 1}
 
 
-def _comparer(window: int) -> Callable[[list[bytes], list[int]], list[list[int]]]:
-    def compare(stretches: list[bytes], counts: list[int]) -> list[list[int]]:
+def agreement(suffixes: list[bytes]) -> Callable[[int, int], int]:
+    """How far two of the suffixes agree, from their order and where its neighbours part."""
+    order = [suffix for group in shallow_sort(suffixes) for suffix, _ in trie_order(group)]
+    rank = {suffix: i for i, suffix in enumerate(order)}
+    part = [_agree(a, b, 0) for a, b in zip(order, order[1:])]
+    ranks = [rank[suffix] for suffix in suffixes]
+
+    def agree(i: int, j: int) -> int:
+        low, high = sorted((ranks[i], ranks[j]))
+        return min(part[low:high]) if low < high else len(suffixes[i])
+
+    return agree
+
+
+#: Up to this many variants of a stretch are compared by pairs; of more, all suffixes are sorted.
+FEW = 12
+
+
+def _comparer(window: int) -> Compare:
+    def compare(stretches: list[bytes], counts: list[int], places: list[int]) -> list[list[int]]:
+        if len(stretches) <= FEW:
+            after = agreement([data[place:] for data, place in zip(stretches, places)])
+            before = agreement([data[:place][::-1] for data, place in zip(stretches, places)])
+            out = []
+            for i, (n, place) in enumerate(zip(counts, places)):
+                # A window that starts at w has place - w bytes before the block; both parts must agree with an earlier one.
+                spans = [range(max(0, place - before(i, j)), min(n - 1, place + after(i, j) - window) + 1) for j in range(i)]
+                out.append(sorted(set().union(*spans)))
+            return out
         own = [[data[i : i + window] for i in range(n)] for data, n in zip(stretches, counts)]
         often = repeated_suffixes([suffix for suffixes in own for suffix in suffixes])
         seen, out = set(), []

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.repeats import covered, keyed, repeated_ranges, word_values
+from churnlens.llm.repeats import Compare, covered, keyed, repeated_ranges, word_values
 
 WINDOW_WORDS = 20
 BLOCK_WORDS = 6
@@ -29,8 +29,8 @@ def _cut(text: bytes) -> Callable[[int, int], bytes]:
     return lambda start, end: b" ".join(words[start:end])
 
 
-def _comparer(window: int) -> Callable[[list[bytes], list[int]], list[list[int]]]:
-    def compare(stretches: list[bytes], counts: list[int]) -> list[list[int]]:
+def _comparer(window: int) -> Compare:
+    def compare(stretches: list[bytes], counts: list[int], places: list[int]) -> list[list[int]]:
         seen, out = set(), []
         for data, n in zip(stretches, counts):
             words = data.split(b" ")

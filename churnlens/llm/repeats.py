@@ -30,9 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Given the distinct stretches of a block, earliest first, and how many windows each has:
-#: for each stretch, the windows of which an equal one comes earlier.
-Compare = Callable[[list[bytes], list[int]], list[list[int]]]
+#: Given the distinct stretches of a block, earliest first, how many windows each has and at which unit
+#: its block starts: for each stretch, the windows of which an equal one comes earlier.
+Compare = Callable[[list[bytes], list[int], list[int]], list[list[int]]]
 
 _FACTOR = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -74,13 +74,13 @@ def byte_values(text: bytes) -> np.ndarray:
     return _BYTE_VALUES[np.frombuffer(text, np.uint8)]
 
 
-def blocks(values: np.ndarray, window: int, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The blocks that windows answer to: hash, first window and number of windows.
+def blocks(values: np.ndarray, window: int, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The blocks that windows answer to: hash, first window, number of windows, and the block's place in the first.
 
     Of the blocks in a window, the smallest hash counts, leftmost among equals.
     """
     if len(values) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     hashed = _range_hashes(values, slice(None, len(values) - block + 1), slice(block, None))
     least = (hashed & ~_LOW) | np.arange(len(hashed), dtype=np.uint64)
     span, width = 1, window - block + 1
@@ -90,7 +90,7 @@ def blocks(values: np.ndarray, window: int, block: int) -> tuple[np.ndarray, np.
         span += step
     at = (least & _LOW).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
-    return hashed[at[first]].view(np.int64), first, np.diff(first, append=len(at))
+    return hashed[at[first]].view(np.int64), first, np.diff(first, append=len(at)), at[first] - first
 
 
 def repeated_ranges(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut: Callable[[bytes], Callable[[int, int], bytes]], window: int, block: int, compare: Compare) -> DataFrame:
@@ -114,55 +114,74 @@ def repeated_ranges(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut:
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            out, earliest = [], {}
             for doc, version, text, own in zip(*(batch.column(c) for c in ("doc", "version", "text", "hits"))):
                 if own.is_valid:
                     data = text.as_py().encode()
-                    hashed, first, n = blocks(units(data), window, block)
-                    kept = np.isin(first, own.values.to_numpy())
+                    found = blocks(units(data), window, block)
+                    kept = np.isin(found[1], own.values.to_numpy())
                     part, doc, version = cut(data), doc.as_py(), version.as_py()
-                    out += [(h, doc, version, f, k, part(f, f + k + window - 1)) for h, f, k in zip(hashed[kept].tolist(), first[kept].tolist(), n[kept].tolist())]
-            for at in range(0, len(out), 20_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out[at : at + 20_000]), _STRETCH.types)], schema=_STRETCH)
+                    for h, first, n, place in zip(*(column[kept].tolist() for column in found)):
+                        stretch = part(first, first + n + window - 1)
+                        out.append((h, doc, version, first, n, place, stretch))
+                        earliest[h, stretch] = min((doc, first), earliest.get((h, stretch), (doc, first)))
+            # What repeats within the batch is settled here, so a common passage does not travel from each of its texts.
+            sent, settled = {}, []
+            for row in out:
+                if earliest[row[0], row[6]] == (row[1], row[3]):
+                    sent[row[:4]] = row
+                else:
+                    settled.append((row[1], row[2], row[3], row[3] + row[4] + window - 1))
+            rows = [*sent.values(), *((version, doc, version, start, end, 0, None) for doc, version, start, end in _joined(settled))]
+            for at in range(0, len(rows), 20_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[at : at + 20_000]), _STRETCH.types)], schema=_STRETCH)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         out = []
         for _, own in groupby(rows, key=lambda row: row[0]):
             firsts: dict[bytes, list[tuple]] = {}
-            for _, doc, version, first, n, data in own:
+            for _, doc, version, first, n, place, data in own:
+                if data is None:  # settled before: n is where the range ends
+                    out.append((doc, version, first, n))
+                    continue
                 known = firsts.setdefault(data, [])
-                if known and known[0][0::2] != (doc, first):
+                if known and (known[0][0], known[0][2]) != (doc, first):
                     out.append((doc, version, first, first + n + window - 1))
-                elif (doc, version, first, n) not in known:
-                    known.append((doc, version, first, n))
+                elif (doc, version, first, n, place) not in known:
+                    known.append((doc, version, first, n, place))
             if len(firsts) > 1:
-                for places, repeated in zip(firsts.values(), compare(list(firsts), [places[0][3] for places in firsts.values()])):
-                    out += [(doc, version, first + w, first + w + window) for doc, version, first, _ in places for w in repeated]
+                places = list(firsts.values())
+                for same, repeated in zip(places, compare(list(firsts), [p[0][3] for p in places], [p[0][4] for p in places])):
+                    out += [(doc, version, first + w, first + w + window) for doc, version, first, *_ in same for w in repeated]
             if len(out) >= 20_000:
                 yield _ranges(out)
                 out = []
         if out:
             yield _ranges(out)
 
-    dealt = texts.join(hits, ["doc", "version"], "left").mapInArrow(stretches, "block bigint, doc bigint, version bigint, first int, n int, data binary")
+    dealt = texts.join(hits, ["doc", "version"], "left").mapInArrow(stretches, "block bigint, doc bigint, version bigint, first int, n int, place int, data binary")
     in_order = dealt.repartition("block").sortWithinPartitions("block", "doc", "first")
     ranges = in_order.mapInArrow(settle, "doc bigint, version bigint, start int, end int")
     return ranges.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
-_STRETCH = pa.schema([("block", pa.int64()), ("doc", pa.int64()), ("version", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("data", pa.binary())])
+_STRETCH = pa.schema([("block", pa.int64()), ("doc", pa.int64()), ("version", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("place", pa.int32()), ("data", pa.binary())])
 
 
-def _ranges(rows: list[tuple]) -> pa.RecordBatch:
-    """Ranges as a batch; those that touch within a text are joined."""
+def _joined(rows: list[tuple]) -> list[list]:
+    """Ranges ``(doc, version, start, end)`` in order; those that touch within a text are one."""
     joined: list[list] = []
     for doc, version, start, end in sorted(rows):
         if joined and joined[-1][:2] == [doc, version] and start <= joined[-1][3]:
             joined[-1][3] = max(end, joined[-1][3])
         else:
             joined.append([doc, version, start, end])
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*joined), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["doc", "version", "start", "end"])
+    return joined
+
+
+def _ranges(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*_joined(rows)), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["doc", "version", "start", "end"])
 
 
 def covered(ranges: pa.ListScalar, n: int) -> np.ndarray:
