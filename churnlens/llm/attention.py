@@ -75,20 +75,19 @@ class Model:
             out[part[mine]] = np.log(np.take_along_axis(chances, classes[part][..., None], -1)[..., 0][mine])
         return out
 
-    def train(self, classes: np.ndarray, sizes: np.ndarray, passes: int, at_once: int = 64, rate: float = 3e-3, seed: int = 7) -> None:
-        """Adam over shuffled windows."""
+    def train(self, classes: np.ndarray, sizes: np.ndarray, steps: int, at_once: int = 64, rate: float = 1e-2, seed: int = 7) -> None:
+        """Adam over shuffled windows, as often as the number of steps asks for."""
         w, rng = self.weights, np.random.default_rng(seed)
         places, _, scored = window_places(sizes)
         before = _shifted(classes, sizes, len(w["c"]))
         first, second, step = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
-        total = passes * -(-len(places) // at_once)
-        for _ in range(passes):
+        while step < steps:
             order = rng.permutation(len(places))
-            for at in range(0, len(order), at_once):
+            for at in range(0, len(order), at_once)[: steps - step]:
                 rows = order[at : at + at_once]
                 slopes = self.slopes(before[places[rows]], classes[places[rows]], scored[rows])
                 step += 1
-                now = rate * (1 - 0.95 * step / total)
+                now = rate * (1 - 0.98 * step / steps)
                 for name, g in slopes.items():
                     first[name] += 0.1 * (g - first[name])
                     second[name] += 0.01 * (g * g - second[name])

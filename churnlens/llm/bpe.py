@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries that each of a worker's tables of earlier work may hold before it starts afresh; this bounds memory only.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 150_000
 
 _START = ((0, -1, ()),)
 _NEVER = 1 << 40

@@ -33,7 +33,7 @@ FREQUENT_WORDS = 200_000
 WHOLE_WORDS, WHOLE_COUNT = 100_000, 2
 #: Texts that the attention model is fitted to at most, and ids taken of them.
 SAMPLE_TEXTS, SAMPLE_IDS = 3_000, 1_500_000
-CLASSES, WIDTH, PASSES = 64, 16, 2
+CLASSES, WIDTH, STEPS = 64, 16, 2_500
 
 #: Per worker: a coder and the ids of words seen, for each vocabulary.
 _coders: dict[str, tuple] = {}
@@ -148,7 +148,7 @@ def fit(train: DataFrame, counts: DataFrame, frequent: list[str], ranks_path: st
     parts = {end + 1 + i: np.frombuffer(subwords(word), "<i4") for i, word in enumerate(whole)}
     texts = train.where("text is not null")
     found = id_counts(counts, ranks_path, whole).collect()  # one row for each id at most
-    shares = np.ones(end + 1 + len(whole))
+    shares = np.full(end + 1 + len(whole), 0.1)
     for row in found:
         shares[row.id] += row["count"]
     shares[end] += texts.count()
@@ -163,7 +163,7 @@ def fit(train: DataFrame, counts: DataFrame, frequent: list[str], ranks_path: st
     of_class = np.bincount(classes, shares, CLASSES)
     model = Model.new(CLASSES, WIDTH, np.maximum(of_class, 0.5) / of_class.sum())
     if len(ids) > 8:
-        model.train(classes[ids], sizes, PASSES)
+        model.train(classes[ids], sizes, STEPS)
     return {"weights": model.weights, "classes": classes, "log_share": np.log(shares / of_class[classes]), "end": end, "whole": whole}
 
 
