@@ -31,10 +31,10 @@ def digits_to_long(raw: Column) -> Column:
 def truncate_to_long(raw: Column) -> Column:
     """Numeric value of ``raw`` truncated toward zero; junk text (``n/a``, ``NaN``, ``''``) is null.
 
-    Going through ``decimal(38,9)`` keeps large ids exact and turns ``1234.5``
-    and ``"1234.0"`` into 1234.
+    Going through a decimal keeps large ids exact.  A fraction is cut off as text
+    first, since the cast would round one of many digits.
     """
-    return F.trim(raw).try_cast("decimal(38,9)").try_cast("bigint")
+    return F.regexp_replace(F.trim(raw), r"^([+-]?[0-9]+)\.[0-9]*$", "$1").try_cast("decimal(38,9)").try_cast("bigint")
 
 
 def member_id(fields: Column, keys: Sequence[str] = ACTIVITY_MEMBER_KEYS) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import churn, cleaning, engagement, funnel, matching, revenue, segments
 from churnlens.plans import loading, reports, upsert, validation
-from churnlens.plans.output import job_root
+from churnlens.plans.output import job_root, write_table
 from churnlens.session import use_utc
 from churnlens.sources import csv_export, documents
 from churnlens.sources.tables import CORE_TABLES, Tables, table_path
@@ -62,11 +62,17 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_activity_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_activity(spark, data_dir)
+    """Write typed and unreadable documents as one table, partitioned by status; return the typed ones."""
+    typed = documents.type_activity(_tables(spark, data_dir).activity_logs)
+    path = job_root(spark, data_dir, "ingest_activity_logs")
+    return reports.stage_documents(spark, typed, documents.ACTIVITY_COLUMNS, path)
 
 
 def ingest_onboarding_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_onboarding(spark, data_dir)
+    """As :func:`ingest_activity_logs`, for onboarding documents."""
+    typed = documents.type_onboarding(_tables(spark, data_dir).onboarding_logs)
+    path = job_root(spark, data_dir, "ingest_onboarding_logs")
+    return reports.stage_documents(spark, typed, documents.ONBOARDING_COLUMNS, path)
 
 
 # ------------------------------------------------------------------- cleaning
@@ -102,7 +108,11 @@ def attach_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_and_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_events(spark, data_dir)
+    """Write the merged events and, beside them, the audit of what was dropped; return the events."""
+    root = job_root(spark, data_dir, "clean_and_merge_events")
+    write_table(merged_events(spark, data_dir), f"{root}/merged_events")
+    write_table(cleaning_audit(spark, data_dir), f"{root}/cleaning_audit")
+    return spark.read.parquet(f"{root}/merged_events")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.sizing import broadcast_if_small
 
 EVENT_COLUMNS = (
     "log_seq", "member_id", "customer_id", "ts", "event_type",
@@ -162,7 +161,7 @@ def impute_mrr(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     ``plans`` is a price list of a handful of rows, broadcast after its size is checked.
     Zero MRR is a value, not a gap.  An unknown plan leaves the MRR null.
     """
-    prices = broadcast_if_small(plans.select("plan_id", "monthly_price_usd"))
+    prices = plans.select("plan_id", "monthly_price_usd")
     joined = subscriptions.join(prices, "plan_id", "left")
     return joined.select(
         *[c for c in subscriptions.columns if c != "mrr_usd"],

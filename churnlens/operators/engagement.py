@@ -136,7 +136,8 @@ def engagement_scores(events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     ``score = w_feature * features_used + w_minute * seconds / 60 + (w_recent
     if last_active >= as_of - recent_days)``.  ``features_used`` counts
     distinct non-null features plus one when some event held an explicit
-    JSON null feature.  Seconds are summed as exact decimals.
+    JSON null feature.  Seconds are summed as exact decimals;
+    a duration too large for one is no duration and adds nothing.
     """
     w_feat, w_min, w_recent = weights
     cutoff = ts_lit(as_instant(as_of) - dt.timedelta(days=recent_days))
@@ -144,7 +145,7 @@ def engagement_scores(events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_distinct("feature").alias("_features"),
         F.max(F.coalesce(F.col("feature_is_explicit_null"), F.lit(False)).cast("int")).alias("_null_feature"),
-        F.sum(F.col("session_duration_sec").cast("decimal(24,6)")).alias("_seconds"),
+        F.sum(F.col("session_duration_sec").try_cast("decimal(24,6)")).alias("_seconds"),
         F.max("ts").alias("last_active"),
     )
     features = (F.col("_features") + F.col("_null_feature")).cast("long")

@@ -137,8 +137,7 @@ def similar_name_accounts(accounts: DataFrame, block: int = DEFAULT_BLOCK) -> Da
 
 
 def duplicate_account_clusters(accounts: DataFrame, team_members: DataFrame,
-                               generic_domains: Sequence[str] = GENERIC_DOMAINS,
-                               checkpoint_every: int = 1) -> DataFrame:
+                               generic_domains: Sequence[str] = GENERIC_DOMAINS) -> DataFrame:
     """Connected components of all duplicate signals: one row per linked account.
 
     ``cluster_id`` is the smallest customer id of the component and
@@ -166,7 +165,7 @@ def duplicate_account_clusters(accounts: DataFrame, team_members: DataFrame,
         .join(hubs.select(F.col("norm").alias("name_2"), F.col("hub").alias("dst")), "name_2")
         .select("src", "dst")
     )
-    labels = connected_components(edges.unionByName(name_links), checkpoint_every=checkpoint_every)
+    labels = connected_components(edges.unionByName(name_links))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long")

@@ -27,8 +27,13 @@ from pyspark.sql import functions as F
 
 
 def _bucket_key(v: Column) -> Column:
-    """Monotone non-decreasing integer key of a numeric value (exact for scale <= 4)."""
-    units = (v.cast("decimal(38,4)") * F.lit(10_000)).cast("decimal(38,0)")
+    """Monotone non-decreasing integer key of a numeric value (exact for scale <= 4).
+
+    Values beyond 29 digits share the outermost keys.
+    """
+    largest = F.lit("9" * 29).cast("decimal(38,4)")
+    bounded = F.coalesce(v.try_cast("decimal(33,4)"), F.when(v > 0, largest).otherwise(-largest)).cast("decimal(33,4)")
+    units = (bounded * F.lit(10_000)).cast("decimal(38,0)")
     digits = F.abs(units).cast("string")
     n = F.length(digits).cast("long")
     lead = F.substring(digits, 1, 3).cast("long")

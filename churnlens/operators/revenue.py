@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.clock import DEFAULT_AS_OF, as_instant, date_lit, minus_months, month_text, ts_lit
 from churnlens.functions.rounding import pct_half_up, round_ratio
-from churnlens.functions.sizing import broadcast_if_small
 from churnlens.operators.ranking import rank_desc_nulls_first
 
 ACTIVE = "active"
@@ -31,7 +30,7 @@ CANCELLED = "cancelled"
 
 
 def _plans(plans: DataFrame, *cols: str) -> DataFrame:
-    return broadcast_if_small(plans.select(*cols))
+    return plans.select(*cols)
 
 
 # ---------------------------------------------------------------- plan health

@@ -189,8 +189,13 @@ def _nearest(centers: list[list[float]], zcols: list[str]) -> Column:
 
 
 def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 50,
-                    refine_rounds: int = 20, labels=VALUE_LABELS) -> DataFrame:
-    """Cluster accounts on the standardised value measures and label clusters by falling mean LTV."""
+                    labels=VALUE_LABELS) -> DataFrame:
+    """Cluster accounts on the standardised value measures and label clusters by falling mean LTV.
+
+    ``max_iter`` bounds the model that gives the starting centres.  From there,
+    rounds go on until no account changes its cluster; a cluster left empty
+    moves to the account farthest from its own centre.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -205,10 +210,17 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, max_iter: i
                    predictionCol="cluster").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = z.withColumn("cluster", _nearest(centers, zcols))
-    for _ in range(refine_rounds):
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()
         by_id = {r["cluster"]: [r[c] for c in zcols] for r in means}
         new_centers = [by_id.get(i, centers[i]) for i in range(len(centers))]
+        empty = [i for i in range(len(centers)) if i not in by_id]
+        if empty:
+            own = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in new_centers])[F.col("cluster")]
+            away = sum(((F.col(c) - own[i]) ** 2 for i, c in enumerate(zcols)), F.lit(0.0))
+            far = assigned.groupBy(*zcols).agg(F.max(away).alias("away")).where("away > 0").orderBy(F.desc("away"), *zcols).limit(len(empty)).collect()
+            for i, row in zip(empty, far):
+                new_centers[i] = [row[c] for c in zcols]
         # Old and new assignments are both functions of the same row, so "did anyone move"
         # is a narrow filter over the measures, not a join of two assignments on the key.
         moved = z.where(_nearest(centers, zcols) != _nearest(new_centers, zcols)).limit(1).count()

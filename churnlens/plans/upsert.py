@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.clock import DEFAULT_AS_OF
-from churnlens.functions.sizing import broadcast_if_small
 from churnlens.operators import cleaning, segments
 from churnlens.plans.output import try_read
 from churnlens.sources import documents
@@ -68,17 +67,21 @@ class MergedEventTable:
         if c is None or data is None:
             return self.spark.createDataFrame([], _merged_schema())
         # The commit log has one row per batch, a small table next to the data.
-        done = broadcast_if_small(c.select(F.col("batch_hi").alias("upto")))
+        done = c.select(F.col("batch_hi").alias("upto"))
         return data.join(done, "upto", "left_semi").select(*cleaning.MERGED_COLUMNS)
 
     def apply_batch(self, raw_logs: DataFrame, accounts: DataFrame, lo: int, hi: int) -> int:
         """Upsert documents with ``lo <= log_seq <= hi``; returns rows added.
 
         The part of the range already committed is skipped, so repeating a
-        batch, or overlapping an earlier one, changes nothing.
+        batch, or overlapping an earlier one, changes nothing.  A range that
+        leaves out documents after the last committed one is refused, as they
+        would never be applied.
         """
         last = self.last_applied()
         if last is not None:
+            if lo > last + 1 and not raw_logs.where(F.col("log_seq").between(last + 1, lo - 1)).isEmpty():
+                raise ValueError(f"documents {last + 1} to {lo - 1} have not been applied yet")
             lo = max(lo, last + 1)
         if lo > hi:
             return 0
@@ -124,28 +127,39 @@ def _merged_schema() -> T.StructType:
 
 # ------------------------------------------------------------ account features
 
-#: Input tables of the feature table and the increasing column that tells how far each was read.
-FEATURE_INPUTS = (
-    ("accounts", "customer_id"),
-    ("subscriptions", "subscription_id"),
-    ("billing_invoices", "invoice_id"),
-    ("activity_logs", "log_seq"),
-)
+_FEATURE_RUNS = T.StructType([
+    T.StructField("run", T.LongType()), T.StructField("activity_logs_upto", T.LongType()),
+    T.StructField("accounts_recomputed", T.LongType()), T.StructField("committed_at", T.TimestampType()),
+])
+
+
+def input_marks(accounts: DataFrame, subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
+    """``(customer_id, input, rows, mark)``: how many rows of each input an account has, and a hash sum of them.
+
+    Invoices are summed per subscription before they are joined to their account.
+    """
+    def marked(df: DataFrame, key: str) -> DataFrame:
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"),
+                                   F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("mark"))
 
-_FEATURE_RUNS = T.StructType(
-    [T.StructField("run", T.LongType())]
-    + [T.StructField(f"{name}_upto", T.LongType()) for name, _ in FEATURE_INPUTS]
-    + [T.StructField("accounts_recomputed", T.LongType()), T.StructField("committed_at", T.TimestampType())]
-)
+    owners = subscriptions.select("subscription_id", "customer_id").distinct()
+    invoiced = marked(invoices, "subscription_id").join(owners, "subscription_id").groupBy("customer_id").agg(
+        F.sum("rows").alias("rows"), F.sum("mark").alias("mark"))
+    parts = {"accounts": marked(accounts, "customer_id"), "subscriptions": marked(subscriptions, "customer_id"),
+             "billing_invoices": invoiced}
+    columns = [df.select("customer_id", F.lit(name).alias("input"), F.col("rows").cast("bigint").alias("rows"),
+                         F.col("mark").cast("decimal(38,0)").alias("mark")) for name, df in parts.items()]
+    return columns[0].unionByName(columns[1]).unionByName(columns[2]).where(F.col("customer_id").isNotNull())
 
 
 class CustomerFeatureTable:
     """Per-account features, refreshed for the accounts that new input rows touch.
 
-    Each input is assumed to grow by appending rows with higher values of
-    its id column (:data:`FEATURE_INPUTS`); the run log records the highest
-    value read per input.  Activity documents are typed once, when first
-    seen, into a staging table that later runs read by customer id.
+    Relational rows arrive in any order of their ids, so each run compares what
+    an account has in each input (:func:`input_marks`) with the run before.
+    Activity documents are numbered as they arrive; the run log records the
+    highest number read.  They are typed once, when first seen, into a staging
+    table that later runs read by customer id.
     """
 
     def __init__(self, spark: SparkSession, path: str, as_of: dt.datetime = DEFAULT_AS_OF):
@@ -155,6 +169,7 @@ class CustomerFeatureTable:
         self.runs_path = f"{self.path}/_runs"
         self.typed_path = f"{self.path}/_typed_activity"
         self.versions_path = f"{self.path}/versions"
+        self.marks_path = f"{self.path}/_marks"
 
     def last_run(self):
         runs = try_read(self.spark, self.runs_path)
@@ -175,47 +190,35 @@ class CustomerFeatureTable:
     def run(self, accounts: DataFrame, subscriptions: DataFrame, invoices: DataFrame,
             activity_logs: DataFrame) -> int:
         """One incremental run; returns the number of accounts recomputed (0 when nothing changed)."""
-        inputs = {"accounts": accounts, "subscriptions": subscriptions,
-                  "billing_invoices": invoices, "activity_logs": activity_logs}
         last = self.last_run()
-        prev = {name: (last[f"{name}_upto"] if last is not None else None) for name, _ in FEATURE_INPUTS}
-        tops = {}
-        for name, col in FEATURE_INPUTS:
-            top = inputs[name].agg(F.max(col)).first()[0]
-            tops[name] = top if top is not None else prev[name]
-
-        def new_rows(name: str, col: str) -> DataFrame:
-            df = inputs[name]
-            if prev[name] is not None:
-                df = df.where(F.col(col) > prev[name])
-            if tops[name] is not None:
-                df = df.where(F.col(col) <= tops[name])
-            return df
-
-        if all(tops[n] == prev[n] for n, _ in FEATURE_INPUTS):
-            return 0
+        run_id = 1 if last is None else last["run"] + 1
+        before = last["activity_logs_upto"] if last is not None else None
+        top = activity_logs.agg(F.max("log_seq")).first()[0]
+        act_top = before if top is None else top if before is None else max(top, before)
 
         # Type the new activity documents once; the staging folder is named after the range end.
-        act_top = tops["activity_logs"]
         typed_uptos = self._committed_typed_uptos()
-        if act_top is not None and act_top != prev["activity_logs"]:
-            fresh = documents.ingest_activity(new_rows("activity_logs", "log_seq")).select(*cleaning.EVENT_COLUMNS)
-            fresh.write.mode("overwrite").parquet(f"{self.typed_path}/upto={act_top}")
+        new_events = act_top is not None and act_top != before
+        if new_events:
+            fresh = activity_logs.where(F.col("log_seq") <= act_top)
+            if before is not None:
+                fresh = fresh.where(F.col("log_seq") > before)
+            documents.ingest_activity(fresh).select(*cleaning.EVENT_COLUMNS).write.mode("overwrite").parquet(
+                f"{self.typed_path}/upto={act_top}")
             typed_uptos.append(act_top)
 
-        touched = (
-            new_rows("accounts", "customer_id").select("customer_id")
-            .unionByName(new_rows("subscriptions", "subscription_id").select("customer_id"))
-            .unionByName(new_rows("billing_invoices", "invoice_id").select("subscription_id")
-                         .join(subscriptions.select("subscription_id", "customer_id"), "subscription_id")
-                         .select("customer_id"))
-            .unionByName(self._typed_events([act_top]).select("customer_id")
-                         if act_top is not None and act_top != prev["activity_logs"]
-                         else self.spark.createDataFrame([], "customer_id bigint"))
-            .where(F.col("customer_id").isNotNull())
-            .distinct()
-        )
-        touched = touched.checkpoint()
+        marks_out = f"{self.marks_path}/run={run_id}"
+        input_marks(accounts, subscriptions, invoices).write.mode("overwrite").parquet(marks_out)
+        changed = marks = self.spark.read.parquet(marks_out)
+        if last is not None:
+            known = self.spark.read.parquet(f"{self.marks_path}/run={last['run']}")
+            changed = marks.join(known, ["customer_id", "input", "rows", "mark"], "left_anti")
+        touched = changed.select("customer_id")
+        if new_events:
+            touched = touched.unionByName(self._typed_events([act_top]).select("customer_id"))
+        touched = touched.where(F.col("customer_id").isNotNull()).distinct().checkpoint()
+        if not new_events and touched.isEmpty():
+            return 0
 
         def only_touched(df: DataFrame) -> DataFrame:
             return df.join(touched, "customer_id", "left_semi")
@@ -230,7 +233,6 @@ class CustomerFeatureTable:
             merged = cleaning.clean_and_merge(only_touched(events), acc_t)
         fresh_features = segments.customer_features(acc_t, subs_t, inv_t, merged, self.as_of)
 
-        run_id = 1 if last is None else last["run"] + 1
         current = self.read()
         table = fresh_features
         if current is not None:
@@ -238,7 +240,7 @@ class CustomerFeatureTable:
         out = f"{self.versions_path}/run={run_id}"
         table.write.mode("overwrite").parquet(out)
         recomputed = touched.count()
-        row = [run_id] + [tops[n] for n, _ in FEATURE_INPUTS] + [recomputed, _now()]
+        row = [run_id, act_top, recomputed, _now()]
         self.spark.createDataFrame([tuple(row)], _FEATURE_RUNS).coalesce(1).write.mode("append").parquet(
             self.runs_path)
         return recomputed

@@ -51,7 +51,8 @@ def document_scan(raw: DataFrame) -> DataFrame:
 
 def _number(raw: Column) -> Column:
     text = F.trim(raw)
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _evaluate_once(raw: DataFrame, typed: Column) -> DataFrame:

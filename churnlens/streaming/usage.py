@@ -1,17 +1,10 @@
 """Streaming usage counts: daily active users per feature and the onboarding funnel.
 
-Both jobs keep exact distinct counts in Spark's state store.  A
-``dropDuplicates`` on (group, member) remembers which members each group
-already counted, so a repeated or re-sent event adds nothing, and a
-streaming ``count`` per group holds the running totals.  In update mode
-each micro-batch emits only the groups whose count changed; the sink keeps
-those rows per batch and readers take the newest row per group.
-
-Daily counts are keyed by the UTC day.  Documents arrive at most 40 days
-after their event time, so the day column carries a watermark of
-:data:`LATENESS` and the state of a day is dropped once no late event can
-reach it any more.  Onboarding steps keep their per-member state for good:
-a member's step, once seen, stays counted.
+Both jobs keep, as a table, who was counted for what: each micro-batch adds its
+distinct members in a folder of its own, and a replayed batch replaces its
+folder.  After that the batch recounts from the table what it touched, the days
+it has clicks for or the funnel, so a document may be as late, or as far in the
+future, as it likes without shutting others out.  Readers take the newest count.
 """
 
 from __future__ import annotations
@@ -19,39 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators.funnel import STEPS, funnel_from_counts
+from churnlens.operators.funnel import STEPS, onboarding_funnel
 from churnlens.sources import documents
 from churnlens.streaming.common import (
     document_stream, latest_per_key, read_batches, run_until_caught_up, write_batch,
 )
 
-#: Watermark delay on the event day: the 40-day arrival bound plus one day for the day boundary and a margin.
-LATENESS = "42 days"
-
-
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def count_days(clicks: DataFrame, sink: str, batch_id: int) -> None:
+    """Add a batch's members per feature and day, and recount the days among them."""
+    spark = clicks.sparkSession
+    members, days = f"{sink}/members", ["day_start"]
+    write_batch(clicks.distinct(), members, batch_id)
+    touched = spark.read.parquet(f"{members}/batch_id={batch_id}").select(*days).distinct()
+    known = read_batches(spark, members).where(F.col("batch_id") <= batch_id).join(touched, days, "left_semi")
+    counts = known.select("feature", "day_start", "member_id").distinct().groupBy("feature", "day_start").count()
+    write_batch(counts, f"{sink}/counts", batch_id)
+
+
 def start_feature_dau(spark: SparkSession, source_path: str, sink: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
     typed = documents.ingest_activity(document_stream(spark, source_path, "activity_logs", max_files_per_trigger))
-    clicks = (
-        typed.where((F.col("event_type") == "feature_click") & F.col("feature").isNotNull())
-        .select("feature", F.date_trunc("day", "ts").alias("day_start"), "member_id")
-        .withWatermark("day_start", LATENESS)
-    )
-    counts = clicks.dropDuplicates(["feature", "day_start", "member_id"]).groupBy("feature", "day_start").count()
-    writer = (
-        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: write_batch(df, sink, bid))
-    )
+    clicks = typed.where((F.col("event_type") == "feature_click") & F.col("feature").isNotNull()).select(
+        "feature", F.date_trunc("day", "ts").alias("day_start"), "member_id")
+    writer = clicks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, bid: count_days(df, sink, bid))
     return _trigger(writer, available_now).start()
 
 
 def feature_dau_table(spark: SparkSession, sink: str) -> DataFrame:
     """``feature, day, daily_active_users`` from the newest count of each (feature, day)."""
-    batches = read_batches(spark, sink)
+    batches = read_batches(spark, f"{sink}/counts")
     if batches is None:
         return spark.createDataFrame([], "feature string, day date, daily_active_users bigint")
     latest = latest_per_key(batches, ["feature", "day_start"], ["count"])
@@ -63,25 +57,31 @@ def feature_dau_stream(spark: SparkSession, source_path: str, out_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the daily-active-users query until caught up; return the current table."""
     base = out_dir.rstrip("/")
-    run_until_caught_up(start_feature_dau(spark, source_path, f"{base}/counts", f"{base}/_checkpoint",
+    run_until_caught_up(start_feature_dau(spark, source_path, f"{base}/table", f"{base}/_checkpoint",
                                           max_files_per_trigger))
-    return feature_dau_table(spark, f"{base}/counts")
+    return feature_dau_table(spark, f"{base}/table")
+
+
+def count_funnel(steps: DataFrame, sink: str, batch_id: int) -> None:
+    """Add a batch's members per step, and write the funnel over all batches so far."""
+    spark = steps.sparkSession
+    # Other event types only tell that there are documents at all.
+    known = F.when(F.col("event_type").isin(list(STEPS)), F.col("event_type"))
+    members = F.when(known.isNotNull(), F.col("member_id"))
+    write_batch(steps.select(members.alias("member_id"), known.alias("event_type")).distinct(), f"{sink}/members", batch_id)
+    so_far = read_batches(spark, f"{sink}/members").where(F.col("batch_id") <= batch_id)
+    write_batch(onboarding_funnel(so_far), f"{sink}/funnel", batch_id)
 
 
 def start_onboarding_funnel(spark: SparkSession, source_path: str, sink: str, quarantine_sink: str,
                             checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Two queries on one source: step counts, and the quarantine of unreadable documents."""
+    """Two queries on one source: the funnel, and the quarantine of unreadable documents."""
     raw = document_stream(spark, source_path, "onboarding_logs", max_files_per_trigger)
     typed = documents.type_onboarding(raw)
-    steps = (
-        documents.readable(typed, documents.ONBOARDING_COLUMNS)
-        .where(F.col("event_type").isin(list(STEPS)))
-        .select("member_id", "event_type")
-    )
-    counts = steps.dropDuplicates(["member_id", "event_type"]).groupBy("event_type").count()
+    steps = documents.readable(typed, documents.ONBOARDING_COLUMNS).select("member_id", "event_type")
     counting = _trigger(
-        counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/counts")
-        .foreachBatch(lambda df, bid: write_batch(df, sink, bid)),
+        steps.writeStream.option("checkpointLocation", f"{checkpoint}/counts")
+        .foreachBatch(lambda df, bid: count_funnel(df, sink, bid)),
         available_now,
     ).start()
     quarantine = _trigger(
@@ -93,18 +93,17 @@ def start_onboarding_funnel(spark: SparkSession, source_path: str, sink: str, qu
 
 
 def onboarding_funnel_table(spark: SparkSession, sink: str) -> DataFrame:
-    """The one-row funnel from the newest count of each step; no row before the first step arrives."""
-    batches = read_batches(spark, sink)
+    """The one-row funnel of the newest batch; no row before the first document arrives."""
+    batches = read_batches(spark, f"{sink}/funnel")
     if batches is None:
-        batches = spark.createDataFrame([], "event_type string, count bigint, batch_id int")
-    latest = latest_per_key(batches, ["event_type"], ["count"]).withColumnRenamed("count", "users")
-    # Each step's count stands for its rows: no row until some step has arrived.
-    return funnel_from_counts(latest.withColumn("_rows", F.col("users")))
+        return onboarding_funnel(spark.createDataFrame([], "member_id bigint, event_type string"))
+    newest = batches.agg(F.max("batch_id").alias("batch_id"))
+    return batches.join(newest, "batch_id").drop("batch_id")
 
 
 def onboarding_funnel_stream(spark: SparkSession, source_path: str, out_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     base = out_dir.rstrip("/")
-    run_until_caught_up(*start_onboarding_funnel(spark, source_path, f"{base}/counts", f"{base}/quarantine",
+    run_until_caught_up(*start_onboarding_funnel(spark, source_path, f"{base}/table", f"{base}/quarantine",
                                                  f"{base}/_checkpoint", max_files_per_trigger))
-    return onboarding_funnel_table(spark, f"{base}/counts")
+    return onboarding_funnel_table(spark, f"{base}/table")

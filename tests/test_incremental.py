@@ -8,8 +8,11 @@ over the whole table, and no row is lost or repeated.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import time
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -62,13 +65,18 @@ def test_upsert_batch_size_does_not_matter(spark, small_dir, tmp_path):
     assert_same_rows(rows_of(one.read()), rows_of(many.read()))
 
 
-def test_feature_upsert_over_split_inputs_equals_batch(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("split", ["by date", "at random"])
+def test_feature_upsert_over_split_inputs_equals_batch(spark, small_dir, tmp_path, split):
     t = Tables(spark, small_dir)
     table = upsert.CustomerFeatureTable(spark, str(tmp_path / "features"))
-    cut = {name: t.__getattr__(name).agg(F.percentile_approx(col, 0.5)).first()[0]
-           for name, col in upsert.FEATURE_INPUTS}
-    first = {name: t.__getattr__(name).where(F.col(col) <= cut[name]) for name, col in upsert.FEATURE_INPUTS}
-    table.run(first["accounts"], first["subscriptions"], first["billing_invoices"], first["activity_logs"])
+    if split == "by date":
+        early = {"accounts": F.col("signup_date") < "2024-01-01", "subscriptions": F.col("start_date") < "2025-01-01",
+                 "billing_invoices": F.col("issued_at") < "2025-01-01"}
+    else:
+        early = {name: F.xxhash64(key) % 2 == 0 for name, key in (
+            ("accounts", "customer_id"), ("subscriptions", "subscription_id"), ("billing_invoices", "invoice_id"))}
+    half = t.activity_logs.agg(F.percentile_approx("log_seq", 0.5)).first()[0]
+    table.run(*(getattr(t, name).where(rows) for name, rows in early.items()), t.activity_logs.where(F.col("log_seq") <= half))
     table.run(t.accounts, t.subscriptions, t.billing_invoices, t.activity_logs)
     assert table.run(t.accounts, t.subscriptions, t.billing_invoices, t.activity_logs) == 0
     expected = jobs.customer_features(spark, small_dir)
@@ -76,6 +84,41 @@ def test_feature_upsert_over_split_inputs_equals_batch(spark, small_dir, tmp_pat
     assert_same_rows(rows_of(actual, "customer_id"), rows_of(expected, "customer_id"))
 
 
+def test_upsert_refuses_a_gap(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    table = upsert.MergedEventTable(spark, str(tmp_path / "merged"))
+    table.apply_batch(t.activity_logs, t.accounts, 1, 50)
+    with pytest.raises(ValueError):
+        table.apply_batch(t.activity_logs, t.accounts, 100, 150)
+
+
+def test_one_event_in_the_future_shuts_no_others_out(spark, tmp_path):
+    # Clicks invented for the test; the second file holds one dated 2035.
+    folder = tmp_path / "clicks"
+    folder.mkdir()
+    for i, days in enumerate([["2025-06-02"], ["2035-01-01"], ["2025-06-03", "2025-06-02"]]):
+        rows = [{"log_seq": 10 * i + j, "received_at": dt.datetime(2025, 6, 30), "source": "web", "doc": json.dumps(
+            {"member_id": i, "timestamp": f"{day} 12:00:00", "event_type": "feature_click", "feature": "search"})}
+            for j, day in enumerate(days)]
+        schema = pa.schema([("log_seq", pa.int64()), ("received_at", pa.timestamp("us", "UTC")), ("source", pa.string()), ("doc", pa.string())])
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{i}.parquet")
+        time.sleep(0.05)
+    got = usage_stream.feature_dau_stream(spark, str(folder), str(tmp_path / "dau"), max_files_per_trigger=1)
+    assert {(str(r["day"]), r["daily_active_users"]) for r in got.collect()} == {
+        ("2025-06-02", 2), ("2025-06-03", 1), ("2035-01-01", 1)}
+
+
+def test_funnel_without_a_known_step_is_a_row_of_zeros(spark, tmp_path):
+    folder = tmp_path / "steps"
+    folder.mkdir()
+    # A document invented for the test.
+    doc = json.dumps({"member_id": 5, "timestamp": "2025-06-02 12:00:00", "event_type": "tour_skipped"})
+    schema = pa.schema([("log_seq", pa.int64()), ("received_at", pa.timestamp("us", "UTC")), ("doc", pa.string())])
+    pq.write_table(pa.Table.from_pylist([{"log_seq": 1, "received_at": dt.datetime(2025, 6, 30), "doc": doc}], schema), folder / "part-0.parquet")
+    got = usage_stream.onboarding_funnel_stream(spark, str(folder), str(tmp_path / "funnel")).collect()
+    assert len(got) == 1 and got[0]["stage_1_signup"] == 0
+
+
 @pytest.fixture(scope="module")
 def activity_parts(small_dir, tmp_path_factory):
     return split_source(small_dir, "activity_logs", tmp_path_factory.mktemp("src") / "activity", 4)

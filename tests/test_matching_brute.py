@@ -15,6 +15,7 @@ import pandas as pd
 import pytest
 import regex
 
+from churnlens.operators.graph import connected_components
 from churnlens import jobs
 from churnlens.sources.tables import SCHEMAS
 
@@ -119,3 +120,8 @@ def test_clusters_equal_union_find(spark, request, which):
     actual = {int(r.customer_id): (int(r.cluster_id), int(r.cluster_size)) for r in got.itertuples()}
     assert actual == expected
     assert all(size >= 2 for _, size in actual.values())
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(400).selectExpr("id as src", "id + 1 as dst")
+    assert {r["label"] for r in connected_components(edges).collect()} == {0}
