@@ -28,9 +28,9 @@ from churnlens.llm.bpe import MEMO_ENTRIES, SPLIT_PATTERN, ranks_file, read_rank
 from churnlens.llm.text_sql import ascii_lower, words
 
 #: Words whose counts every task holds: a few megabytes.
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 100_000
 #: The most frequent of these, if seen so often, are ids of their own to the model.
-WHOLE_WORDS, WHOLE_COUNT = 100_000, 2
+WHOLE_WORDS, WHOLE_COUNT = 60_000, 2
 #: Texts that the attention model is fitted to at most, and ids taken of them.
 SAMPLE_TEXTS, SAMPLE_IDS = 3_000, 1_500_000
 CLASSES, WIDTH, STEPS = 64, 16, 2_500
