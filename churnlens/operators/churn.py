@@ -193,9 +193,8 @@ def ticket_burst_before_churn(accounts: DataFrame, subscriptions: DataFrame, tic
     recent tickets and they are at least ``factor`` times the earlier rate
     (or there was no earlier time to compare with).
 
-    Subscriptions and tickets are each reduced to one row per customer before
-    they meet the accounts, so the heavy ticket senders only add rows to a
-    partial aggregation.
+    Subscriptions are reduced to one row per customer before they meet the
+    accounts; tickets are joined as they are.
     """
     ends = subscriptions.groupBy("customer_id").agg(
         F.max("end_date").alias("churn_date"), F.count_if(F.col("end_date").isNull()).alias("_running"),
