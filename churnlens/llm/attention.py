@@ -52,8 +52,8 @@ class Model:
             "a": draw(2 * width, 2 * width), "b": np.zeros(2 * width, np.float32), "o": draw(2 * width, classes) * 0.1, "c": np.log(shares).astype(np.float32),
         })
 
-    def forward(self, read: np.ndarray) -> tuple:
-        """Class probabilities after each id of ``read`` (windows of classes), and what the backward pass needs."""
+    def attend(self, read: np.ndarray) -> tuple:
+        """Every layer below the output for ``read``, windows of classes; the last is the hidden one."""
         w = self.weights
         x = w["e"][read] + w["p"]
         q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
@@ -61,18 +61,28 @@ class Model:
         seen += _FUTURE
         seen = _softmax(seen)
         both = np.concatenate([x, seen @ v], -1)
-        hidden = np.maximum(both @ w["a"] + w["b"], 0)
-        return _softmax(hidden @ w["o"] + w["c"]), (x, q, k, v, seen, both, hidden)
+        return x, q, k, v, seen, both, np.maximum(both @ w["a"] + w["b"], 0)
+
+    def forward(self, read: np.ndarray) -> tuple:
+        """Class probabilities after each id of ``read``, and the layers below, which the backward pass needs."""
+        layers = self.attend(read)
+        return _softmax(layers[-1] @ self.weights["o"] + self.weights["c"]), layers
+
+    def log_probabilities(self, classes: np.ndarray, sizes: np.ndarray, at_once: int = 64) -> np.ndarray:
+        """Natural log probability of each class given those before it in its text.
 
-    def log_probabilities(self, classes: np.ndarray, sizes: np.ndarray, at_once: int = 256) -> np.ndarray:
-        """Natural log probability of each class given those before it in its text."""
+        Outputs are computed only at the places that a window scores.
+        """
         out = np.zeros(len(classes), np.float64)
         places, real, scored = window_places(sizes)
         before = _shifted(classes, sizes, len(self.weights["c"]))
         for at in range(0, len(places), at_once):
             part, mine = places[at : at + at_once], scored[at : at + at_once]
-            chances = self.forward(before[part])[0]
-            out[part[mine]] = np.log(np.take_along_axis(chances, classes[part][..., None], -1)[..., 0][mine])
+            logits = self.attend(before[part])[-1][mine] @ self.weights["o"]
+            logits += self.weights["c"]
+            logits -= logits.max(1, keepdims=True)
+            own = logits[np.arange(len(logits)), classes[part[mine]]]
+            out[part[mine]] = own - np.log(np.exp(logits, out=logits).sum(1))
         return out
 
     def train(self, classes: np.ndarray, sizes: np.ndarray, steps: int, at_once: int = 64, rate: float = 1e-2, seed: int = 7) -> None:
