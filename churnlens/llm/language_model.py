@@ -33,7 +33,9 @@ FREQUENT_WORDS = 100_000
 WHOLE_WORDS, WHOLE_COUNT = 60_000, 2
 #: Texts that the attention model is fitted to at most, and ids taken of them.
 SAMPLE_TEXTS, SAMPLE_IDS = 3_000, 1_500_000
-CLASSES, WIDTH, STEPS = 64, 16, 2_500
+CLASSES, WIDTH, STEPS = 256, 24, 2_500
+#: The most frequent ids, by which the neighbours of all others are described.
+NEIGHBOURS = 32
 
 #: Per worker: a coder and the ids of words seen, for each vocabulary.
 _coders: dict[str, tuple] = {}
@@ -108,17 +110,18 @@ def id_classes(ids: np.ndarray, shares: np.ndarray, classes: int, parts: dict[in
     """A class for each id, so that ids with like neighbours share one.
 
     The most frequent ids have classes of their own.  The others are grouped by
-    k-means over which of these come before and after them in the sample; an id
+    k-means over which of the :data:`NEIGHBOURS` come before and after them in the sample; an id
     that the sample hardly has goes by its ``parts``, the subwords of a word.
     """
     single = classes // 2
     ranked = np.argsort(-shares, kind="stable")
     out = np.full(len(shares), -1)
     out[ranked[:single]] = np.arange(single)
-    near = np.zeros((len(shares), 2 * single + 1), np.float32)
+    marks = min(single, NEIGHBOURS)
+    near = np.zeros((len(shares), 2 * marks), np.float32)
     for shift in (1, 2, 3, 4):
-        for one, other, base in ((ids[shift:], ids[:-shift], 0), (ids[:-shift], ids[shift:], single)):
-            known = out[other] >= 0
+        for one, other, base in ((ids[shift:], ids[:-shift], 0), (ids[:-shift], ids[shift:], marks)):
+            known = (out[other] >= 0) & (out[other] < marks)
             np.add.at(near, (one[known], base + out[other[known]]), 1)
     for word, own in parts.items():
         if near[word].sum() < 8:
