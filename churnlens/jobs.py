@@ -42,6 +42,10 @@ def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_and_merge(documents.ingest_activity(t.activity_logs), t.accounts)
 
 
+def customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.usage_per_event(typed_activity(spark, data_dir))
+
+
 # ------------------------------------------------------------------ documents
 
 
@@ -307,22 +311,22 @@ def solo_vs_team_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_churn_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.feature_churn_test(_tables(spark, data_dir).accounts, merged_events(spark, data_dir))
+    return churn.feature_churn_test(_tables(spark, data_dir).accounts, customer_usage(spark, data_dir))
 
 
 def adoption_churn_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.adoption_churn_test(_tables(spark, data_dir).accounts, merged_events(spark, data_dir))
+    return churn.adoption_churn_test(_tables(spark, data_dir).accounts, customer_usage(spark, data_dir))
 
 
 def feature_churn_test_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.feature_churn_test_by_feature(_tables(spark, data_dir).accounts, merged_events(spark, data_dir))
+    return churn.feature_churn_test_by_feature(_tables(spark, data_dir).accounts, customer_usage(spark, data_dir))
 
 
 # ------------------------------------------------------------------- segments
 
 
 def rule_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.rule_segments(_tables(spark, data_dir).accounts, merged_events(spark, data_dir))
+    return segments.rule_segments(_tables(spark, data_dir).accounts, customer_usage(spark, data_dir))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,7 +335,7 @@ def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return segments.customer_features(t.accounts, t.subscriptions, t.billing_invoices, merged_events(spark, data_dir))
+    return segments.customer_features(t.accounts, t.subscriptions, t.billing_invoices, customer_usage(spark, data_dir))
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,7 +194,7 @@ def ticket_burst_before_churn(accounts: DataFrame, subscriptions: DataFrame, tic
     (or there was no earlier time to compare with).
 
     Subscriptions are reduced to one row per customer before they meet the
-    accounts; tickets are joined as they are.
+    accounts, and tickets to one row per customer and day.
     """
     ends = subscriptions.groupBy("customer_id").agg(
         F.max("end_date").alias("churn_date"), F.count_if(F.col("end_date").isNull()).alias("_running"),
@@ -205,12 +205,11 @@ def ticket_burst_before_churn(accounts: DataFrame, subscriptions: DataFrame, tic
     )
     window_start = F.date_sub(F.col("churn_date"), window_days)
     keys = ["customer_id", "signup_date", "churn_date"]
-    per_ticket = tickets.select("customer_id", "created_at").join(churned.select(*keys).distinct(), "customer_id")
-    counts = per_ticket.groupBy(*keys).agg(
-        F.count_if((F.col("created_at") >= window_start.cast("timestamp"))
-                   & (F.col("created_at") < F.col("churn_date").cast("timestamp"))).alias("recent"),
-        F.count_if((F.col("created_at") >= F.col("signup_date").cast("timestamp"))
-                   & (F.col("created_at") < window_start.cast("timestamp"))).alias("earlier"),
+    day = F.col("day")
+    per_day = tickets.groupBy("customer_id", F.to_date("created_at").alias("day")).agg(F.count("*").alias("tickets"))
+    counts = per_day.join(churned.select(*keys).distinct(), "customer_id").groupBy(*keys).agg(
+        F.sum(F.when((day >= window_start) & (day < F.col("churn_date")), F.col("tickets"))).alias("recent"),
+        F.sum(F.when((day >= F.col("signup_date")) & (day < window_start), F.col("tickets"))).alias("earlier"),
     )
     out = churned.join(counts, keys, "left")
     recent = F.coalesce(F.col("recent"), F.lit(0)).cast("long")

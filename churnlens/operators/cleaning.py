@@ -79,6 +79,17 @@ def attach_customers(events: DataFrame, accounts: DataFrame,
     return events.join(acc, "customer_id", "inner")
 
 
+def usage_per_event(typed_events: DataFrame) -> DataFrame:
+    """``log_seq, customer_id, ts, event_type, feature`` of the clean events of every customer id, known or not.
+
+    These are the merged events before accounts are added.  Reports that end
+    in one row per account count these first and join the counts, so a very
+    active customer is summed where its events lie.
+    """
+    events = typed_events.select("log_seq", "customer_id", "ts", "event_type", "feature")
+    return dedupe_events(fill_event_defaults(drop_orphan_events(events), tier=None))
+
+
 def clean_and_merge(typed_events: DataFrame, accounts: DataFrame) -> DataFrame:
     """The whole cleaning chain from typed events to merged events (see module docstring)."""
     events = typed_events.select(*EVENT_COLUMNS)

@@ -35,8 +35,9 @@ VALUE_MEASURES = ("ltv_usd", "tenure_days", "total_events", "distinct_features",
 
 
 def activity_per_customer(merged: DataFrame, filler: str = DEFAULT_FEATURE) -> DataFrame:
-    """``customer_id, total_events, unique_features, distinct_features`` over merged events.
+    """``customer_id, total_events, unique_features, distinct_features`` over clean events.
 
+    The accounts need not be joined yet: callers join these counts to them.
     ``unique_features`` counts the filler feature, ``distinct_features`` does not.
     """
     return merged.groupBy("customer_id").agg(
