@@ -33,7 +33,7 @@ FREQUENT_WORDS = 100_000
 WHOLE_WORDS, WHOLE_COUNT = 60_000, 2
 #: Texts that the attention model is fitted to at most, and ids taken of them.
 SAMPLE_TEXTS, SAMPLE_IDS = 3_000, 1_500_000
-CLASSES, WIDTH, STEPS = 256, 24, 2_500
+CLASSES, WIDTH, STEPS = 256, 24, 1_500
 #: The most frequent ids, by which the neighbours of all others are described.
 NEIGHBOURS = 32
 
