@@ -31,12 +31,31 @@ def window_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.where(real, starts[text][:, None] + within, 0), real, scored
 
 
+def _exp(x: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray | float:
+    """Exponentials in place, 0 outside of ``mask``; returns what was subtracted first: nothing, while no value can overflow or vanish."""
+    top = 0.0
+    if x.size and max(x.max(), -x.min()) > 60:
+        if mask is not None:
+            x += np.where(mask, 0, -np.inf).astype(x.dtype)
+        top = x.max(-1)
+        x -= top[..., None]
+    np.exp(x, out=x)
+    if mask is not None:
+        x *= mask
+    return top
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    x /= x.sum(-1, keepdims=True)
+    _exp(x)
+    x /= (x @ np.ones(x.shape[-1], x.dtype))[..., None]
     return x
 
 
+def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """``x @ w`` as one product of two matrices, however many windows ``x`` has."""
+    return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], w.shape[-1])
+
+
 class Model:
     """Weights are a dict of arrays: ``e`` classes, ``p`` places, ``q k v`` attention, ``a b`` hidden layer, ``o c`` output."""
 
@@ -52,23 +71,26 @@ class Model:
             "a": draw(2 * width, 2 * width), "b": np.zeros(2 * width, np.float32), "o": draw(2 * width, classes) * 0.1, "c": np.log(shares).astype(np.float32),
         })
 
-    def attend(self, read: np.ndarray) -> tuple:
-        """Every layer below the output for ``read``, windows of classes; the last is the hidden one."""
+    def attend(self, read: np.ndarray, wanted: np.ndarray | slice = slice(None)) -> tuple:
+        """Every layer below the output for ``read``, windows of classes; the last is the hidden one, at ``wanted`` places only."""
         w = self.weights
         x = w["e"][read] + w["p"]
-        q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-        seen = q @ k.transpose(0, 2, 1) * np.float32(w["q"].shape[1] ** -0.5)
-        seen += _FUTURE
-        seen = _softmax(seen)
-        both = np.concatenate([x, seen @ v], -1)
-        return x, q, k, v, seen, both, np.maximum(both @ w["a"] + w["b"], 0)
+        q, k, v = (_times(x, w[name]) for name in "qkv")
+        seen = q @ k.transpose(0, 2, 1)
+        seen *= np.float32(w["q"].shape[1] ** -0.5)
+        _exp(seen, _PAST)
+        seen /= (seen @ np.ones(WINDOW, seen.dtype))[..., None]
+        both = np.concatenate([x, seen @ v], -1)[wanted]
+        hidden = _times(both, w["a"])
+        hidden += w["b"]
+        return x, q, k, v, seen, both, np.maximum(hidden, 0, out=hidden)
 
     def forward(self, read: np.ndarray) -> tuple:
         """Class probabilities after each id of ``read``, and the layers below, which the backward pass needs."""
         layers = self.attend(read)
-        return _softmax(layers[-1] @ self.weights["o"] + self.weights["c"]), layers
+        return _softmax(_times(layers[-1], self.weights["o"]) + self.weights["c"]), layers
 
-    def log_probabilities(self, classes: np.ndarray, sizes: np.ndarray, at_once: int = 64) -> np.ndarray:
+    def log_probabilities(self, classes: np.ndarray, sizes: np.ndarray, at_once: int = 32) -> np.ndarray:
         """Natural log probability of each class given those before it in its text.
 
         Outputs are computed only at the places that a window scores.
@@ -78,11 +100,11 @@ class Model:
         before = _shifted(classes, sizes, len(self.weights["c"]))
         for at in range(0, len(places), at_once):
             part, mine = places[at : at + at_once], scored[at : at + at_once]
-            logits = self.attend(before[part])[-1][mine] @ self.weights["o"]
+            logits = self.attend(before[part], mine)[-1] @ self.weights["o"]
             logits += self.weights["c"]
-            logits -= logits.max(1, keepdims=True)
             own = logits[np.arange(len(logits)), classes[part[mine]]]
-            out[part[mine]] = own - np.log(np.exp(logits, out=logits).sum(1))
+            top = _exp(logits)
+            out[part[mine]] = own - top - np.log(logits @ np.ones(logits.shape[1], logits.dtype))
         return out
 
     def train(self, classes: np.ndarray, sizes: np.ndarray, steps: int, at_once: int = 64, rate: float = 1e-2, seed: int = 7) -> None:
@@ -111,9 +133,9 @@ class Model:
         d *= scored[..., None] / np.float32(max(1, scored.sum()))
         flat = lambda a: a.reshape(-1, a.shape[-1])
         out = {"o": flat(hidden).T @ flat(d), "c": flat(d).sum(0)}
-        d = (d @ w["o"].T) * (hidden > 0)
+        d = _times(d, w["o"].T) * (hidden > 0)
         out |= {"a": flat(both).T @ flat(d), "b": flat(d).sum(0)}
-        d = d @ w["a"].T
+        d = _times(d, w["a"].T)
         width = x.shape[-1]
         dx, da = d[..., :width].copy(), d[..., width:]
         dv = seen.transpose(0, 2, 1) @ da
@@ -122,14 +144,15 @@ class Model:
         dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
         for name, g in (("q", dq), ("k", dk), ("v", dv)):
             out[name] = flat(x).T @ flat(g)
-            dx += g @ w[name].T
+            dx += _times(g, w[name].T)
         out["p"] = dx.sum(0)
         out["e"] = np.zeros_like(w["e"])
         np.add.at(out["e"], read, dx)
         return out
 
 
-_FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+#: Which places of a window each place may look at.
+_PAST = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
 def _shifted(classes: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:

@@ -16,6 +16,7 @@ repeated rows get equal scores; without training texts all words are unknown.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,31 +38,38 @@ CLASSES, WIDTH, STEPS = 256, 24, 1_500
 #: The most frequent ids, by which the neighbours of all others are described.
 NEIGHBOURS = 32
 
-#: Per worker: a coder and the ids of words seen, for each vocabulary.
-_coders: dict[str, tuple] = {}
+#: Per worker, vocabulary, and whether words have ids of their own: the ids of words seen.
+_known: dict[tuple[str, bool], WordIds] = {}
 
 
 def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 7 == 2
 
 
-def _word_ids(ranks_path: str, whole: dict[str, bytes]) -> Callable[[str], bytes]:
-    """A function from a word to its packed ids: its own, or those of its subwords, with a bounded memory."""
-    import tiktoken
-
-    if ranks_path not in _coders:
-        _coders[ranks_path] = (tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={}), {})
-    coder, known = _coders[ranks_path]
-
-    def ids(word: str) -> bytes:
-        found = whole.get(word) or known.get(word)
-        if found is None:
-            if len(known) >= MEMO_ENTRIES:
-                known.clear()
-            found = known[word] = np.array(coder.encode_ordinary(" " + word), "<i4").tobytes()
+class WordIds(dict):
+    """Packed ids of words: their own in ``whole``, else those of their subwords, of which a bounded number is kept."""
+
+    def __init__(self, ranks_path: str, whole: dict[str, bytes]):
+        import tiktoken
+
+        super().__init__(whole)
+        self.whole = whole
+        self.encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={}).encode_ordinary
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= len(self.whole) + MEMO_ENTRIES:
+            self.clear()
+            self.update(self.whole)
+        found = self[word] = array("i", self.encode(" " + word)).tobytes()
         return found
 
-    return ids
+
+def _word_ids(ranks_path: str, whole: dict[str, bytes]) -> Callable[[str], bytes]:
+    """A function from a word to its packed ids."""
+    key = ranks_path, bool(whole)
+    if key not in _known or _known[key].whole is not whole and whole:
+        _known[key] = WordIds(ranks_path, whole)
+    return _known[key].__getitem__
 
 
 def _words(text: str | None) -> list[str]:
@@ -190,9 +198,9 @@ def score(docs: DataFrame, train: DataFrame, ranks_path: str) -> DataFrame:
             values = model.log_probabilities(fitted["classes"][ids], sizes) + fitted["log_share"][ids]
             sums = np.add.reduceat(values, np.cumsum(sizes) - sizes) / np.log(10)
             for text, value in zip(own, sums.tolist()):
-                found = [logs.get(word) for word in text]
+                found = list(map(logs.get, text))
                 rest = [word for word, log in zip(text, found) if log is None]
-                out.append((len(text) + 1, len(text) - len(rest), sum(log for log in found if log is not None), value, ["", *rest]))
+                out.append((len(text) + 1, len(text) - len(rest), sum(filter(None, found)), value, ["", *rest]))
         names, types = ("n_tokens", "n_known", "logs", "score", "rest"), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()))
         return pa.StructArray.from_arrays([pa.array([row[i] for row in out], t) for i, t in enumerate(types)], names)
 
