@@ -19,6 +19,18 @@ def _d(c: Column) -> Column:
     return c.cast("double")
 
 
+def chi_square_tail(chi2: Column, dof: Column) -> Column:
+    """Probability of a statistic of at least ``chi2``; 1 without degrees of freedom."""
+    tail = F.call_function(
+        "reflect",
+        F.lit("org.apache.commons.math3.special.Gamma"),
+        F.lit("regularizedGammaQ"),
+        _d(dof) / 2.0,
+        chi2 / 2.0,
+    ).cast("double")
+    return F.when(dof == 0, F.lit(1.0)).otherwise(tail)
+
+
 def chi_square_columns(a: Column, b: Column, c: Column, d: Column, alpha: float = ALPHA) -> dict[str, Column]:
     """Test columns for the table ``[[a, b], [c, d]]`` (rows: used/unused, columns: churned/retained).
 
@@ -49,14 +61,7 @@ def chi_square_columns(a: Column, b: Column, c: Column, d: Column, alpha: float
     chi2 = F.when(dof == 0, F.lit(0.0)).otherwise(
         sum((term(o, e, k) for (o, _, _), e, k in zip(cells, expected, kept)), F.lit(0.0))
     )
-    q = F.call_function(
-        "reflect",
-        F.lit("org.apache.commons.math3.special.Gamma"),
-        F.lit("regularizedGammaQ"),
-        _d(dof) / 2.0,
-        chi2 / 2.0,
-    ).cast("double")
-    p_value = F.when(dof == 0, F.lit(1.0)).otherwise(q)
+    p_value = chi_square_tail(chi2, dof)
     min_expected = F.least(*[F.when(k, e) for e, k in zip(expected, kept)])
     return {
         "chi2": chi2,

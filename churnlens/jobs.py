@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import churn, cleaning, engagement, funnel, matching, revenue, segments
-from churnlens.plans import loading, reports, upsert, validation
+from churnlens.operators import churn, cleaning, decisions, engagement, funnel, matching, revenue, risk, segments
+from churnlens.plans import consolidation, loading, reports, upsert, validation
 from churnlens.plans.output import job_root, write_table
 from churnlens.session import use_utc
 from churnlens.sources import csv_export, documents
@@ -362,6 +362,52 @@ def nps_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.nps_by_segment(_tables(spark, data_dir).accounts, rule_segments(spark, data_dir))
 
 
+# ------------------------------------------------------------------ decisions
+
+
+def recover_orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean events, orphans placed through their member, and return them."""
+    t = _tables(spark, data_dir)
+    path = f"{job_root(spark, data_dir, 'recover_orphan_events')}/events"
+    write_table(cleaning.recover_orphans(documents.ingest_activity(t.activity_logs), t.accounts, t.team_members), path)
+    return spark.read.parquet(path)
+
+
+def events_on_running_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    usage = cleaning.usage_per_event(typed_activity(spark, data_dir), "member_id")
+    return engagement.events_on_running_plan(usage, t.accounts, t.subscriptions, t.plans)
+
+
+def account_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return consolidation.consolidate_accounts(spark, _tables(spark, data_dir), job_root(spark, data_dir, "account_consolidation"))
+
+
+def channel_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return decisions.channel_value(t.accounts, t.subscriptions, t.billing_invoices)
+
+
+def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return decisions.churn_drivers(t.accounts, t.team_members, t.support_tickets, customer_usage(spark, data_dir))
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return risk.churn_risk(t.accounts, t.subscriptions, t.support_tickets, customer_usage(spark, data_dir))
+
+
+def feature_investment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return decisions.feature_investment(t.accounts, t.subscriptions, customer_usage(spark, data_dir), feature_retention(spark, data_dir))
+
+
+def onboarding_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return decisions.onboarding_outcomes(t.accounts, t.team_members, t.subscriptions, typed_onboarding(spark, data_dir))
+
+
 # ------------------------------------------------------- loading and checking
 
 

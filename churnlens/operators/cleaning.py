@@ -79,14 +79,14 @@ def attach_customers(events: DataFrame, accounts: DataFrame,
     return events.join(acc, "customer_id", "inner")
 
 
-def usage_per_event(typed_events: DataFrame) -> DataFrame:
-    """``log_seq, customer_id, ts, event_type, feature`` of the clean events of every customer id, known or not.
+def usage_per_event(typed_events: DataFrame, *more: str) -> DataFrame:
+    """``log_seq, customer_id, ts, event_type, feature``, and the columns ``more``, of the clean events of every customer id, known or not.
 
     These are the merged events before accounts are added.  Reports that end
     in one row per account count these first and join the counts, so a very
     active customer is summed where its events lie.
     """
-    events = typed_events.select("log_seq", "customer_id", "ts", "event_type", "feature")
+    events = typed_events.select("log_seq", "customer_id", "ts", "event_type", "feature", *more)
     return dedupe_events(fill_event_defaults(drop_orphan_events(events), tier=None))
 
 
@@ -97,6 +97,26 @@ def clean_and_merge(typed_events: DataFrame, accounts: DataFrame) -> DataFrame:
     return merged.select(*MERGED_COLUMNS)
 
 
+def recover_orphans(typed_events: DataFrame, accounts: DataFrame, team_members: DataFrame) -> DataFrame:
+    """Clean events, with those that lack a known customer given to the account of their member.
+
+    ``account_source`` tells where the account came from: ``event`` or
+    ``member``.  Repeats are removed afterwards, so a copy that was sent again
+    without its customer id counts as one.
+    """
+    known = accounts.select(F.col("customer_id").alias("known_id")).distinct()
+    people = team_members.join(known, F.col("customer_id") == F.col("known_id")).groupBy("member_id").agg(F.min("customer_id").alias("member_account"))
+    events = typed_events.select("log_seq", "customer_id", "member_id", "ts", "event_type", "feature")
+    # Events without a customer id get a key of their own each, so the join spreads them.
+    found = events.join(known, F.coalesce("customer_id", -F.col("log_seq") - 1) == F.col("known_id"), "left")
+    found = found.join(people, "member_id", "left").where("known_id is not null or member_account is not null")
+    placed = found.select(
+        "log_seq", F.coalesce("known_id", "member_account").alias("customer_id"), "member_id", "ts", "event_type", "feature",
+        F.when(F.col("known_id").isNotNull(), "event").otherwise("member").alias("account_source"),
+    )
+    return fill_event_defaults(dedupe_events(placed), tier=None)
+
+
 def cleaning_audit(typed_documents: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row reconciling raw documents to merged events.
 

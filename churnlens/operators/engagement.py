@@ -182,3 +182,21 @@ def free_tier_upsell(events: DataFrame, accounts: DataFrame, as_of: dt.datetime
     """:func:`top_engaged_users` over events of accounts whose ``plan_tier`` is exactly ``tier``."""
     free = accounts.where(F.col("plan_tier") == tier).select("customer_id")
     return top_engaged_users(events.join(free, "customer_id", "left_semi"), as_of, k)
+
+
+def events_on_running_plan(usage: DataFrame, accounts: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Clean events of known accounts with the subscription that ran on their UTC day, and its tier.
+
+    Of several the latest start counts, then the highest id; without any, the
+    three columns are null.  An account's few subscriptions travel as one array
+    in the join with its events, so no event is multiplied.
+    """
+    tiers = plans.select("plan_id", F.col("plan_tier").alias("running_tier"))
+    history = subscriptions.join(tiers, "plan_id", "left").groupBy("customer_id").agg(
+        F.collect_list(F.struct("start_date", "subscription_id", "plan_id", "running_tier", "end_date")).alias("history")
+    )
+    day = F.to_date("ts")
+    runs = F.filter("history", lambda s: (s["start_date"] <= day) & (s["end_date"].isNull() | (s["end_date"] > day)))
+    events = usage.select("log_seq", "customer_id", "member_id", "ts", "event_type", "feature")
+    placed = events.join(accounts.select("customer_id").join(history, "customer_id", "left"), "customer_id").withColumn("running", F.array_max(runs))
+    return placed.select(*events.columns, "running.subscription_id", "running.plan_id", "running.running_tier")
