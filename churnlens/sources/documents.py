@@ -67,14 +67,14 @@ def _evaluate_once(raw: DataFrame, typed: Column) -> DataFrame:
     return raw.select(F.inline(F.array(typed)))
 
 
-def type_activity(raw: DataFrame) -> DataFrame:
-    """Typed activity columns for every raw row, readable or not, plus ``parse_ok``.
+def type_activity(raw: DataFrame, *kept: str) -> DataFrame:
+    """Typed activity columns for every raw row, readable or not, plus ``parse_ok`` and the raw columns ``kept``.
 
     Unreadable rows keep nulls in the typed columns; callers split them off
     with :func:`readable` / :func:`unreadable`.
     """
     f = parse_fields(F.col("doc"))
-    parsed = raw.select("log_seq", "received_at", f.alias("_f"))
+    parsed = raw.select("log_seq", "received_at", *kept, f.alias("_f"))
     fields = F.col("_f")
     typed = F.struct(
         F.col("log_seq").alias("log_seq"),
@@ -90,18 +90,19 @@ def type_activity(raw: DataFrame) -> DataFrame:
         _number(fields.getItem("session_duration_sec")).alias("session_duration_sec"),
         fields.getItem("subscription_tier").alias("subscription_tier"),
         fields.isNotNull().alias("parse_ok"),
+        *kept,
     )
     return _evaluate_once(parsed, typed)
 
 
-def type_onboarding(raw: DataFrame) -> DataFrame:
-    """Typed onboarding columns for every raw row, plus ``parse_ok``.
+def type_onboarding(raw: DataFrame, *kept: str) -> DataFrame:
+    """Typed onboarding columns for every raw row, plus ``parse_ok`` and the raw columns ``kept``.
 
     The member id is read from ``member_id`` or ``userId`` only; the customer
     id from ``customer_id`` only.  Event types keep their case.
     """
     f = parse_fields(F.col("doc"))
-    parsed = raw.select("log_seq", "received_at", f.alias("_f"))
+    parsed = raw.select("log_seq", "received_at", *kept, f.alias("_f"))
     fields = F.col("_f")
     typed = F.struct(
         F.col("log_seq").alias("log_seq"),
@@ -111,6 +112,7 @@ def type_onboarding(raw: DataFrame) -> DataFrame:
         parse_event_time(fields.getItem("timestamp")).alias("ts"),
         fields.getItem("event_type").alias("event_type"),
         fields.isNotNull().alias("parse_ok"),
+        *kept,
     )
     return _evaluate_once(parsed, typed)
 
