@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.names import normalize_company_name
 from churnlens.operators.graph import connected_components
-from churnlens.operators.pairs import DEFAULT_BLOCK, pairs_sharing_key, star_edges
+from churnlens.operators.pairs import DEFAULT_BLOCK, in_blocks, pairs_sharing_key, star_edges
 
 #: Contact e-mail domains too common to link accounts (free-mail and placeholder domains).
 GENERIC_DOMAINS = (
@@ -127,9 +127,14 @@ def similar_name_accounts(accounts: DataFrame, block: int = DEFAULT_BLOCK) -> Da
     )
     names = norm.select("norm").distinct()
     near = similar_name_pairs(names)
-    x = norm.select(F.col("norm").alias("name_1"), F.col("customer_id").alias("x"))
-    y = norm.select(F.col("norm").alias("name_2"), F.col("customer_id").alias("y"))
-    cross_name = near.join(x, "name_1").join(y, "name_2").select(
+    # A name that many accounts share comes in blocks; every two blocks of near-equal names meet on their own.
+    placed = in_blocks(norm, "norm", "customer_id", block)
+    blocks = placed.groupBy("norm").agg(F.max("blocks").alias("blocks"))
+    for name, at in (("name_1", "block_1"), ("name_2", "block_2")):
+        near = near.join(blocks.withColumnRenamed("norm", name), name).withColumn(at, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    x = placed.select(F.col("norm").alias("name_1"), F.col("block").alias("block_1"), F.col("customer_id").alias("x"))
+    y = placed.select(F.col("norm").alias("name_2"), F.col("block").alias("block_2"), F.col("customer_id").alias("y"))
+    cross_name = near.join(x, ["name_1", "block_1"]).join(y, ["name_2", "block_2"]).select(
         F.least("x", "y").alias("id_1"), F.greatest("x", "y").alias("id_2"), F.col("distance").alias("edit_distance")
     )
     pairs = same.unionByName(cross_name)

@@ -2,11 +2,9 @@
 
 A plain self-join on the key sends every row of a key to one task, and one
 key (say, the empty e-mail domain) can hold a large share of all rows.  Here
-each key's size is measured first; a key with more than ``block`` rows is
-split into ``ceil(size / block)`` salt slices on the left side while its
-right side is replicated once per slice, so no task builds more than about
-``block`` times the key's size pairs.  Small keys keep one slice and are not
-replicated.
+each key's ids are cut into blocks of about ``block`` ids, and every two blocks
+of a key meet in a cell of their own.  So a task compares two blocks at a time,
+whichever side of a pair they are on.  Small keys are one block.
 """
 
 from __future__ import annotations
@@ -22,19 +20,19 @@ def pairs_sharing_key(rows: DataFrame, key: str, id_col: str, block: int = DEFAU
 
     ``rows`` holds ``(key, id_col)``; repeated ``(key, id)`` rows count once.
     """
-    base = rows.where(F.col(key).isNotNull()).select(key, id_col).distinct()
-    sizes = base.groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
-    salted = base.join(sizes.where(F.col("_size") > 1), key).withColumn(
-        "_slices", F.ceil(F.col("_size") / F.lit(block)).cast("int")
-    )
-    left = salted.select(
-        key, F.col(id_col).alias("id_1"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.col("_slices").cast("long")).cast("int").alias("_salt"),
-    )
-    right = salted.select(
-        key, F.col(id_col).alias("id_2"), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_salt")
-    )
-    return left.join(right, [key, "_salt"]).where(F.col("id_1") < F.col("id_2")).select(key, "id_1", "id_2")
+    base = in_blocks(rows.where(F.col(key).isNotNull()).select(key, id_col).distinct(), key, id_col, block)
+    shared = base.where(F.col("size") > 1)
+    left = shared.select(key, F.col(id_col).alias("a"), F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
+    right = shared.select(key, F.col(id_col).alias("b"), F.explode(F.sequence(F.lit(0), "block")).alias("low"), F.col("block").alias("high"))
+    # Within one block, each pair would come in both orders.
+    once = (F.col("low") < F.col("high")) | (F.col("a") < F.col("b"))
+    return left.join(right, [key, "low", "high"]).where(once).select(key, F.least("a", "b").alias("id_1"), F.greatest("a", "b").alias("id_2"))
+
+
+def in_blocks(rows: DataFrame, key: str, id_col: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``rows`` with their key's ``size``, its number of ``blocks``, and the ``block`` that the id falls into."""
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("size")).withColumn("blocks", F.ceil(F.col("size") / F.lit(block)).cast("int"))
+    return rows.join(sizes, key).withColumn("block", F.pmod(F.xxhash64(id_col), F.col("blocks").cast("long")).cast("int"))
 
 
 def star_edges(rows: DataFrame, key: str, id_col: str) -> DataFrame:

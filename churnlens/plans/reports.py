@@ -10,6 +10,7 @@ chain runs once, however many reports use it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from churnlens.plans.output import read_written, write_table, written_rows
 from churnlens.sources import documents
 from churnlens.sources.tables import Tables
 
+#: Reports of a run that are computed side by side.
+AT_ONCE = 4
+
 _SUMMARY = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -28,13 +32,19 @@ def _summary(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 
 
 def write_reports(spark: SparkSession, out_dir: str, reports: dict[str, Callable[[], DataFrame]]) -> list[tuple[str, int]]:
-    """Write each report to ``out_dir/<name>``; return ``(name, rows written)`` pairs in order."""
-    counts = []
-    for name, build in reports.items():
+    """Write each report to ``out_dir/<name>``; return ``(name, rows written)`` pairs in order.
+
+    The reports are independent, so some are submitted together: short stages
+    of one fill the task slots that another leaves idle.
+    """
+
+    def write(name: str) -> tuple[str, int]:
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_table(build(), path)
-        counts.append((name, written_rows(spark, path)))
-    return counts
+        write_table(reports[name](), path)
+        return name, written_rows(spark, path)
+
+    with ThreadPoolExecutor(max_workers=AT_ONCE) as pool:
+        return list(pool.map(write, reports))
 
 
 def stage_documents(spark: SparkSession, typed: DataFrame, columns: tuple[str, ...], path: str) -> DataFrame:
