@@ -114,9 +114,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2, shard_poin
 
     edges = shards(points, bits, shard_points).groupBy("shard").applyInPandas(links, "src bigint, dst bigint")
     labels = connected_components(edges).select(F.col("node").alias("print"), "label")
-    labelled = prints.join(labels, "print", "left").withColumn("label", F.coalesce("label", "print"))
-    first = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(first, "label").select("doc_id", "print", "component_id")
+    # Components are settled among distinct fingerprints; documents take part in the last join only, where a common one can be split.
+    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    labelled = firsts.join(labels, "print", "left").withColumn("label", F.coalesce("label", "print"))
+    components = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
+    return prints.join(labelled.join(components, "label").select("print", "component_id"), "print").select("doc_id", "print", "component_id")
 
 
 def hex_print(value: Column) -> Column:
