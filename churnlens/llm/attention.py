@@ -56,6 +56,20 @@ def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], w.shape[-1])
 
 
+class Adam:
+    """Running means of slopes and of their squares, which set the size of each step."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.first, self.second, self.steps = {k: np.zeros_like(v) for k, v in weights.items()}, {k: np.zeros_like(v) for k, v in weights.items()}, 0.0
+
+    def step(self, weights: dict[str, np.ndarray], slopes: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for name, g in slopes.items():
+            self.first[name] += 0.1 * (g - self.first[name])
+            self.second[name] += 0.01 * (g * g - self.second[name])
+            weights[name] -= rate * (self.first[name] / (1 - 0.9**self.steps)) / (np.sqrt(self.second[name] / (1 - 0.99**self.steps)) + 1e-8)
+
+
 class Model:
     """Weights are a dict of arrays: ``e`` classes, ``p`` places, ``q k v`` attention, ``a b`` hidden layer, ``o c`` output."""
 
@@ -107,23 +121,14 @@ class Model:
             out[part[mine]] = own - top - np.log(logits @ np.ones(logits.shape[1], logits.dtype))
         return out
 
-    def train(self, classes: np.ndarray, sizes: np.ndarray, steps: int, at_once: int = 64, rate: float = 1e-2, seed: int = 7) -> None:
-        """Adam over shuffled windows, as often as the number of steps asks for."""
-        w, rng = self.weights, np.random.default_rng(seed)
+    def train(self, classes: np.ndarray, sizes: np.ndarray, adam: Adam, rate: float, at_once: int = 64, seed: int = 7) -> int:
+        """One pass over all windows in random order; returns how many places were learnt from."""
         places, _, scored = window_places(sizes)
-        before = _shifted(classes, sizes, len(w["c"]))
-        first, second, step = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
-        while step < steps:
-            order = rng.permutation(len(places))
-            for at in range(0, len(order), at_once)[: steps - step]:
-                rows = order[at : at + at_once]
-                slopes = self.slopes(before[places[rows]], classes[places[rows]], scored[rows])
-                step += 1
-                now = rate * (1 - 0.98 * step / steps)
-                for name, g in slopes.items():
-                    first[name] += 0.1 * (g - first[name])
-                    second[name] += 0.01 * (g * g - second[name])
-                    w[name] -= now * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)
+        before = _shifted(classes, sizes, len(self.weights["c"]))
+        order = np.random.default_rng(seed).permutation(len(places))
+        for rows in np.array_split(order, -(-len(order) // at_once)) if len(order) else ():
+            adam.step(self.weights, self.slopes(before[places[rows]], classes[places[rows]], scored[rows]), rate)
+        return int(scored.sum())
 
     def slopes(self, read: np.ndarray, wanted: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean loss over the scored places."""
@@ -151,6 +156,23 @@ class Model:
         return out
 
 
+def packed(model: Model, adam: Adam) -> np.ndarray:
+    """All numbers of a model in training as one row, so that rows of several can be averaged."""
+    return np.concatenate([*(a.ravel() for part in (model.weights, adam.first, adam.second) for a in part.values()), [adam.steps]]).astype(np.float64)
+
+
+def unpacked(row: np.ndarray, like: Model) -> tuple[Model, Adam]:
+    """What :func:`packed` made a row of; ``like`` has the shapes."""
+    model, at = Model({k: v.copy() for k, v in like.weights.items()}), 0
+    adam = Adam(model.weights)
+    for part in (model.weights, adam.first, adam.second):
+        for a in part.values():
+            a[...] = row[at : at + a.size].reshape(a.shape)
+            at += a.size
+    adam.steps = float(row[at])
+    return model, adam
+
+
 #: Which places of a window each place may look at.
 _PAST = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 

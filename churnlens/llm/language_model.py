@@ -3,8 +3,11 @@
 Words are counted over all training texts.  From these counts come the shares of
 ids and the add-one unigram score that the model is compared with.  The model
 reads subword ids; the most frequent words have an id of their own, which
-shortens texts and learns their neighbours directly.  The attention model (:mod:`churnlens.llm.attention`) is fitted to a bounded sample of
-texts, then every text is scored in overlapping windows, each id once.
+shortens texts and learns their neighbours directly.  The attention model
+(:mod:`churnlens.llm.attention`) learns from every training text: in each of a few
+rounds, tasks go on from the same weights over texts of their own, and the mean
+of their weights, by places learnt from, starts the next round.  Then every text
+is scored in overlapping windows, each id once.
 
 The most frequent words' counts go to every task; their number is bounded.  All
 other words of a text are joined to their counts by a shuffle, in which no word
@@ -21,10 +24,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.attention import Model
+from churnlens.llm.attention import OVERLAP, WINDOW, Adam, Model, packed, unpacked
 from churnlens.llm.bpe import MEMO_ENTRIES, SPLIT_PATTERN, ranks_file, read_ranks
 from churnlens.llm.text_sql import ascii_lower, words
 
@@ -32,9 +36,12 @@ from churnlens.llm.text_sql import ascii_lower, words
 FREQUENT_WORDS = 100_000
 #: The most frequent of these, if seen so often, are ids of their own to the model.
 WHOLE_WORDS, WHOLE_COUNT = 60_000, 2
-#: Texts that the attention model is fitted to at most, and ids taken of them.
-SAMPLE_TEXTS, SAMPLE_IDS = 3_000, 1_500_000
-CLASSES, WIDTH, STEPS = 256, 24, 1_500
+CLASSES, WIDTH = 256, 24
+#: Steps that a task makes at least over all rounds, of so many windows each: a small corpus is read several times.
+STEPS, WINDOWS = 2_500, 64
+ROUNDS, RATE = 10, 1e-2
+#: Ids among which a task shuffles windows; a longer text is taken whole.
+SHUFFLED_IDS = 1_000_000
 #: The most frequent ids, by which the neighbours of all others are described.
 NEIGHBOURS = 32
 
@@ -83,12 +90,11 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.explode(words(ascii_lower(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("count"))
 
 
-def id_counts(counts: DataFrame, ranks_path: str, whole: dict[str, bytes]) -> DataFrame:
+def id_counts(counts: DataFrame, ranks_path: str, shared: Broadcast) -> DataFrame:
     """``(id, count)``: how often each id stands in the counted words.
 
-    Subwords of words with an id count once for each such word: a new word is made of them as well.
+    ``shared`` has the words with an id.  Their subwords count once for each such word: a new word is made of them as well.
     """
-    shared = counts.sparkSession.sparkContext.broadcast(whole)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, subwords = _word_ids(ranks_path, shared.value), _word_ids(ranks_path, {})
@@ -114,36 +120,70 @@ def _ids(texts: list[list[str]], ranks_path: str, whole: dict[str, bytes], end:
     return np.frombuffer(b"".join(packed), "<i4").astype(np.int64), np.array([len(p) // 4 for p in packed])
 
 
-def id_classes(ids: np.ndarray, shares: np.ndarray, classes: int, parts: dict[int, np.ndarray], seed: int = 7) -> np.ndarray:
+def _id_batches(batches: Iterator[pa.RecordBatch], ranks_path: str, whole: dict[str, bytes], end: int, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and sizes of whole texts, at least so many ids at a time until the last."""
+    held, n = [], 0
+    for batch in batches:
+        for at in range(0, len(batch), 64):
+            held.append(_ids([_words(text.as_py()) for text in batch.column("text")[at : at + 64]], ranks_path, whole, end))
+            n += len(held[-1][0])
+            if n >= least:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, n = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def neighbours(texts: DataFrame, shares: np.ndarray, ranks_path: str, shared: Broadcast, end: int) -> np.ndarray:
+    """For each id, how often each of the :data:`NEIGHBOURS` most frequent ids comes shortly before it, then after it."""
+    marks = np.full(len(shares), -1)
+    marks[np.argsort(-shares, kind="stable")[:NEIGHBOURS]] = np.arange(NEIGHBOURS)
+    width = 2 * NEIGHBOURS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(marks) * width, np.int64)
+        for ids, sizes in _id_batches(batches, ranks_path, shared.value, end, 100_000):
+            text, mark = np.repeat(np.arange(len(sizes)), sizes), marks[ids]
+            for shift in (1, 2, 3, 4):
+                same = text[shift:] == text[:-shift]
+                for one, other, base in ((ids[shift:], mark[:-shift], 0), (ids[:-shift], mark[shift:], NEIGHBOURS)):
+                    known = same & (other >= 0)
+                    np.add.at(total, one[known] * width + base + other[known], 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["pair", "count"])
+
+    found = texts.mapInArrow(count, "pair int, count bigint").groupBy("pair").agg(F.sum("count").cast("float").alias("count")).toArrow()
+    near = np.zeros(len(marks) * width, np.float32)
+    near[found["pair"].to_numpy()] = found["count"].to_numpy()
+    return near.reshape(-1, width)
+
+
+def id_classes(near: np.ndarray, shares: np.ndarray, classes: int, parts: dict[int, np.ndarray], seed: int = 7) -> np.ndarray:
     """A class for each id, so that ids with like neighbours share one.
 
     The most frequent ids have classes of their own.  The others are grouped by
-    k-means over which of the :data:`NEIGHBOURS` come before and after them in the sample; an id
-    that the sample hardly has goes by its ``parts``, the subwords of a word.
+    k-means over their :func:`neighbours`; an id that the texts hardly have goes
+    by its ``parts``, the subwords of a word.
     """
     single = classes // 2
     ranked = np.argsort(-shares, kind="stable")
     out = np.full(len(shares), -1)
     out[ranked[:single]] = np.arange(single)
-    marks = min(single, NEIGHBOURS)
-    near = np.zeros((len(shares), 2 * marks), np.float32)
-    for shift in (1, 2, 3, 4):
-        for one, other, base in ((ids[shift:], ids[:-shift], 0), (ids[:-shift], ids[shift:], marks)):
-            known = (out[other] >= 0) & (out[other] < marks)
-            np.add.at(near, (one[known], base + out[other[known]]), 1)
     for word, own in parts.items():
         if near[word].sum() < 8:
             near[word] += near[own].sum(0) / (1 + near[own].sum())
     rest = ranked[single:]
     seen = rest[near[rest].sum(1) >= 0.5]
-    points = np.sqrt(near[seen] / np.maximum(1, near[seen].sum(1, keepdims=True)))
+    points = near[seen]
+    points /= np.maximum(1, points.sum(1, keepdims=True))
+    np.sqrt(points, out=points)
     groups = classes - single - 1
-    out[rest] = classes - 1  # ids that the sample hardly has
+    out[rest] = classes - 1  # ids that the texts hardly have
     if len(seen) > groups:
         weight = shares[seen]
         centres = points[np.random.default_rng(seed).choice(len(seen), groups, replace=False, p=weight / weight.sum())]
         for _ in range(12):
-            own = np.argmax(points @ centres.T - 0.5 * (centres**2).sum(1), 1)
+            own = np.concatenate([np.argmax(points[at : at + 8192] @ centres.T - 0.5 * (centres**2).sum(1), 1) for at in range(0, len(points), 8192)])
             for g in range(groups):
                 if (own == g).any():
                     centres[g] = np.average(points[own == g], 0, weight[own == g])
@@ -151,31 +191,62 @@ def id_classes(ids: np.ndarray, shares: np.ndarray, classes: int, parts: dict[in
     return out
 
 
-def fit(train: DataFrame, counts: DataFrame, frequent: list[str], ranks_path: str) -> dict:
-    """The model as plain values: weights, the class of each id, its log share of the class, and the words with ids."""
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of weights, added up."""
+    total, n = 0.0, 0
+    for batch in batches:
+        for row, places in zip(batch.column("row"), batch.column("places").to_pylist()):
+            total, n = total + np.frombuffer(row.as_py()), n + places
+    if n:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([n])], ["row", "places"])
+
+
+def train(texts: DataFrame, model: Model, classes: np.ndarray, n_ids: float, ranks_path: str, shared: Broadcast, end: int) -> tuple[Model, int]:
+    """The model after learning from all ``texts``, of about ``n_ids`` ids, and from how many places it learnt."""
+    steps = max(1.0, n_ids / (WINDOW - OVERLAP) / WINDOWS)
+    tasks = max(1, int(steps / STEPS))
+    passes = int(np.ceil(STEPS * tasks / steps))
+    class_of = texts.sparkSession.sparkContext.broadcast(classes.astype(np.int16))
+    fold = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
+    state, learnt = packed(model, Adam(model.weights)), 0
+    for number in range(ROUNDS):
+        rate = RATE * (1 - 0.98 * (number + 0.5) / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch], state: np.ndarray = state, rate: float = rate, number: int = number) -> Iterator[pa.RecordBatch]:
+            (own, adam), n = unpacked(state, model), 0
+            for ids, sizes in _id_batches(batches, ranks_path, shared.value, end, SHUFFLED_IDS):
+                for again in range(-(-passes // ROUNDS)):
+                    n += own.train(class_of.value[ids].astype(np.int64), sizes, adam, rate, WINDOWS, seed=100 * number + again)
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array([(packed(own, adam) * n).tobytes()]), pa.array([n])], ["row", "places"])
+
+        # Over all rounds, each text's turn comes as often as there are passes.
+        turn = texts.where(F.pmod(fold - number * passes, F.lit(ROUNDS)) < passes).coalesce(tasks)
+        sums = turn.mapInArrow(learn, "row binary, places bigint").repartition(int(np.ceil(tasks**0.5))).mapInArrow(_sums, "row binary, places bigint").collect()
+        places = sum(row.places for row in sums)
+        if places:
+            state, learnt = sum(np.frombuffer(row.row) for row in sums) / places, learnt + places
+    return unpacked(state, model)[0], learnt
+
+
+def fit(texts: DataFrame, counts: DataFrame, frequent: list[str], ranks_path: str) -> dict:
+    """The model as plain values: weights, the class of each id, its log share of the class, the words with ids, and from how many places it learnt."""
     end = len(read_ranks(ranks_path))
     whole = {word: np.array([end + 1 + i], "<i4").tobytes() for i, word in enumerate(frequent)}
+    shared = texts.sparkSession.sparkContext.broadcast(whole)
     subwords = _word_ids(ranks_path, {})
     parts = {end + 1 + i: np.frombuffer(subwords(word), "<i4") for i, word in enumerate(whole)}
-    texts = train.where("text is not null")
-    found = id_counts(counts, ranks_path, whole).collect()  # one row for each id at most
+    texts = texts.where("text is not null").select("text")
+    found = id_counts(counts, ranks_path, shared).collect()  # one row for each id at most
     shares = np.full(end + 1 + len(whole), 0.1)
     for row in found:
         shares[row.id] += row["count"]
     shares[end] += texts.count()
-    # The sample: the texts whose ids hash lowest, of which only the hashes are sorted.
-    last = texts.select(F.xxhash64("doc_id").alias("h")).orderBy("h").limit(SAMPLE_TEXTS).agg(F.max("h")).first()[0]
-    sample = texts.where(F.xxhash64("doc_id") <= (last if last is not None else 0)).select("text").limit(SAMPLE_TEXTS).collect()
-    ids, sizes = _ids([_words(row.text) for row in sample], ranks_path, whole, end)
-    fits = np.cumsum(sizes) <= SAMPLE_IDS
-    sizes = sizes[fits]
-    ids = ids[: sizes.sum()]
-    classes = id_classes(ids, shares, CLASSES, parts) if len(ids) > 8 else np.zeros(len(shares), np.int64)
+    classes = id_classes(neighbours(texts, shares, ranks_path, shared, end), shares, CLASSES, parts)
     of_class = np.bincount(classes, shares, CLASSES)
     model = Model.new(CLASSES, WIDTH, np.maximum(of_class, 0.5) / of_class.sum())
-    if len(ids) > 8:
-        model.train(classes[ids], sizes, STEPS)
-    return {"weights": model.weights, "classes": classes, "log_share": np.log(shares / of_class[classes]), "end": end, "whole": whole}
+    model, learnt = train(texts, model, classes, shares.sum() - 0.1 * len(shares), ranks_path, shared, end)
+    return {"weights": model.weights, "classes": classes, "log_share": np.log(shares / of_class[classes]), "end": end, "whole": whole, "learnt": learnt}
 
 
 def score(docs: DataFrame, train: DataFrame, ranks_path: str) -> DataFrame:

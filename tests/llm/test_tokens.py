@@ -105,3 +105,14 @@ def test_a_regular_language_is_learnt(spark):
         assert math.isclose(r.base_score, expected, rel_tol=1e-9) and r.n_tokens == len(text) + 1
     new = [r for r in scores if r.doc_id % 5 == 0]
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
+
+
+def learnt_places(docs) -> int:
+    counts = language_model.word_counts(docs)
+    return language_model.fit(docs, counts, [row.word for row in counts.collect()], bpe.ranks_file())["learnt"]
+
+
+def test_every_text_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "STEPS", 1)
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('sun moon ', id % 50) as text").repartition(3)
+    assert learnt_places(docs) == 20_000 * 4  # three words and the end
