@@ -14,7 +14,9 @@ theirs, and so only one row in several units is dealt out:
 4. bring the repeated ranges back to their texts.
 
 Only hashes and repeated stretches are shuffled, and a task holds the distinct
-stretches of one block at a time.
+stretches of one block at a time.  A block that is very common may stand in any
+number of different surroundings; its windows are dealt out one by one, by their
+own hashes, so that only equal windows meet and one of them is held.
 
 Rows are told apart by ``doc_id`` and text.  Repeated rows are one document:
 neither is earlier than the other.  A null ``doc_id`` is earlier than all others.
@@ -34,6 +36,11 @@ from pyspark.sql import functions as F
 #: its block starts: for each stretch, the windows of which an equal one comes earlier.
 Compare = Callable[[list[bytes], list[int], list[int]], list[list[int]]]
 
+#: Stretches of one block that a task compares at most; of a more common block, each window is dealt out by itself.
+MANY = 5_000
+#: Single windows among which a task settles repeats before they are dealt out.
+SETTLED_WINDOWS = 100_000
+
 _FACTOR = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,32 +116,36 @@ def repeated_ranges(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut:
 
     seen = texts.mapInArrow(block_rows, "doc bigint, version bigint, block bigint, first int")
     # The sign change makes Spark deal out both sides of the join by the new key, so it can split a block that is very common.
-    often = seen.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select((-F.col("block")).alias("key"))
-    hits = seen.withColumn("key", -F.col("block")).join(often, "key").groupBy("doc", "version").agg(F.collect_set("first").alias("hits"))
+    often = seen.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select((-F.col("block")).alias("key"), (F.col("n") > MANY).alias("many"))
+    # Those of very common blocks are below zero.
+    hit = F.when(F.col("many"), -1 - F.col("first")).otherwise(F.col("first"))
+    hits = seen.withColumn("key", -F.col("block")).join(often, "key").groupBy("doc", "version").agg(F.collect_set(hit).alias("hits"))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out, earliest = [], {}
+            out, single = [], set()
             for doc, version, text, own in zip(*(batch.column(c) for c in ("doc", "version", "text", "hits"))):
                 if own.is_valid:
                     data = text.as_py().encode()
                     found = blocks(units(data), window, block)
-                    kept = np.isin(found[1], own.values.to_numpy())
+                    hits = own.values.to_numpy()
+                    kept = np.isin(found[1], np.where(hits < 0, -1 - hits, hits))
                     part, doc, version = cut(data), doc.as_py(), version.as_py()
                     for h, first, n, place in zip(*(column[kept].tolist() for column in found)):
-                        stretch = part(first, first + n + window - 1)
-                        out.append((h, doc, version, first, n, place, stretch))
-                        earliest[h, stretch] = min((doc, first), earliest.get((h, stretch), (doc, first)))
+                        out.append((h, doc, version, first, n, place, part(first, first + n + window - 1)))
+                    single.update(found[0][np.isin(found[1], -1 - hits[hits < 0])].tolist())
             # What repeats within the batch is settled here, so a common passage does not travel from each of its texts.
-            sent, settled = {}, []
-            for row in out:
-                if earliest[row[0], row[6]] == (row[1], row[3]):
-                    sent[row[:4]] = row
-                else:
-                    settled.append((row[1], row[2], row[3], row[3] + row[4] + window - 1))
-            rows = [*sent.values(), *((version, doc, version, start, end, 0, None) for doc, version, start, end in _joined(settled))]
-            for at in range(0, len(rows), 20_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[at : at + 20_000]), _STRETCH.types)], schema=_STRETCH)
+            sent, settled = _settled(out, window)
+            yield from _stretch_batches([row for row in sent if row[0] not in single], settled)
+            windows = []
+            for _, doc, version, first, n, _, data in (row for row in sent if row[0] in single):
+                values, part, at = units(data), cut(data), np.arange(n)
+                hashes = _range_hashes(values, at, at + window).view(np.int64).tolist()
+                windows += [(h, doc, version, first + i, 1, 0, part(i, i + window)) for i, h in enumerate(hashes)]
+                if len(windows) >= SETTLED_WINDOWS:
+                    yield from _stretch_batches(*_settled(windows, window))
+                    windows = []
+            yield from _stretch_batches(*_settled(windows, window))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -169,6 +180,26 @@ def repeated_ranges(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut:
 _STRETCH = pa.schema([("block", pa.int64()), ("doc", pa.int64()), ("version", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("place", pa.int32()), ("data", pa.binary())])
 
 
+def _settled(rows: list[tuple], window: int) -> tuple[list[tuple], list[tuple]]:
+    """Of equal stretches the earliest, and the ranges ``(doc, version, start, end)`` of all others."""
+    earliest: dict[tuple, tuple] = {}
+    for h, doc, _, first, _, _, data in rows:
+        earliest[h, data] = min((doc, first), earliest.get((h, data), (doc, first)))
+    sent, settled = {}, []
+    for row in rows:
+        if earliest[row[0], row[6]] == (row[1], row[3]):
+            sent[row[:4]] = row
+        else:
+            settled.append((row[1], row[2], row[3], row[3] + row[4] + window - 1))
+    return list(sent.values()), settled
+
+
+def _stretch_batches(sent: list[tuple], settled: list[tuple]) -> Iterator[pa.RecordBatch]:
+    rows = [*sent, *((version, doc, version, start, end, 0, None) for doc, version, start, end in _joined(settled))]
+    for at in range(0, len(rows), 20_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[at : at + 20_000]), _STRETCH.types)], schema=_STRETCH)
+
+
 def _joined(rows: list[tuple]) -> list[list]:
     """Ranges ``(doc, version, start, end)`` in order; those that touch within a text are one."""
     joined: list[list] = []

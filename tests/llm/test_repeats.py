@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from churnlens.llm import repeated_bytes, repeated_words
+from churnlens.llm import repeated_bytes, repeated_words, repeats
 from conftest import texts_by_row
 
 
@@ -37,12 +37,36 @@ def test_words_that_repeat_are_removed(docs):
     assert any(r.kept.n_removed for r in found)
 
 
+def test_windows_dealt_out_singly_give_the_same_words(docs, monkeypatch):
+    monkeypatch.setattr(repeats, "MANY", 1)
+    expected = first_places(texts_by_row(docs), 20, bytes.split)
+    assert {r.doc_id: r.kept.text for r in repeated_words.remove_repeated_words(docs).collect()} == {doc: b" ".join(kept).decode() for doc, kept in expected.items()}
+
+
 def test_bytes_that_repeat_are_removed(docs):
     expected = first_places(texts_by_row(docs), 100, list)
     found = repeated_bytes.remove_repeated_bytes(docs).collect()
     assert {r.doc_id: bytes(r.kept.data) for r in found} == {doc: bytes(kept) for doc, kept in expected.items()}
 
 
+def test_a_common_phrase_in_many_surroundings_is_not_compared_in_one_piece(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MANY", 20, raising=False)
+    rng = random.Random(4)
+    side = lambda: "".join(rng.choice("abcdefgh") for _ in range(150))
+    ends = [side() for _ in range(30)]
+    rows = [(i, side() + "the same phrase of more than ninety bytes stands in each of these texts, whatever comes around it" + ends[i % 30]) for i in range(90)]
+
+    whole = repeated_bytes._comparer(100)
+
+    def compare(stretches, counts, places):
+        assert len(stretches) <= 20
+        return whole(stretches, counts, places)
+
+    monkeypatch.setattr(repeated_bytes, "_comparer", lambda window: compare)
+    found = repeated_bytes.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: bytes(r.kept.data) for r in found} == {doc: bytes(kept) for doc, kept in first_places(rows, 100, list).items()}
+
+
 @pytest.mark.parametrize("remove", [repeated_words.remove_repeated_words, repeated_bytes.remove_repeated_bytes])
 def test_no_documents(no_docs, remove):
     assert remove(no_docs).collect() == []
