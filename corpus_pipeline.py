@@ -9,33 +9,44 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import bpe, decontamination, quality, repeated_words, simhash
 from churnlens.plans.output import job_root, write_table
 
 
+def _version(docs: DataFrame) -> Column:
+    """With ``doc_id``, what tells documents apart: ids may be missing or used again."""
+    return F.coalesce(F.xxhash64(docs["text"]), F.lit(0))
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with id and version together as ``doc_id``."""
+    return docs.withColumn("doc_id", F.struct("doc_id", _version(docs).alias("version")))
+
+
 def _by_document(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join on ``doc_id``, in which nulls are equal."""
-    found = found.withColumnRenamed("doc_id", "found_id")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), how)
+    """Join on ``doc_id``, in which nulls are equal, and ``version``."""
+    found = found.withColumnsRenamed({"doc_id": "found_id", "version": "found_version"})
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]) & (_version(docs) == found["found_version"]), how)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no rule rejects."""
-    return _by_document(docs, quality.judge(docs).where("not kept").select("doc_id"), "left_anti")
+    return _by_document(docs, quality.judge(_with_keys(docs)).where("not kept").select("doc_id.*"), "left_anti")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates, once if its row is repeated."""
-    firsts = simhash.near_duplicates(docs, shingle=3, bits=2).select(F.col("component_id").alias("doc_id")).distinct()
-    return _by_document(docs, firsts, "left_semi").dropDuplicates(["doc_id"])
+    firsts = simhash.near_duplicates(_with_keys(docs), shingle=3, bits=2).select("component_id.*").distinct()
+    kept = _by_document(docs, firsts, "left_semi")
+    return kept.withColumn("version", _version(kept)).dropDuplicates(["doc_id", "version"]).drop("version")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that occur earlier; a text with none stays as it is, one without a rest goes."""
-    found = repeated_words.remove_repeated_words(docs).select("doc_id", F.col("kept.text").alias("left"), F.col("kept.n_removed").alias("n_removed")).where("n_removed > 0")
+    found = repeated_words.remove_repeated_words(docs).select("doc_id", "version", F.col("kept.text").alias("left"), F.col("kept.n_removed").alias("n_removed")).where("n_removed > 0")
     text = F.when(F.col("n_removed") > 0, F.col("left")).otherwise(F.col("text"))
     cut = _by_document(docs, found, "left").withColumn("text", text).where("n_removed is null or text != ''")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
@@ -45,7 +56,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Documents that hold no passage of a benchmark."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = decontamination.find_passages(docs, decontamination.passages(items))
-    return _by_document(docs, found.where(F.size("matches") > 0).select("doc_id"), "left_anti")
+    return _by_document(docs, found.where(F.size("matches") > 0).select("doc_id", "version"), "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
