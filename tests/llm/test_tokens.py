@@ -116,3 +116,9 @@ def test_every_text_is_learnt_from(spark, monkeypatch):
     monkeypatch.setattr(language_model, "STEPS", 1)
     docs = spark.range(20_000).selectExpr("id as doc_id", "concat('sun moon ', id % 50) as text").repartition(3)
     assert learnt_places(docs) == 20_000 * 4  # three words and the end
+
+
+def test_a_long_text_displaces_no_other(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "STEPS", 1)
+    docs = spark.sql("select 0L as doc_id, repeat('sun moon ', 800000) as text union all select id, 'sun moon star' from range(1, 101)").coalesce(1)
+    assert learnt_places(docs) == 1_600_001 + 100 * 4
