@@ -19,6 +19,7 @@ lie at other bytes.  Texts are tokenized after one space.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import uuid
@@ -26,13 +27,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from churnlens.llm.bpe import SPLIT_PATTERN
 from churnlens.plans.output import job_root, write_table
 
-ALIGNMENT = "a_ids array<int>, a_ends array<boolean>, b_ids array<int>, b_ends array<boolean>"
+#: Tokens whose links are worked on together, unless one text has more; it bounds memory only.
+TOKENS_AT_ONCE = 1 << 20
 
 
 class ByteLevel:
@@ -117,50 +121,68 @@ def inner_tokens(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
         at, shift = 8 * (i + 1), 8 * (j - i)
 
 
+def reading_order(a: np.ndarray, b: np.ndarray, inner: tuple[list[int], list[int]]) -> np.ndarray:
+    """Both sides' ids group by group, those of the second side as ``-1 - id``."""
+    own, ends = (a, ~b), []
+    for ids, within in zip(own, inner):
+        last = np.ones(len(ids), bool)
+        last[within] = False
+        ends.append(np.flatnonzero(last) + 1)
+    merged = np.empty(len(a) + len(b), np.int32)
+    # A token moves behind all groups' tokens of the other side that come before it.
+    before = [np.concatenate([[0], ends[1][:-1]]), ends[0]]
+    for ids, end, others in zip(own, ends, before):
+        merged[np.arange(len(ids)) + np.repeat(others, np.diff(end, prepend=0))] = ids
+    return merged
+
+
 def align(docs: DataFrame, a_path: str, b_path: str, text: str = "text", to: str = "alignment") -> DataFrame:
-    """``docs`` with column ``to``: the ids of both tokenizers, and for each token whether a group ends with it.
+    """``docs`` with column ``to``: for every group the ids by the first tokenizer, then those by the second as ``-1 - id``.
 
-    The n-th group of one side stands for the n-th of the other.  The paths must be
-    readable on every executor.  A column named ``to`` is replaced.
+    So a group ends with each negative number that no other follows.  The numbers
+    are 32-bit, little-endian and compressed by zstd, as they would otherwise take
+    four times the texts' memory; ``groups_text`` writes them out.
+    The paths must be readable on every executor.  A column named ``to`` is replaced.
     """
 
-    @F.arrow_udf(ALIGNMENT)
-    def aligned(texts: pa.Array) -> pa.Array:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = [vocabulary(path) for path in (a_path, b_path)]
-        ids, ends = ([], []), ([], [])
-        for value in texts:
-            value = value.as_py() or ""
-            found = [known.encode(value) for known, _ in sides] if value else [[], []]
-            if any(b"".join(map(known.tokens.__getitem__, own)) != b" " + value.encode() for (known, _), own in zip(sides, found)):
-                found = [[], []]
-            found = [np.array(own, np.int32) for own in found]
-            inner = inner_tokens(*(np.cumsum(lengths[own]) for (_, lengths), own in zip(sides, found))) if len(found[0]) else ([], [])
-            for side in (0, 1):
-                last = np.ones(len(found[side]), bool)
-                last[inner[side]] = False
-                ids[side].append(found[side])
-                ends[side].append(last)
-        columns = []
-        for side in (0, 1):
-            offsets = pa.array(np.cumsum([0, *map(len, ids[side])]), pa.int32())
-            columns += [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, kind), *own]))) for own, kind in ((ids[side], np.int32), (ends[side], bool))]
-        return pa.StructArray.from_arrays(columns, ["a_ids", "a_ends", "b_ids", "b_ends"])
-
-    return docs.withColumn(to, aligned(F.col(text)))
-
-
-def _lists(alignments: pa.StructArray, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and where each row's begin and end."""
-    lists = alignments.field(name)
-    starts = lists.offsets.to_numpy()
-    return lists.values.to_numpy(zero_copy_only=False)[starts[0] : starts[-1]], starts - starts[0]
-
-
-def _links(alignments: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    """The linked ids of all rows, packed into one number each, and where each row's begin and end."""
-    a_ends, starts = _lists(alignments, "a_ends")
-    pairs = _lists(alignments, "a_ids")[0][a_ends].astype(np.int64) << 32 | _lists(alignments, "b_ids")[0][_lists(alignments, "b_ends")[0]]
-    return pairs, np.concatenate([[0], np.cumsum(a_ends)])[starts]
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            packed = [packer.compress(_aligned(value.as_py() or "", sides).tobytes()) for value in batch.column(len(batch.columns) - 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(packed, pa.binary())], names)
+
+    kept = [field for field in docs.schema.fields if field.name != to]
+    names = [field.name for field in kept] + [to]
+    return docs.select(*(docs[name] for name in names[:-1]), docs[text].alias("_")).mapInArrow(aligned, StructType([*kept, StructField(to, BinaryType())]))
+
+
+def _aligned(text: str, sides: list[tuple[ByteLevel | Pieces, np.ndarray]]) -> np.ndarray:
+    ids = [known.encode(text) for known, _ in sides] if text else [[], []]
+    if not text or any(b"".join(map(known.tokens.__getitem__, own)) != b" " + text.encode() for (known, _), own in zip(sides, ids)):
+        return np.zeros(0, np.int32)
+    ids = [np.array(own, np.int32) for own in ids]
+    return reading_order(*ids, inner_tokens(*(np.cumsum(lengths[own]) for (_, lengths), own in zip(sides, ids))))
+
+
+def _parts(alignments: pa.BinaryArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of a bounded number of rows at a time, and where each row's begin and end."""
+    unpacker, tokens, size = zstandard.ZstdDecompressor(), [], 0
+    for number, packed in enumerate(alignments, 1):
+        tokens.append(np.frombuffer(unpacker.decompress(packed.as_buffer()), "<i4"))
+        size += len(tokens[-1])
+        if size >= TOKENS_AT_ONCE or number == len(alignments):
+            yield np.concatenate(tokens), np.cumsum([0, *map(len, tokens)])
+            tokens, size = [], 0
+
+
+def _links(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The linked ids, packed into one number each, and whether a group ends with each token."""
+    second = tokens < 0
+    ends = second.copy()
+    ends[:-1] &= ~second[1:]
+    last = np.flatnonzero(~second[:-1] & second[1:])
+    return tokens[last].astype(np.int64) << 32 | ~tokens[ends], ends
 
 
 def link_counts(aligned: DataFrame, alignment: str = "alignment") -> DataFrame:
@@ -168,8 +190,9 @@ def link_counts(aligned: DataFrame, alignment: str = "alignment") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, n = np.unique(_links(batch["alignment"])[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)], ["a_id", "b_id", "n"])
+            for tokens, _ in _parts(batch["alignment"]):
+                pairs, n = np.unique(_links(tokens)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)], ["a_id", "b_id", "n"])
 
     counts = aligned.select(F.col(alignment).alias("alignment")).mapInArrow(count, "a_id bigint, b_id bigint, n bigint")
     counts = counts.groupBy("a_id", "b_id").agg(F.sum("n").alias("n"))
@@ -177,41 +200,47 @@ def link_counts(aligned: DataFrame, alignment: str = "alignment") -> DataFrame:
 
 
 def link_totals(spark: SparkSession, alignment: Column, counts: DataFrame) -> Column:
-    """``(links, best, count_sum)`` of a text: its links, those that are their ``b_id``'s most frequent, and the sum of their counts."""
+    """``(first, second, links, best, count_sum)`` of a text.
+
+    These are the tokens of each side, the links, those of them that are their
+    ``b_id``'s most frequent, and the sum of the links' counts.
+    """
     table = counts.select((F.shiftleft("a_id", 32) + F.col("b_id")).alias("pair"), "n", "best").sort("pair").toArrow()
     shared = spark.sparkContext.broadcast([table[name].to_numpy() for name in ("pair", "n", "best")])
 
-    @F.arrow_udf("links bigint, best bigint, count_sum bigint")
+    names = ["first", "second", "links", "best", "count_sum"]
+
+    @F.arrow_udf(", ".join(f"{name} bigint" for name in names))
     def totals(alignments: pa.Array) -> pa.Array:
         known, n, best = shared.value
-        pairs, starts = _links(alignments)
-        places = np.searchsorted(known, pairs)
-        sums = [np.concatenate([[0], np.cumsum(values[places], dtype=np.int64)])[starts] for values in (best, n)]
-        return pa.StructArray.from_arrays([pa.array(np.diff(ends)) for ends in (starts, *sums)], ["links", "best", "count_sum"])
+        running = lambda values, starts: np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[starts]
+        sums = [np.zeros((len(names), 0), np.int64)]
+        for tokens, starts in _parts(alignments):
+            pairs, ends = _links(tokens)
+            places, links = np.searchsorted(known, pairs), running(ends, starts)
+            sums.append(np.diff([running(tokens >= 0, starts), running(tokens < 0, starts), links, running(best[places], links), running(n[places], links)]))
+        return pa.StructArray.from_arrays([pa.array(column) for column in np.hstack(sums)], names)
 
     return totals(alignment)
 
 
-def groups_text(alignment: Column, a_path: str, b_path: str) -> Column:
-    """The groups of a text as ``a1,a2|b1;a3|b2,b3``."""
+def groups_text(alignment: Column, a_path: str, b_path: str, digest: bool = False) -> Column:
+    """The groups of a text as ``a1,a2|b1;a3|b2,b3``, or the SHA-256 digest of that in hex, which is far shorter; empty without tokens."""
 
     @F.arrow_udf("string")
     def write(alignments: pa.Array) -> pa.Array:
         # Every id with each sign that may follow it, so that a text is one join over a list.
-        signs = ((",", "|"), (",", ";"))
         sizes = [len(vocabulary(path)[0].tokens) for path in (a_path, b_path)]
-        parts = [f"{number}{sign}" for size, pair in zip(sizes, signs) for sign in pair for number in range(size)]
-        orders, codes, counts = [], [], []
-        for side, name in enumerate("ab"):
-            ids, starts = _lists(alignments, f"{name}_ids")
-            last = _lists(alignments, f"{name}_ends")[0]
-            orders.append(2 * (np.cumsum(last) - last) + side)
-            codes.append(ids + last * sizes[side] + side * 2 * sizes[0])
-            counts.append(starts)
-        order = np.argsort(np.concatenate(orders), kind="stable")
-        written = np.concatenate(codes)[order].tolist()
-        starts = sum(counts).tolist()
-        return pa.array(["".join(map(parts.__getitem__, written[i:j]))[:-1] for i, j in zip(starts, starts[1:])], pa.string())
+        signed = [f"{number}{sign}" for size, signs in zip(sizes, (",|", ",;")) for sign in signs for number in range(size)]
+        texts = []
+        for tokens, starts in _parts(alignments):
+            second = tokens < 0
+            turns = np.append(second[1:] != second[:-1], True)
+            codes = np.where(second, 2 * sizes[0] + ~tokens + turns * sizes[1], tokens + turns * sizes[0]).tolist()
+            for i, j in zip(starts, starts[1:]):
+                text = "".join(map(signed.__getitem__, codes[i:j]))[:-1]
+                texts.append(hashlib.sha256(text.encode()).hexdigest() if digest and text else text)
+        return pa.array(texts, pa.string())
 
     return write(alignment)
 
@@ -226,14 +255,14 @@ def alignment_report(spark: SparkSession, data_dir: str, folder: str | None = No
     write_table(align(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), a_path, b_path).drop("text"), path)
     aligned = spark.read.parquet(path)
     alignment = F.col("alignment")
-    found = aligned.select("doc_id", "alignment", link_totals(spark, alignment, link_counts(aligned)).alias("links"), groups_text(alignment, a_path, b_path).alias("groups"))
+    found = aligned.select("doc_id", "alignment", link_totals(spark, alignment, link_counts(aligned)).alias("links"), groups_text(alignment, a_path, b_path, digest=True).alias("groups"))
     return found.select(
         "doc_id",
-        F.size("alignment.a_ids").cast("long").alias("n_a"),
-        F.size("alignment.b_ids").cast("long").alias("n_b"),
+        F.col("links.first").alias("n_a"),
+        F.col("links.second").alias("n_b"),
         F.col("links.links").alias("n_groups"),
         F.col("links.links").alias("n_links"),
         F.col("links.best").alias("n_best"),
         F.col("links.count_sum").alias("count_sum"),
-        F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups"), 256)).alias("groups_sha256"),
+        F.col("groups").alias("groups_sha256"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -45,9 +46,10 @@ def test_groups_and_counts(spark, docs, paths, expected):
     docs = docs.select("doc_id", "text", F.lit(0).alias("alignment")).union(spark.createDataFrame([(100 + i, text, 0) for i, text in enumerate(ODD)], "doc_id bigint, text string, alignment int"))
     aligned = alignment.align(docs, *paths).checkpoint()
     column = F.col("alignment")
-    rows = aligned.select("text", column, alignment.groups_text(column, *paths).alias("groups"), alignment.link_totals(spark, column, alignment.link_counts(aligned)).alias("totals")).collect()
+    rows = aligned.select("text", column, alignment.groups_text(column, *paths).alias("groups"), alignment.groups_text(column, *paths, digest=True).alias("digest"), alignment.link_totals(spark, column, alignment.link_counts(aligned)).alias("totals")).collect()
     known = [expected(row.text or "") if len(row.text or "") < 50_000 else None for row in rows]
     for row, groups in zip(rows, known):
+        assert row.digest == (row.groups and hashlib.sha256(row.groups.encode()).hexdigest())
         if groups is not None:
             assert row.groups == ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
     links = [[(left.split(",")[-1], right.split(",")[-1]) for left, right in (group.split("|") for group in row.groups.split(";"))] if row.groups else [] for row in rows]
@@ -56,7 +58,8 @@ def test_groups_and_counts(spark, docs, paths, expected):
     for (_, right), n in counts.items():
         highest[right] = max(highest[right], n)
     for row, own in zip(rows, links):
-        assert tuple(row.totals) == (len(own), sum(counts[link] == highest[link[1]] for link in own), sum(counts[link] for link in own))
+        assert [row.totals.first, row.totals.second] == [sum(side.count(",") + 1 for group in row.groups.split(";") for side in [group.split("|")[i]]) if row.groups else 0 for i in (0, 1)]
+        assert tuple(row.totals)[2:] == (len(own), sum(counts[link] == highest[link[1]] for link in own), sum(counts[link] for link in own))
 
 
 def test_groups_end_where_both_sides_end():
