@@ -18,6 +18,7 @@ from churnlens.session import use_utc
 from churnlens.sources import csv_export, documents
 from churnlens.sources.tables import CORE_TABLES, Tables, table_path
 from churnlens.streaming import activity as activity_stream
+from churnlens.streaming import alerts as alert_stream
 from churnlens.streaming import usage as usage_stream
 
 #: Documents per batch of the incremental event merge, as a ``log_seq`` range.
@@ -490,3 +491,15 @@ def streaming_onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame
     use_utc(spark)
     return usage_stream.onboarding_funnel_stream(
         spark, table_path(data_dir, "onboarding_logs"), job_root(spark, data_dir, "streaming_onboarding_funnel"))
+
+
+def streaming_ticket_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return alert_stream.ticket_alert_stream(
+        spark, table_path(data_dir, "support_tickets"), job_root(spark, data_dir, "streaming_ticket_alerts"))
+
+
+def streaming_invite_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return alert_stream.invite_prompt_stream(
+        spark, table_path(data_dir, "onboarding_logs"), t.team_members, job_root(spark, data_dir, "streaming_invite_prompts"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("churnlens.operators", "churnlens.sources", "churnlens.plans")
+_PACKAGES = ("churnlens.operators", "churnlens.sources", "churnlens.plans", "churnlens.streaming")
 
 
 def sql_texts() -> dict[str, str]:
