@@ -1,8 +1,8 @@
 """Removal of word passages that occur earlier in the corpus.
 
-Blocks of a fixed number of words anchor the search: each window of words looks
-up the block inside it, and where a block is found again the match is extended,
-window by window, to the longest exact repeat (see :mod:`churnlens.llm.repeats`).
+Blocks of a fixed number of words anchor the search: each window of words answers
+to one block inside it, and windows whose blocks occur again are compared exactly;
+neighbouring repeats join to the longest one (see :mod:`churnlens.llm.repeats`).
 
 Defined results: words stand between ASCII white space and are compared as they
 are; a null text has none; a text shorter than a window keeps all its words;
@@ -15,10 +15,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.repeats import Compare, covered, keyed, repeated_ranges, word_values
+from churnlens.llm.repeats import Compare, covered, keyed, repeated_ranges, word_places, word_values
 
 WINDOW_WORDS = 20
 BLOCK_WORDS = 6
@@ -42,10 +42,43 @@ def _comparer(window: int) -> Compare:
     return compare
 
 
-def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORDS) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``text`` and ``kept``, a struct of the kept words joined by spaces and two counts."""
+def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORDS) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``version`` (a hash of the text), ``text``, and the ``ranges`` of its words to remove, null if there are none."""
     texts = keyed(docs)
     ranges = repeated_ranges(texts, word_values, _cut, window, block, _comparer(window))
+    doc_id = F.when(F.col("doc") != -(2**63), F.col("doc")).alias("doc_id")
+    return texts.join(ranges, ["doc", "version"], "left").select(doc_id, "version", "text", "ranges")
+
+
+def cut_out(text: Column, ranges: Column) -> Column:
+    """``text`` without the words in ``ranges``, everything else as it stood.
+
+    Of the white space before and after a removed passage, that with more line breaks
+    stays.  A text that loses all its words is empty.
+    """
+
+    @F.arrow_udf("string")
+    def rest(values: pa.Array, found: pa.Array) -> pa.Array:
+        out = []
+        for text, own in zip(values, found):
+            data = (text.as_py() or "").encode()
+            starts, ends = word_places(data)
+            gone = covered(own, len(starts))
+            first, last = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2).T.tolist()
+            parts, at = [], 0
+            for i, j in zip(first, last):  # words i to j - 1 go
+                before = data[ends[i - 1] if i else 0 : starts[i]]
+                after = data[ends[j - 1] : starts[j] if j < len(starts) else None]
+                parts += [data[at : ends[i - 1]] if i else b"", before if not i else after if j == len(starts) else max(before, after, key=lambda gap: gap.count(b"\n"))]
+                at = starts[j] if j < len(starts) else len(data)
+            out.append(b"".join([*parts, data[at:]]).decode() if not gone.all() else "")
+        return pa.array(out, pa.string())
+
+    return rest(text, ranges)
+
+
+def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORDS) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``version``, ``text`` and ``kept``, a struct of the kept words joined by spaces and two counts."""
 
     @F.arrow_udf("text string, n_words bigint, n_removed bigint")
     def kept(values: pa.Array, found: pa.Array) -> pa.Array:
@@ -58,8 +91,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, block: in
         names = ("text", "n_words", "n_removed")
         return pa.StructArray.from_arrays([pa.array([row[i] for row in out], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64()))], names)
 
-    doc_id = F.when(F.col("doc") != -(2**63), F.col("doc")).alias("doc_id")
-    return texts.join(ranges, ["doc", "version"], "left").select(doc_id, "version", "text", kept("text", "ranges").alias("kept"))
+    return repeated_words(docs, window, block).select("doc_id", "version", "text", kept("text", "ranges").alias("kept"))
 
 
 def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

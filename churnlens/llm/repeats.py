@@ -70,11 +70,15 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarr
     return hashed ^ hashed >> np.uint64(29)
 
 
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words between ASCII white space begin and end."""
+    edges = np.flatnonzero(np.diff(_IS_SPACE[np.frombuffer(text, np.uint8)], prepend=1, append=1))
+    return edges[::2], edges[1::2]
+
+
 def word_values(text: bytes) -> np.ndarray:
-    """A number for each word between ASCII white space."""
-    data = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=1, append=1))
-    return _range_hashes(_BYTE_VALUES[data], edges[::2], edges[1::2])
+    """A number for each word."""
+    return _range_hashes(_BYTE_VALUES[np.frombuffer(text, np.uint8)], *word_places(text))
 
 
 def byte_values(text: bytes) -> np.ndarray:

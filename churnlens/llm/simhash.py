@@ -8,6 +8,9 @@ a point within half of that of a ring's border goes to both rings, and each
 close pair meets in some shard.  There, an exact search compares only points
 whose distances to one more vantage point allow a match.
 
+Fingerprints that agree with no other in enough of their pieces are set aside
+before, so the tree holds only those that may have a partner.
+
 A shard returns one link per linked fingerprint, never all pairs of a group, and
 connected components join the shards' groups.
 
@@ -18,6 +21,7 @@ other; repeated rows share a component; a table without rows gives none.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -79,6 +83,22 @@ def linked_groups(points: np.ndarray, bits: int) -> Iterator[np.ndarray]:
         yield np.concatenate(group).view(np.int64)
 
 
+def with_partners(points: DataFrame, bits: int) -> DataFrame:
+    """The points that may have another within ``bits``.
+
+    Cut into ``bits + 3`` pieces, two such points agree in three of them at least, so a
+    point that shares no three pieces with another is alone.  Most are, and only the rest
+    has to be searched.
+    """
+    borders = [64 * i // (bits + 3) for i in range(bits + 4)]
+    pieces = [(1 << end) - (1 << start) for start, end in zip(borders, borders[1:])]
+    masks = np.array([sum(chosen) for chosen in combinations(pieces, 3)], np.uint64).view(np.int64).tolist()
+    keys = F.array(*(F.struct(F.lit(i).alias("mask"), F.col("point").bitwiseAND(mask).alias("value")) for i, mask in enumerate(masks)))
+    keyed = points.select("point", F.explode(keys).alias("key")).select("point", "key.*")
+    shared = keyed.groupBy("mask", "value").agg(F.count("*").alias("n")).where("n > 1")
+    return keyed.join(shared, ["mask", "value"], "left_semi").select("point").distinct()
+
+
 def shards(points: DataFrame, bits: int, size: int = SHARD_POINTS) -> DataFrame:
     """``(shard, point)``: each pair of points within ``bits`` shares at least one shard.
 
@@ -112,7 +132,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2, shard_poin
         found = [pd.DataFrame({"src": group.min(), "dst": group[group != group.min()]}) for group in linked_groups(shard["point"].to_numpy(), bits)]
         return pd.concat(found) if found else pd.DataFrame({"src": [], "dst": []}, dtype="int64")
 
-    edges = shards(points, bits, shard_points).groupBy("shard").applyInPandas(links, "src bigint, dst bigint")
+    edges = shards(with_partners(points, bits).checkpoint(), bits, shard_points).groupBy("shard").applyInPandas(links, "src bigint, dst bigint")
     labels = connected_components(edges).select(F.col("node").alias("print"), "label")
     # Components are settled among distinct fingerprints; documents take part in the last join only, where a common one can be split.
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))

@@ -47,5 +47,16 @@ def test_small_shards_lose_no_link(spark):
     assert len(set().union(*dealt.values())) > 5
 
 
+def test_no_point_with_a_partner_is_set_aside(spark):
+    rng = random.Random(5)
+    alone = [rng.getrandbits(64) for _ in range(3000)]
+    near = [v ^ 1 << i % 64 ^ 1 << 5 * i % 64 for i, v in enumerate(alone[:300])]
+    signed = np.array(alone + near, np.uint64).view(np.int64).tolist()
+    left = {row.point for row in simhash.with_partners(spark.createDataFrame([(v,) for v in signed], "point bigint").distinct(), 2).collect()}
+    different = {i for i in range(300) if alone[i] != near[i]}
+    assert {signed[i] for i in different} | {signed[3000 + i] for i in different} <= left
+    assert len(left) < 700
+
+
 def test_no_documents(no_docs):
     assert simhash.near_duplicates(no_docs).collect() == []
