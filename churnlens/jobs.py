@@ -276,8 +276,8 @@ def same_contact_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.same_contact_accounts(_tables(spark, data_dir).accounts)
 
 
-def similar_name_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matching.similar_name_accounts(_tables(spark, data_dir).accounts)
+def similar_name_accounts(spark: SparkSession, data_dir: str, max_edits: int = 1) -> DataFrame:
+    return matching.similar_name_accounts(_tables(spark, data_dir).accounts, max_edits)
 
 
 def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

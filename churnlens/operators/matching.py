@@ -5,8 +5,9 @@ pairs are generated with hot groups split across tasks
 (``operators.pairs``).  Similar names are found without comparing all pairs:
 two strings within one edit share a single-deletion variant (either the
 same position deleted from both, or the longer one with a character deleted
-equals the shorter one), so names are joined on the 64-bit hashes of their
-variants and the few candidates are verified with ``levenshtein``.  Clusters
+equals the shorter one), and two within more edits share a piece, so names are
+joined on 64-bit hashes of these and the candidates are verified with
+``levenshtein``.  Clusters
 use star edges per group and iterative minimum-label propagation, never the
 pair lists.
 """
@@ -91,12 +92,35 @@ def _normalized(accounts: DataFrame) -> DataFrame:
     )
 
 
-def similar_name_pairs(names: DataFrame) -> DataFrame:
-    """``(name_1, name_2, distance)`` for distinct names ``name_1 < name_2`` within one edit.
+def names_sharing_a_piece(names: DataFrame, max_edits: int) -> DataFrame:
+    """``(name_1, name_2)``, ``name_1 < name_2``, with all pairs within ``max_edits`` edits and few others.
 
-    ``names`` holds one column ``norm`` of distinct non-empty names.
+    A name is cut into one piece more than there are edits, so one of them is whole in
+    every name within reach.  All names are indexed by their length and pieces.  A name
+    then looks up the parts of itself that may be a piece of another name no longer than
+    itself: the shift of a piece costs edits before it, and what remains of the
+    difference in length costs edits after it, which leaves few places.
     """
     length = F.length("norm")
+    hashed = lambda size, piece, start, end: F.xxhash64(size, F.lit(piece), F.substring(F.col("norm"), (start + 1).cast("int"), (end - start).cast("int")))
+    border = lambda size, piece: F.floor(size * piece / (max_edits + 1))
+    pieces = F.array(*(hashed(length, i, border(length, i), border(length, i + 1)) for i in range(max_edits + 1)))
+    probes = []
+    for shorter in range(max_edits + 1):
+        size = length - shorter
+        for shift in (s for s in range(-max_edits, max_edits + 1) if abs(s) + abs(s - shorter) <= max_edits):
+            for i in range(max_edits + 1):
+                start, end = border(size, i) + shift, border(size, i + 1) + shift
+                probes.append(F.when((size > 0) & (start >= 0) & (end <= length), hashed(size, i, start, end)))
+    indexed = names.select(F.col("norm").alias("a"), F.explode(F.array_distinct(pieces)).alias("piece"))
+    probing = names.select(F.col("norm").alias("b"), F.explode(F.array_distinct(F.array_compact(F.array(*probes)))).alias("piece"))
+    found = indexed.join(probing, "piece").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", max_edits) >= 0))
+    return found.select(F.least("a", "b").alias("name_1"), F.greatest("a", "b").alias("name_2")).distinct()
+
+
+def names_sharing_a_variant(names: DataFrame) -> DataFrame:
+    """``(name_1, name_2)``, ``name_1 < name_2``, with all pairs within one edit and hardly any others."""
+    length = F.length("norm")
     variants = F.array_distinct(
         F.transform(
             F.sequence(F.lit(0), length),
@@ -110,23 +134,33 @@ def similar_name_pairs(names: DataFrame) -> DataFrame:
     keyed = names.select("norm", F.explode(variants).alias("h"))
     a = keyed.select(F.col("norm").alias("name_1"), "h")
     b = keyed.select(F.col("norm").alias("name_2"), "h")
-    candidates = a.join(b, "h").where(F.col("name_1") < F.col("name_2")).select("name_1", "name_2").distinct()
-    dist = F.levenshtein("name_1", "name_2", 1)
+    return a.join(b, "h").where(F.col("name_1") < F.col("name_2")).select("name_1", "name_2").distinct()
+
+
+def similar_name_pairs(names: DataFrame, max_edits: int = 1) -> DataFrame:
+    """``(name_1, name_2, distance)`` for distinct names ``name_1 < name_2`` within ``max_edits`` edits.
+
+    ``names`` holds one column ``norm`` of distinct non-empty names.  For one edit, names
+    are matched by their variants without one character, which fewer names share than
+    a piece; the number of variants rules this out for more edits.
+    """
+    candidates = names_sharing_a_variant(names) if max_edits == 1 else names_sharing_a_piece(names, max_edits)
+    dist = F.levenshtein("name_1", "name_2", max_edits)
     return candidates.select("name_1", "name_2", dist.alias("distance")).where(F.col("distance") >= 0)
 
 
-def similar_name_accounts(accounts: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Account pairs whose normalised company names are within one character edit.
+def similar_name_accounts(accounts: DataFrame, max_edits: int = 1, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Account pairs whose normalised company names are within ``max_edits`` character edits.
 
-    Identical normalised names give distance 0; names one insert, delete or
-    substitution apart give 1.  Names that normalise to empty are skipped.
+    An edit inserts, deletes or replaces one character; identical normalised
+    names have distance 0.  Names that normalise to empty are skipped.
     """
     norm = _normalized(accounts)
     same = pairs_sharing_key(norm, "norm", "customer_id", block).select(
         "id_1", "id_2", F.lit(0).alias("edit_distance")
     )
     names = norm.select("norm").distinct()
-    near = similar_name_pairs(names)
+    near = similar_name_pairs(names, max_edits)
     # A name that many accounts share comes in blocks; every two blocks of near-equal names meet on their own.
     placed = in_blocks(norm, "norm", "customer_id", block)
     blocks = placed.groupBy("norm").agg(F.max("blocks").alias("blocks"))

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 
 import pandas as pd
 import pytest
 import regex
 
-from churnlens.operators.graph import connected_components
 from churnlens import jobs
+from churnlens.operators.graph import connected_components
+from churnlens.operators.matching import names_sharing_a_piece, similar_name_accounts
 from churnlens.sources.tables import SCHEMAS
 
 # Legal-form words dropped from the end of a normalised company name.
@@ -41,15 +43,15 @@ def edit_distance(a: str, b: str) -> int:
     return prev[-1]
 
 
-def brute_similar(accounts: pd.DataFrame) -> set[tuple[int, int, int]]:
+def brute_similar(accounts: pd.DataFrame, edits: int = 1) -> set[tuple[int, int, int]]:
     rows = [(int(r.customer_id), normalize(r.company_name)) for r in accounts.itertuples()]
     rows = [(i, n) for i, n in rows if n]
     out = set()
     for (i, a), (j, b) in itertools.combinations(rows, 2):
-        if abs(len(a) - len(b)) > 1:
+        if abs(len(a) - len(b)) > edits:
             continue
         d = edit_distance(a, b)
-        if d <= 1:
+        if d <= edits:
             out.add((min(i, j), max(i, j), d))
     return out
 
@@ -104,6 +106,23 @@ def test_similar_names_equal_all_pairs(spark, request, which):
     assert got_set == brute_similar(accounts)
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_names_within_more_edits_equal_all_pairs(spark, built_dir, edits):
+    accounts = spark.read.parquet(f"{built_dir}/accounts.parquet")
+    got = similar_name_accounts(accounts, edits).collect()
+    assert {(r.id_1, r.id_2, r.edit_distance) for r in got} == brute_similar(accounts.toPandas(), edits)
+
+
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_pieces_miss_no_pair(spark, edits):
+    """Names of few different characters, from one character to twelve, made up for the test."""
+    rng = random.Random(edits)
+    names = sorted({"".join(rng.choices("aabé ", k=rng.randint(1, 12))) for _ in range(250)})
+    got = names_sharing_a_piece(spark.createDataFrame([(name,) for name in names], "norm string"), edits).collect()
+    expected = {(a, b) for a, b in itertools.combinations(names, 2) if abs(len(a) - len(b)) <= edits and edit_distance(a, b) <= edits}
+    assert {(r.name_1, r.name_2) for r in got} == expected and len(got) == len(expected)
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir", "built_dir"])
 def test_clusters_equal_union_find(spark, request, which):
     data_dir = request.getfixturevalue(which)
