@@ -44,6 +44,11 @@ def minus_months(value: dt.datetime, months: int) -> dt.datetime:
     return value.replace(year=y, month=m, day=min(value.day, last))
 
 
+def week_number(c: Column) -> Column:
+    """Whole weeks between 1970-01-01 and a timestamp's UTC day; tables of events are partitioned by it."""
+    return F.floor(F.unix_date(F.to_date(c)) / 7).cast("int")
+
+
 def month_text(c: Column) -> Column:
     """``yyyy-MM`` text of a date or timestamp column."""
     return F.date_format(c, "yyyy-MM")

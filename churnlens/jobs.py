@@ -21,9 +21,6 @@ from churnlens.streaming import activity as activity_stream
 from churnlens.streaming import alerts as alert_stream
 from churnlens.streaming import usage as usage_stream
 
-#: Documents per batch of the incremental event merge, as a ``log_seq`` range.
-UPSERT_BATCH = 1_000_000
-
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
     use_utc(spark)
@@ -114,9 +111,11 @@ def attach_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_and_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merged events and, beside them, the audit of what was dropped; return the events."""
-    root = job_root(spark, data_dir, "clean_and_merge_events")
-    write_table(merged_events(spark, data_dir), f"{root}/merged_events")
-    write_table(cleaning_audit(spark, data_dir), f"{root}/cleaning_audit")
+    root, t = job_root(spark, data_dir, "clean_and_merge_events"), _tables(spark, data_dir)
+    write_table(documents.type_activity(t.activity_logs), f"{root}/typed_documents")  # both results read these
+    typed = spark.read.parquet(f"{root}/typed_documents")
+    write_table(cleaning.clean_and_merge(documents.readable(typed, documents.ACTIVITY_COLUMNS), t.accounts), f"{root}/merged_events")
+    write_table(cleaning.cleaning_audit(typed, t.accounts), f"{root}/cleaning_audit")
     return spark.read.parquet(f"{root}/merged_events")
 
 
@@ -339,8 +338,15 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_features(t.accounts, t.subscriptions, t.billing_invoices, customer_usage(spark, data_dir))
 
 
+def _features_and_segments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both from the same counts per customer, for which the documents are typed once."""
+    t, activity = _tables(spark, data_dir), segments.activity_per_customer(customer_usage(spark, data_dir)).checkpoint()
+    features = segments.features_with_activity(t.accounts, t.subscriptions, t.billing_invoices, activity)
+    return features, segments.segments_by_activity(t.accounts, activity)
+
+
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_profile(customer_features(spark, data_dir), rule_segments(spark, data_dir))
+    return segments.segment_profile(*_features_and_segments(spark, data_dir))
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,10 +359,7 @@ def kmeans_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return segments.account_health_report(
-        customer_features(spark, data_dir), rule_segments(spark, data_dir), t.support_tickets
-    )
+    return segments.account_health_report(*_features_and_segments(spark, data_dir), _tables(spark, data_dir).support_tickets)
 
 
 def nps_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,7 +464,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     table = upsert.MergedEventTable(spark, job_root(spark, data_dir, "activity_upsert_merge"))
-    table.apply_all(t.activity_logs, t.accounts, UPSERT_BATCH)
+    table.apply_all(t.activity_logs, t.accounts)
     return table.read()
 
 

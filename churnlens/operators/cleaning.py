@@ -10,7 +10,7 @@ The chain mirrors how product events are prepared for churn analysis:
 
 Duplicates are removed with one hash aggregation keyed on the duplicate key
 that carries ``min(struct(log_seq, ...))``: map-side partial aggregation
-collapses repeats before the shuffle and no sort or window is needed.  The key
+collapses repeats before the shuffle and no window is needed.  The key
 includes the event instant, so no single key can hold a large share of rows.
 """
 
@@ -189,7 +189,7 @@ def valid_between(c: Column, lo: int = 0, hi: int = 10) -> Column:
 def impute_mrr(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Fill a null ``mrr_usd`` from the plan's monthly price; adds ``mrr_imputed``.
 
-    ``plans`` is a price list of a handful of rows, broadcast after its size is checked.
+    ``plans`` is a price list of a handful of rows; whether to broadcast it is left to Spark.
     Zero MRR is a value, not a gap.  An unknown plan leaves the MRR null.
     """
     prices = plans.select("plan_id", "monthly_price_usd")

@@ -80,24 +80,14 @@ def feature_retention(events: DataFrame, after_hours: int = 24, within_days: int
     less than ``within_days`` stay in the denominator.  The rate is rounded
     half to even to 2 places.
     """
-    clicks = feature_clicks(events).select("member_id", "feature", "ts")
-    firsts = clicks.groupBy("member_id", "feature").agg(F.min("ts").alias("first")).select(
-        F.col("member_id").alias("f_member"), F.col("feature").alias("f_feature"), "first"
-    )
-    on_pair = [F.col("member_id").eqNullSafe(F.col("f_member")), F.col("feature") == F.col("f_feature")]
-    returns = (
-        clicks.join(firsts, on_pair)
-        .where(
-            (F.col("ts") > F.col("first") + F.make_dt_interval(F.lit(0), F.lit(after_hours)))
-            & (F.col("ts") <= F.col("first") + F.make_dt_interval(F.lit(within_days)))
-        )
-        .select(F.col("f_member").alias("member_id"), F.col("f_feature").alias("feature"))
-        .distinct()
-        .withColumn("retained", F.lit(True))
-    )
-    flags = firsts.join(returns, on_pair, "left").select(
-        F.col("f_feature").alias("feature"), F.coalesce(F.col("retained"), F.lit(False)).alias("retained")
-    )
+    if 24 * within_days - after_hours < 24:
+        raise ValueError("the time to come back in must be a day at least")
+    # A day holds at most one end of that time, which a user's first and last use of the day decide.
+    days = feature_clicks(events).groupBy("member_id", "feature", F.to_date("ts").alias("day")).agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+    users = days.groupBy("member_id", "feature").agg(F.min("start").alias("first"), F.collect_list(F.struct("start", "end")).alias("days"))
+    after = F.col("first") + F.make_dt_interval(F.lit(0), F.lit(after_hours))
+    until = F.col("first") + F.make_dt_interval(F.lit(within_days))
+    flags = users.select("feature", F.exists("days", lambda day: (day["end"] > after) & (day["start"] <= until)).alias("retained"))
     agg = flags.groupBy("feature").agg(
         F.count(F.lit(1)).alias("total_unique_users"), F.count_if("retained").alias("retained_users")
     )

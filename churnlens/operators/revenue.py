@@ -2,10 +2,8 @@
 
 Conventions shared by the reports:
 
-* ``plans`` is a price list of a handful of rows and is broadcast after its
-  size is checked;
-  every other table is joined with shuffle joins chosen by Spark, with
-  adaptive execution on.
+* Spark chooses every join by the size that it measures; ``plans`` is a price
+  list of a handful of rows.
 * Facts are aggregated before they are joined (invoices per subscription,
   tickets per customer), so a join never multiplies raw rows.
 * Ratios are rounded from exact counts and sums (``functions.rounding``).
@@ -607,8 +605,7 @@ def invoice_collection_health(invoices: DataFrame, subscriptions: DataFrame, pla
     invoices are absent.
 
     Subscriptions are reduced to one plan per id before the join, so the
-    join never multiplies invoices; the price list is broadcast after its
-    size is checked, and the output is one small aggregate.
+    join never multiplies invoices; the output is one small aggregate.
     """
     money = "decimal(22,2)"
     plan_of = subscriptions.groupBy("subscription_id").agg(F.min("plan_id").alias("plan_id"))

@@ -59,7 +59,12 @@ def segment_rule(churned: Column, events: Column, features: Column) -> Column:
 
 def rule_segments(accounts: DataFrame, merged: DataFrame) -> DataFrame:
     """One behavioural segment per account; accounts without events have zero counts."""
-    act = activity_per_customer(merged).select("customer_id", "total_events", "unique_features")
+    return segments_by_activity(accounts, activity_per_customer(merged))
+
+
+def segments_by_activity(accounts: DataFrame, activity: DataFrame) -> DataFrame:
+    """:func:`rule_segments` from the output of :func:`activity_per_customer`."""
+    act = activity.select("customer_id", "total_events", "unique_features")
     acc = accounts.select("customer_id", "plan_tier", "churned").join(act, "customer_id", "left")
     events = F.coalesce(F.col("total_events"), F.lit(0)).cast("long")
     features = F.coalesce(F.col("unique_features"), F.lit(0)).cast("long")
@@ -91,8 +96,14 @@ def paid_ltv_per_customer(invoices: DataFrame, subscriptions: DataFrame) -> Data
 def customer_features(accounts: DataFrame, subscriptions: DataFrame, invoices: DataFrame, merged: DataFrame,
                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One feature row per account: value, tenure, activity and current MRR; absent measures are 0."""
+    return features_with_activity(accounts, subscriptions, invoices, activity_per_customer(merged), as_of)
+
+
+def features_with_activity(accounts: DataFrame, subscriptions: DataFrame, invoices: DataFrame, activity: DataFrame,
+                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """:func:`customer_features` from the output of :func:`activity_per_customer`."""
     ltv = paid_ltv_per_customer(invoices, subscriptions)
-    act = activity_per_customer(merged).select("customer_id", "total_events", "distinct_features")
+    act = activity.select("customer_id", "total_events", "distinct_features")
     mrr = active_mrr_snapshot(subscriptions).select("customer_id", "active_mrr_usd")
     acc = accounts.select(
         "customer_id", "company_name", "industry", "signup_source", "plan_tier", "churned", "nps_score", "signup_date"
@@ -204,30 +215,31 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, max_iter: i
     # checkpointing them into the shared checkpoint folder runs the feature pipeline once
     # and survives executor loss.  The standardised columns are a cheap projection of it.
     measures = features.select("customer_id", *VALUE_MEASURES).checkpoint()
+    if measures.isEmpty():
+        return measures.select("customer_id", F.lit(0).alias("cluster"), F.lit("").alias("segment"))
     z = standardized_measures(measures)
     zcols = [f"z_{m}" for m in VALUE_MEASURES]
     vec = VectorAssembler(inputCols=zcols, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                    predictionCol="cluster").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = z.withColumn("cluster", _nearest(centers, zcols))
+    before = None
     while True:
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()
+        # Both assignments are functions of the same row, so one aggregation gives the new means and how many accounts moved.
+        assigned = z.withColumn("cluster", _nearest(centers, zcols))
+        moved = F.lit(1) if before is None else F.count_if(F.col("cluster") != _nearest(before, zcols))
+        means = assigned.groupBy("cluster").agg(moved.alias("moved"), *[F.avg(c).alias(c) for c in zcols]).collect()
+        if not sum(r["moved"] for r in means):
+            break
         by_id = {r["cluster"]: [r[c] for c in zcols] for r in means}
-        new_centers = [by_id.get(i, centers[i]) for i in range(len(centers))]
+        before, centers = centers, [by_id.get(i, centers[i]) for i in range(len(centers))]
         empty = [i for i in range(len(centers)) if i not in by_id]
         if empty:
-            own = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in new_centers])[F.col("cluster")]
+            own = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])[F.col("cluster")]
             away = sum(((F.col(c) - own[i]) ** 2 for i, c in enumerate(zcols)), F.lit(0.0))
             far = assigned.groupBy(*zcols).agg(F.max(away).alias("away")).where("away > 0").orderBy(F.desc("away"), *zcols).limit(len(empty)).collect()
             for i, row in zip(empty, far):
-                new_centers[i] = [row[c] for c in zcols]
-        # Old and new assignments are both functions of the same row, so "did anyone move"
-        # is a narrow filter over the measures, not a join of two assignments on the key.
-        moved = z.where(_nearest(centers, zcols) != _nearest(new_centers, zcols)).limit(1).count()
-        centers, assigned = new_centers, z.withColumn("cluster", _nearest(new_centers, zcols))
-        if moved == 0:
-            break
+                centers[i] = [row[c] for c in zcols]
     order = assigned.groupBy("cluster").agg(F.avg("_ltv").alias("_mean_ltv"))
     ranked = order.withColumn(
         "_pos", F.row_number().over(Window.orderBy(

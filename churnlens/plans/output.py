@@ -47,11 +47,17 @@ def read_written(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    Any other reason for not reading it, such as a damaged file, is raised: a job that
+    took its log for missing would start again from nothing.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without rows
+            return None
+        raise
 
 
 def written_rows(spark: SparkSession, path: str) -> int:

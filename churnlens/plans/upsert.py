@@ -8,12 +8,13 @@ is simply redone (its folder is overwritten), and a step whose commit row
 exists is skipped, so stops, restarts and repeated steps leave the table as
 if every step had run once.
 
-Merged activity events are upserted batch by batch: each batch of
+Merged activity events are upserted in batches of any size: a batch of
 documents (a ``log_seq`` range, in arrival order) is typed and cleaned, and
 only keys ``(customer_id, ts, event_type)`` not already in the table are
-added, so the first arrival of a key always wins.  Per-account features are
-recomputed only for accounts that new input rows touch, and written as a
-new version of the table.
+added, so the first arrival of a key always wins.  Stored events are partitioned
+by week, and a batch is compared with the weeks that its own events fall into.
+Per-account features are cut into buckets of accounts.  A run recomputes the
+accounts that new input rows touch and rewrites their buckets only.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.functions.clock import DEFAULT_AS_OF
+from churnlens.functions.clock import DEFAULT_AS_OF, week_number
 from churnlens.operators import cleaning, segments
 from churnlens.plans.output import try_read
 from churnlens.sources import documents
@@ -60,15 +61,19 @@ class MergedEventTable:
             return None
         return c.agg(F.max("batch_hi")).first()[0]
 
-    def read(self) -> DataFrame:
-        """The table: committed batches only, in the merged-event column order."""
+    def _stored(self) -> DataFrame | None:
+        """Events of committed batches with their ``week``."""
         c = self.commits()
         data = try_read(self.spark, self.data_path)
         if c is None or data is None:
-            return self.spark.createDataFrame([], _merged_schema())
+            return None
         # The commit log has one row per batch, a small table next to the data.
-        done = c.select(F.col("batch_hi").alias("upto"))
-        return data.join(done, "upto", "left_semi").select(*cleaning.MERGED_COLUMNS)
+        return data.join(c.select(F.col("batch_hi").alias("upto")), "upto", "left_semi")
+
+    def read(self) -> DataFrame:
+        """The table: committed batches only, in the merged-event column order."""
+        stored = self._stored()
+        return self.spark.createDataFrame([], _merged_schema()) if stored is None else stored.select(*cleaning.MERGED_COLUMNS)
 
     def apply_batch(self, raw_logs: DataFrame, accounts: DataFrame, lo: int, hi: int) -> int:
         """Upsert documents with ``lo <= log_seq <= hi``; returns rows added.
@@ -87,29 +92,29 @@ class MergedEventTable:
             return 0
         batch = raw_logs.where(F.col("log_seq").between(lo, hi))
         cleaned = cleaning.clean_and_merge(documents.ingest_activity(batch), accounts).checkpoint()
-        bounds = cleaned.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-        new_rows = cleaned
-        if last is not None and bounds["lo"] is not None:
-            # Keys in this batch can only match stored rows with an instant in the batch's range;
-            # the stored files are sorted by instant, so their Parquet statistics prune the scan.
-            existing = self.read().where(F.col("ts").between(bounds["lo"], bounds["hi"])).select(*EVENT_KEY)
-            new_rows = cleaned.join(existing, list(EVENT_KEY), "left_anti")
+        new_rows = cleaned = cleaned.withColumn("week", week_number(F.col("ts")))
+        stored = self._stored()
+        if last is not None and stored is not None:
+            weeks = [row.week for row in cleaned.select("week").distinct().collect()]
+            new_rows = cleaned.join(stored.where(F.col("week").isin(weeks)).select(*EVENT_KEY), list(EVENT_KEY), "left_anti")
         out = f"{self.data_path}/upto={hi}"
-        new_rows.sortWithinPartitions("ts").write.mode("overwrite").parquet(out)
-        added = self.spark.read.parquet(out).count()
+        # Few files for each week, and several for one with very many events.
+        new_rows.hint("rebalance", "week").write.mode("overwrite").partitionBy("week").parquet(out)
+        written = try_read(self.spark, out)
+        added = 0 if written is None else written.count()
         self.spark.createDataFrame([(lo, hi, added, _now())], _EVENT_COMMITS).coalesce(1).write.mode(
             "append").parquet(self.commit_path)
         return added
 
-    def apply_all(self, raw_logs: DataFrame, accounts: DataFrame, batch_size: int) -> None:
-        """Apply every document after the last committed one, in ``log_seq`` ranges of ``batch_size``."""
+    def apply_all(self, raw_logs: DataFrame, accounts: DataFrame, batch_size: int | None = None) -> None:
+        """Apply every document after the last committed one: all together, or in ``log_seq`` ranges of ``batch_size``."""
         top = raw_logs.agg(F.min("log_seq"), F.max("log_seq")).first()
         if top[1] is None:
             return
         last = self.last_applied()
         start = top[0] if last is None else max(top[0], last + 1)
         while start <= top[1]:
-            end = min(start + batch_size - 1, top[1])
+            end = top[1] if batch_size is None else min(start + batch_size - 1, top[1])
             self.apply_batch(raw_logs, accounts, start, end)
             start = end + 1
 
@@ -127,10 +132,22 @@ def _merged_schema() -> T.StructType:
 
 # ------------------------------------------------------------ account features
 
+#: Parts that the accounts are dealt out to by a hash of their id.  Tables written with another number can't be continued.
+BUCKETS = 64
+
 _FEATURE_RUNS = T.StructType([
     T.StructField("run", T.LongType()), T.StructField("activity_logs_upto", T.LongType()),
     T.StructField("accounts_recomputed", T.LongType()), T.StructField("committed_at", T.TimestampType()),
+    T.StructField("digests", T.MapType(T.IntegerType(), T.StringType())),
 ])
+FEATURES = (
+    "customer_id bigint, company_name string, industry string, signup_source string, plan_tier string, churned boolean, nps_score int, "
+    "ltv_usd decimal(22,2), tenure_days int, total_events bigint, distinct_features bigint, active_mrr_usd decimal(22,2)"
+)
+
+
+def with_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).cast("int"))
 
 
 def input_marks(accounts: DataFrame, subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -155,11 +172,15 @@ def input_marks(accounts: DataFrame, subscriptions: DataFrame, invoices: DataFra
 class CustomerFeatureTable:
     """Per-account features, refreshed for the accounts that new input rows touch.
 
-    Relational rows arrive in any order of their ids, so each run compares what
-    an account has in each input (:func:`input_marks`) with the run before.
-    Activity documents are numbered as they arrive; the run log records the
-    highest number read.  They are typed once, when first seen, into a staging
-    table that later runs read by customer id.
+    Relational rows arrive in any order of their ids, so each run sums up what an
+    account has in each input (:func:`input_marks`) and compares it with the run before:
+    first one digest per bucket, from the run log, then the accounts of the buckets that
+    differ.  Activity documents are numbered as they arrive; the run log records the
+    highest number read.  They are typed once, when first seen, and kept by bucket.
+
+    Features and marks are rewritten bucket by bucket, features first.  A run that dies
+    leaves marks that differ from the run log, or older than the inputs, so the next run
+    does what is missing.
     """
 
     def __init__(self, spark: SparkSession, path: str, as_of: dt.datetime = DEFAULT_AS_OF):
@@ -168,86 +189,83 @@ class CustomerFeatureTable:
         self.as_of = as_of
         self.runs_path = f"{self.path}/_runs"
         self.typed_path = f"{self.path}/_typed_activity"
-        self.versions_path = f"{self.path}/versions"
+        self.features_path = f"{self.path}/features"
         self.marks_path = f"{self.path}/_marks"
 
     def last_run(self):
         runs = try_read(self.spark, self.runs_path)
-        if runs is None:
-            return None
-        return runs.orderBy(F.col("run").desc()).first()
+        return None if runs is None else runs.orderBy(F.col("run").desc()).first()
 
-    def read(self) -> DataFrame | None:
-        last = self.last_run()
-        if last is None:
-            return None
-        return self.spark.read.parquet(f"{self.versions_path}/run={last['run']}")
-
-    def _typed_events(self, uptos: list[int]) -> DataFrame:
-        staged = self.spark.read.parquet(self.typed_path)
-        return staged.where(F.col("upto").isin(uptos)).drop("upto")
+    def read(self) -> DataFrame:
+        """The features; no rows before the first run."""
+        stored = try_read(self.spark, self.features_path)
+        return self.spark.createDataFrame([], FEATURES) if stored is None else stored.drop("bucket")
+
+    def _rewrite(self, df: DataFrame, path: str) -> None:
+        """Replace the buckets that occur in ``df``."""
+        df = df.checkpoint()  # it may read what is about to be replaced
+        df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+    def _typed_events(self, buckets: list[int]) -> DataFrame:
+        """Staged events of some buckets."""
+        staged = try_read(self.spark, self.typed_path)
+        if staged is None:
+            return self.spark.createDataFrame([], _merged_schema()).select(*cleaning.EVENT_COLUMNS)
+        return staged.where(F.col("bucket").isin(buckets)).select(*cleaning.EVENT_COLUMNS)
 
     def run(self, accounts: DataFrame, subscriptions: DataFrame, invoices: DataFrame,
             activity_logs: DataFrame) -> int:
         """One incremental run; returns the number of accounts recomputed (0 when nothing changed)."""
         last = self.last_run()
-        run_id = 1 if last is None else last["run"] + 1
         before = last["activity_logs_upto"] if last is not None else None
         top = activity_logs.agg(F.max("log_seq")).first()[0]
-        act_top = before if top is None else top if before is None else max(top, before)
+        upto = before if top is None else top if before is None else max(top, before)
 
-        # Type the new activity documents once; the staging folder is named after the range end.
-        typed_uptos = self._committed_typed_uptos()
-        new_events = act_top is not None and act_top != before
-        if new_events:
-            fresh = activity_logs.where(F.col("log_seq") <= act_top)
+        # The staging folder is named after the number it follows, so another attempt replaces it, even if it reads further.
+        staging = f"{self.typed_path}/after={-1 if before is None else before}"
+        if upto is not None and upto != before:
+            fresh = activity_logs.where(F.col("log_seq") <= upto)
             if before is not None:
                 fresh = fresh.where(F.col("log_seq") > before)
-            documents.ingest_activity(fresh).select(*cleaning.EVENT_COLUMNS).write.mode("overwrite").parquet(
-                f"{self.typed_path}/upto={act_top}")
-            typed_uptos.append(act_top)
-
-        marks_out = f"{self.marks_path}/run={run_id}"
-        input_marks(accounts, subscriptions, invoices).write.mode("overwrite").parquet(marks_out)
-        changed = marks = self.spark.read.parquet(marks_out)
-        if last is not None:
-            known = self.spark.read.parquet(f"{self.marks_path}/run={last['run']}")
-            changed = marks.join(known, ["customer_id", "input", "rows", "mark"], "left_anti")
-        touched = changed.select("customer_id")
-        if new_events:
-            touched = touched.unionByName(self._typed_events([act_top]).select("customer_id"))
-        touched = touched.where(F.col("customer_id").isNotNull()).distinct().checkpoint()
-        if not new_events and touched.isEmpty():
+            typed = documents.ingest_activity(fresh).select(*cleaning.EVENT_COLUMNS).where("customer_id is not null")
+            with_bucket(typed).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+
+        marks = with_bucket(input_marks(accounts, subscriptions, invoices)).checkpoint()
+        sums = marks.groupBy("bucket").agg(F.sum(F.xxhash64("customer_id", "input", "rows", "mark").cast("decimal(38,0)")).cast("string").alias("digest"))
+        digests = {row.bucket: row.digest for row in sums.collect()}
+        known = last["digests"] if last is not None else {}
+        differ = [bucket for bucket, digest in digests.items() if known.get(bucket) != digest]
+        marks = changed = marks.where(F.col("bucket").isin(differ))
+        stored = try_read(self.spark, self.marks_path)
+        if stored is not None:
+            same = ["customer_id", "input", "rows", "mark"]
+            changed = marks.join(stored.where(F.col("bucket").isin(differ)).select(*same), same, "left_anti")
+        touched = changed.select("customer_id", "bucket")
+        new_events = try_read(self.spark, staging) if upto != before else None
+        if new_events is not None:
+            touched = touched.unionByName(new_events.select("customer_id", "bucket"))
+        touched = touched.distinct().checkpoint()
+        per_bucket = {row.bucket: row["count"] for row in touched.groupBy("bucket").count().collect()}
+        if last is not None and upto == before and not differ:
             return 0
 
         def only_touched(df: DataFrame) -> DataFrame:
-            return df.join(touched, "customer_id", "left_semi")
-
-        acc_t = only_touched(accounts)
-        subs_t = only_touched(subscriptions)
-        inv_t = invoices.join(subs_t.select("subscription_id"), "subscription_id", "left_semi")
-        events = self._typed_events(typed_uptos) if typed_uptos else None
-        if events is None:
-            merged = self.spark.createDataFrame([], _merged_schema())
-        else:
-            merged = cleaning.clean_and_merge(only_touched(events), acc_t)
-        fresh_features = segments.customer_features(acc_t, subs_t, inv_t, merged, self.as_of)
-
-        current = self.read()
-        table = fresh_features
-        if current is not None:
-            table = current.join(touched, "customer_id", "left_anti").unionByName(fresh_features)
-        out = f"{self.versions_path}/run={run_id}"
-        table.write.mode("overwrite").parquet(out)
-        recomputed = touched.count()
-        row = [run_id, act_top, recomputed, _now()]
-        self.spark.createDataFrame([tuple(row)], _FEATURE_RUNS).coalesce(1).write.mode("append").parquet(
-            self.runs_path)
+            return df.join(touched.select("customer_id"), "customer_id", "left_semi")
+
+        buckets = list(per_bucket)
+        if buckets:
+            acc_t, subs_t = only_touched(accounts), only_touched(subscriptions)
+            inv_t = invoices.join(subs_t.select("subscription_id"), "subscription_id", "left_semi")
+            events = only_touched(self._typed_events(buckets))
+            table = with_bucket(segments.customer_features(acc_t, subs_t, inv_t, cleaning.clean_and_merge(events, acc_t), self.as_of))
+            current = try_read(self.spark, self.features_path)
+            if current is not None:
+                others = current.where(F.col("bucket").isin(buckets)).join(touched.select("customer_id"), "customer_id", "left_anti")
+                table = table.unionByName(others)
+            self._rewrite(table, self.features_path)
+        if differ:
+            self._rewrite(marks, self.marks_path)
+        recomputed = sum(per_bucket.values())
+        row = (1 if last is None else last["run"] + 1, upto, recomputed, _now(), digests)
+        self.spark.createDataFrame([row], _FEATURE_RUNS).coalesce(1).write.mode("append").parquet(self.runs_path)
         return recomputed
-
-    def _committed_typed_uptos(self) -> list[int]:
-        runs = try_read(self.spark, self.runs_path)
-        if runs is None:
-            return []
-        return [r[0] for r in runs.select("activity_logs_upto").where(F.col("activity_logs_upto").isNotNull())
-                .distinct().collect()]

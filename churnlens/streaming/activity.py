@@ -6,10 +6,8 @@ over the slots.  Rows without a usable time or customer id go to a quarantine si
 The rest keep the first arrival (lowest ``log_seq``) of each key
 ``(customer_id, ts, event_type)``: within the batch by one aggregation, and
 against earlier batches by an anti join with the events already emitted.
-Documents arrive at most 40 days after their event time, so a repeat can
-only match emitted rows whose instant lies inside the batch's own instant
-range; the emitted files are sorted by instant, and Parquet statistics limit
-that lookup to the matching files and row groups.
+Emitted events are partitioned by week, and the lookup opens only the weeks that
+the batch's own events fall into, so one stray date costs one more week.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions.clock import week_number
 from churnlens.operators.cleaning import first_per_key
 from churnlens.sources import documents
 from churnlens.sources.tables import spread_for_parsing
@@ -44,17 +43,13 @@ def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, events_sin
         write_batch(typed.where(F.col("reason").isNotNull()).select("log_seq", "received_at", "reason"),
                     quarantine_sink, batch_id)
         usable = typed.where(F.col("reason").isNull()).select(*STREAM_EVENT_COLUMNS)
-        firsts = first_per_key(usable, EVENT_KEY)
+        firsts = first_per_key(usable, EVENT_KEY).withColumn("week", week_number(F.col("ts")))
         emitted = read_batches(spark, events_sink)
         if emitted is not None:
-            bounds = usable.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-            if bounds["lo"] is not None:
-                seen = (
-                    emitted.where((F.col("batch_id") < batch_id) & F.col("ts").between(bounds["lo"], bounds["hi"]))
-                    .select(*EVENT_KEY)
-                )
-                firsts = firsts.join(seen, EVENT_KEY, "left_anti")
-        write_batch(firsts.select(*STREAM_EVENT_COLUMNS), events_sink, batch_id, sort_by="ts")
+            weeks = [row.week for row in usable.select(week_number(F.col("ts")).alias("week")).distinct().collect()]
+            seen = emitted.where((F.col("batch_id") < batch_id) & F.col("week").isin(weeks)).select(*EVENT_KEY)
+            firsts = firsts.join(seen, EVENT_KEY, "left_anti")
+        write_batch(firsts.select(*STREAM_EVENT_COLUMNS, "week"), events_sink, batch_id, partition_by="week")
     finally:
         typed.unpersist()
 

@@ -43,11 +43,10 @@ def document_stream(spark: SparkSession, path: str, table: str, max_files_per_tr
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, sink: str, batch_id: int, sort_by: str | None = None) -> None:
+def write_batch(df: DataFrame, sink: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch to ``sink/batch_id=<batch_id>``, replacing a partial earlier attempt."""
-    if sort_by:
-        df = df.sortWithinPartitions(sort_by)
-    df.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
+    writer.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, sink: str) -> DataFrame | None:

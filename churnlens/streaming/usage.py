@@ -1,9 +1,11 @@
 """Streaming usage counts: daily active users per feature and the onboarding funnel.
 
-Both jobs keep, as a table, who was counted for what: each micro-batch adds its
-distinct members in a folder of its own, and a replayed batch replaces its
-folder.  After that the batch recounts from the table what it touched, the days
-it has clicks for or the funnel, so a document may be as late, or as far in the
+Who was counted for what is kept as bitmaps, one bit for each member id, so exact
+counts can be brought up to date without the documents that they came from.  A
+batch of clicks adds its bitmaps and recounts the days that it has clicks for,
+reading only their weeks; a batch of onboarding steps adds its bitmaps to the
+newest ones, which hold everybody so far.  Each batch writes folders of its own,
+so a replayed one replaces them, and a document may be as late, or as far in the
 future, as it likes without shutting others out.  Readers take the newest count.
 """
 
@@ -12,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators.funnel import STEPS, onboarding_funnel
+from churnlens.functions.clock import week_number
+from churnlens.operators.funnel import STEPS, funnel_from_counts, onboarding_funnel
+from churnlens.plans.output import try_read
 from churnlens.sources import documents
 from churnlens.streaming.common import (
     document_stream, latest_per_key, read_batches, run_until_caught_up, write_batch,
@@ -22,15 +26,29 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def member_bits(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the set of its members: one bitmap for every 32,768 ids, and one without a ``part`` for a null member."""
+    part, bit = F.bitmap_bucket_number("member_id").alias("part"), F.coalesce(F.bitmap_bit_position("member_id"), F.lit(0))
+    return rows.groupBy(*keys, part).agg(F.bitmap_construct_agg(bit).alias("members"))
+
+
+def united(bits: DataFrame, *keys: str) -> DataFrame:
+    """Bitmaps of the same key and part as one."""
+    return bits.groupBy(*keys, "part").agg(F.bitmap_or_agg("members").alias("members"))
+
+
 def count_days(clicks: DataFrame, sink: str, batch_id: int) -> None:
     """Add a batch's members per feature and day, and recount the days among them."""
     spark = clicks.sparkSession
-    members, days = f"{sink}/members", ["day_start"]
-    write_batch(clicks.distinct(), members, batch_id)
-    touched = spark.read.parquet(f"{members}/batch_id={batch_id}").select(*days).distinct()
-    known = read_batches(spark, members).where(F.col("batch_id") <= batch_id).join(touched, days, "left_semi")
-    counts = known.select("feature", "day_start", "member_id").distinct().groupBy("feature", "day_start").count()
-    write_batch(counts, f"{sink}/counts", batch_id)
+    members, day = f"{sink}/members", ["feature", "day_start"]
+    write_batch(member_bits(clicks, *day).withColumn("week", week_number(F.col("day_start"))), members, batch_id, partition_by="week")
+    added = try_read(spark, f"{members}/batch_id={batch_id}")
+    if added is None:  # no clicks in this batch
+        return
+    weeks = [row.week for row in added.select("week").distinct().collect()]
+    known = read_batches(spark, members).where((F.col("batch_id") <= batch_id) & F.col("week").isin(weeks))
+    known = united(known.join(added.select(*day).distinct(), day, "left_semi"), *day)
+    write_batch(known.groupBy(*day).agg(F.sum(F.bitmap_count("members")).alias("count")), f"{sink}/counts", batch_id)
 
 
 def start_feature_dau(spark: SparkSession, source_path: str, sink: str, checkpoint: str,
@@ -63,14 +81,21 @@ def feature_dau_stream(spark: SparkSession, source_path: str, out_dir: str,
 
 
 def count_funnel(steps: DataFrame, sink: str, batch_id: int) -> None:
-    """Add a batch's members per step, and write the funnel over all batches so far."""
+    """Add a batch's members per step to those so far, and write the funnel."""
     spark = steps.sparkSession
     # Other event types only tell that there are documents at all.
     known = F.when(F.col("event_type").isin(list(STEPS)), F.col("event_type"))
     members = F.when(known.isNotNull(), F.col("member_id"))
-    write_batch(steps.select(members.alias("member_id"), known.alias("event_type")).distinct(), f"{sink}/members", batch_id)
-    so_far = read_batches(spark, f"{sink}/members").where(F.col("batch_id") <= batch_id)
-    write_batch(onboarding_funnel(so_far), f"{sink}/funnel", batch_id)
+    bits = member_bits(steps.select(members.alias("member_id"), known.alias("event_type")), "event_type")
+    earlier = read_batches(spark, f"{sink}/members")
+    if earlier is not None:
+        last = earlier.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            bits = united(bits.unionByName(earlier.where(F.col("batch_id") == last).drop("batch_id")), "event_type")
+    write_batch(bits, f"{sink}/members", batch_id)
+    counts = spark.read.parquet(f"{sink}/members/batch_id={batch_id}").groupBy("event_type").agg(
+        F.sum(F.bitmap_count("members")).alias("users"), F.count(F.lit(1)).alias("_rows"))
+    write_batch(funnel_from_counts(counts), f"{sink}/funnel", batch_id)
 
 
 def start_onboarding_funnel(spark: SparkSession, source_path: str, sink: str, quarantine_sink: str,

@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens import jobs
+from churnlens.operators.segments import customer_features
 from churnlens.plans import upsert
 from churnlens.sources.tables import Tables
 from churnlens.streaming import activity as activity_stream
@@ -84,6 +85,40 @@ def test_feature_upsert_over_split_inputs_equals_batch(spark, small_dir, tmp_pat
     assert_same_rows(rows_of(actual, "customer_id"), rows_of(expected, "customer_id"))
 
 
+def test_a_small_change_rewrites_its_own_buckets(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    root, table = tmp_path / "features", upsert.CustomerFeatureTable(spark, str(tmp_path / "features"))
+    inputs = [t.subscriptions, t.billing_invoices, t.activity_logs]
+    table.run(t.accounts, *inputs)
+    before = {path: path.stat().st_mtime_ns for path in root.glob("features/bucket=*/*.parquet")}
+    few = F.col("customer_id") % 37 == 5
+    renamed = t.accounts.withColumn("company_name", F.when(few, "Renamed").otherwise(F.col("company_name")))
+    changed = renamed.where(few).count()
+    assert 0 < changed < 10 and table.run(renamed, *inputs) == changed
+    after = {path: path.stat().st_mtime_ns for path in root.glob("features/bucket=*/*.parquet")}
+    assert 0 < len({path.parent for path in before.keys() - after.keys()}) <= changed
+    expected = customer_features(renamed, *inputs[:2], jobs.merged_events(spark, small_dir))
+    assert_same_rows(rows_of(table.read(), "customer_id"), rows_of(expected, "customer_id"))
+
+
+def test_tables_without_rows_give_none(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    empty = [df.limit(0) for df in (t.accounts, t.subscriptions, t.billing_invoices, t.activity_logs)]
+    features = upsert.CustomerFeatureTable(spark, str(tmp_path / "features"))
+    assert features.run(*empty) == 0 and features.run(*empty) == 0
+    assert features.read().collect() == [] and features.read().columns == jobs.customer_features(spark, small_dir).columns
+    events = upsert.MergedEventTable(spark, str(tmp_path / "events"))
+    events.apply_all(empty[3], empty[0])
+    assert events.read().collect() == []
+
+
+def test_a_damaged_log_is_not_taken_for_a_missing_one(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits" / "part-0.parquet").write_bytes(b"not a table")  # damaged on purpose
+    with pytest.raises(Exception):
+        upsert.MergedEventTable(spark, str(tmp_path)).last_applied()
+
+
 def test_upsert_refuses_a_gap(spark, small_dir, tmp_path):
     t = Tables(spark, small_dir)
     table = upsert.MergedEventTable(spark, str(tmp_path / "merged"))
