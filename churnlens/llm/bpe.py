@@ -4,8 +4,11 @@ Encoding runs a finite-state transducer that is compiled from the merges while
 texts are read.  A byte-pair encoding is valid exactly when each pair of
 neighbouring tokens is, so an automaton can follow, byte by byte, every token
 that may still be open.  Its subsets of open tokens become states on first
-use, and a token is emitted as soon as all of them agree on it, which takes at
-most one token's length of lookahead.
+use.  Of a token only that matters to what follows which merges its last bytes
+could still take part in, so tokens alike in this share their states.
+
+Each step tells the one token that would end the text there.  Where a piece ends,
+these lead back from token to token, and the piece's ids are emitted.
 
 Decoding is a second machine: its state is the unfinished UTF-8 sequence that
 the last tokens left, so characters split over tokens come out whole.
@@ -19,6 +22,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -30,10 +34,14 @@ from pyspark.sql import functions as F
 #: How the vocabulary's authors split a text before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries that each of a worker's tables of earlier work may hold before it starts afresh; this bounds memory only.
+#: Transitions, and pieces of text with their ids, that a worker keeps before it starts afresh; this bounds memory only.
 MEMO_ENTRIES = 150_000
+MEMO_PIECES = 400_000
+
+#: Of tree nodes with up to so many tokens below, endings that act alike are found out.
+COMPARED_TOKENS = 32
 
-_START = ((0, -1, ()),)
+_START = ((0, 0),)
 _NEVER = 1 << 40
 
 
@@ -49,13 +57,18 @@ def ranks_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktok
 
 
 class Encoder:
-    """The transducer.  ``packed`` gives a piece's ids as little-endian 32-bit integers."""
+    """The transducer.  ``packed`` gives a piece's ids as 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.sides: dict[int, tuple[list, list]] = {}
         self.pairs: dict[int, bool] = {}
+        # How tokens end, numbered: before the first token is nothing.
+        self.endings: dict[tuple, int] = {(): 0}
+        self.ending_list: list[tuple] = [()]
+        self.ending_of: dict[int, int] = {}
         self.pieces: dict[str, bytes] = {}
         # The tokens as a tree of bytes: child of (node, byte), and the token that ends at a node.
         self.child: dict[int, int] = {}
@@ -68,12 +81,20 @@ class Encoder:
                     self.ends.append(-1)
             self.ends[node] = rank
         self.inner = {key >> 8 for key in self.child}
+        self.children: dict[int, list[int]] = {}
+        for key, node in self.child.items():
+            self.children.setdefault(key >> 8, []).append(node)
+        self.tokens_below: dict[int, list[int]] = {}
+        self.alike: dict[int, int] = {}
+        self.first_with: dict[tuple, int] = {}
+        self.starts = {token[:i] for token in ranks for i in range(1, len(token))}
         self.forget()
 
     def forget(self) -> None:
-        self.numbers = {_START: 0}
-        self.states = [_START]
-        self.steps: dict[int, tuple[int, tuple]] = {}
+        # Each state maps bytes to the next state and a token; under -1 it keeps what it stands for.
+        self.start: dict = {-1: _START}
+        self.states = {_START: self.start}
+        self.compiled = 0
 
     def edges(self, token: int) -> tuple[list[tuple], list[tuple]]:
         """The first and the last part of a token while its bytes are merged: the part, and the ranks at which it appears and goes.
@@ -101,70 +122,101 @@ class Encoder:
             found = self.sides[token] = (spans(first), spans(last)) if len(parts) == 1 else ([], [])
         return found
 
-    def may_follow(self, left: int, right: int) -> bool:
-        """Whether the merges keep these two tokens whole and apart: no merge over their border ever comes first."""
+    def ending(self, token: int) -> int:
+        """Number of a token's last parts, but for those that no token begins with: they never merge to the right."""
+        found = self.ending_of.get(token)
+        if found is None:
+            parts = tuple(part for part in self.edges(token)[1] if part[0] in self.starts)
+            found = self.ending_of[token] = self.endings.setdefault(parts, len(self.ending_list))
+            if found == len(self.ending_list):
+                self.ending_list.append(parts)
+        return found
+
+    def may_follow(self, ending: int, right: int) -> bool:
+        """Whether the merges keep a token with this ending and the next whole and apart: no merge over their border ever comes first."""
         starts = self.edges(right)[0]
-        if left < 0 or not starts:
-            return bool(starts)
-        for a, a_from, a_to in self.edges(left)[1]:
+        for a, a_from, a_to in self.ending_list[ending]:
             for b, b_from, b_to in starts:
                 when = max(self.ranks.get(a + b, _NEVER), a_from, b_from)
                 if when < a_to and when <= b_to and when < _NEVER:
                     return False
-        return True
+        return bool(starts)
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple]:
-        """The state after one more byte, and the tokens that are certain by now.
+    def fits(self, ending: int, right: int) -> bool:
+        pair = ending << 32 | right
+        found = self.pairs.get(pair)
+        if found is None:
+            found = self.pairs[pair] = self.may_follow(ending, right)
+        return found
 
-        A state lists the tokens that may be open: the tree node reached, the
-        token before it, and the tokens not yet emitted.  The last one is at the
-        root: there, the text so far ends with a whole token.
+    def below(self, node: int) -> list[int]:
+        """The tokens that go on from a node of the tree."""
+        found = self.tokens_below.get(node)
+        if found is None:
+            found, open_nodes = [], [node]
+            while open_nodes:
+                for child in self.children.get(open_nodes.pop(), ()):
+                    if self.ends[child] >= 0:
+                        found.append(self.ends[child])
+                    open_nodes.append(child)
+            self.tokens_below[node] = found
+        return found
+
+    def first_alike(self, node: int, ending: int) -> int:
+        """The first ending met that the same tokens below ``node`` may follow; -1 if none of them may."""
+        tokens = self.below(node)
+        if len(tokens) > COMPARED_TOKENS:
+            return ending
+        follow = tuple(token for token in tokens if self.may_follow(ending, token))
+        return self.first_with.setdefault((node, follow), ending) if follow else -1
+
+    def step(self, state: dict, byte: int) -> tuple[dict, int]:
+        """The state after one more byte, and the token that ends there if the text does.
+
+        A state lists the tokens that may be open: the tree node reached, and the ending
+        of the token before it.  The last one is at the root: there, the text so far ends
+        with a whole token.
         """
-        threads, closed = [], None
-        for node, before, waiting in self.states[state]:
+        threads, closed = [], -1
+        for node, before in state[-1]:
             node = self.child.get(node << 8 | byte)
             if node is None:
                 continue
             token = self.ends[node]
-            if closed is None and token >= 0:
-                pair = before << 32 | token
-                fits = self.pairs.get(pair)
-                if fits is None:
-                    fits = self.pairs[pair] = self.may_follow(before, token)
-                if fits:
-                    closed = (0, token, (*waiting, token))
+            if closed < 0 and token >= 0 and self.fits(before, token):
+                closed = token
             if node in self.inner:
-                threads.append((node, before, waiting))
-        threads.append(closed)
-        sure, first = 0, threads[0][2]
-        while sure < len(first) and all(w[sure : sure + 1] == first[sure : sure + 1] for _, _, w in threads):
-            sure += 1
-        after = tuple((node, before, w[sure:]) for node, before, w in threads) if sure else tuple(threads)
-        number = self.numbers.setdefault(after, len(self.states))
-        if number == len(self.states):
-            self.states.append(after)
-        return number, first[:sure]
+                alike = self.alike.get(node << 32 | before)
+                if alike is None:
+                    alike = self.alike[node << 32 | before] = self.first_alike(node, before)
+                if alike >= 0:
+                    threads.append((node, alike))
+        after = (*threads, (0, self.ending(closed)))
+        self.compiled += 1
+        found = state[byte] = self.states.setdefault(after, {-1: after}), closed
+        return found
 
     def encode_piece(self, data: bytes) -> list[int]:
         if data in self.ranks:  # a piece that is a token stays one
             return [self.ranks[data]]
-        if len(self.steps) > MEMO_ENTRIES:
+        if self.compiled > MEMO_ENTRIES:
             self.forget()
             self.pairs.clear()
-        state, ids, steps = 0, [], self.steps
+        state, last, ids = self.start, [], []
         for byte in data:
-            found = steps.get(state << 8 | byte)
-            if found is None:
-                found = steps[state << 8 | byte] = self.step(state, byte)
-            state, out = found
-            if out:
-                ids += out
-        return ids + list(self.states[state][-1][2])
+            state, token = state.get(byte) or self.step(state, byte)
+            last.append(token)
+        end, sizes = len(last), self.sizes
+        while end:
+            token = last[end - 1]
+            ids.append(token)
+            end -= sizes[token]
+        return ids[::-1]
 
     def packed(self, piece: str) -> bytes:
-        if len(self.pieces) >= MEMO_ENTRIES:
+        if len(self.pieces) >= MEMO_PIECES:
             self.pieces.clear()
-        found = self.pieces[piece] = np.array(self.encode_piece(piece.encode()), "<i4").tobytes()
+        found = self.pieces[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
         return found
 
 
@@ -231,7 +283,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", to: str = "ids"
             packed = b"".join([known.get(p) or machine.packed(p) for p in pieces])
             out.append(packed)
             ends.append(ends[-1] + len(packed) // 4)
-        values = pa.array(np.frombuffer(b"".join(out), "<i4"))
+        values = pa.array(np.frombuffer(b"".join(out), np.int32))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return docs.withColumn(to, ids(F.col(text)))
