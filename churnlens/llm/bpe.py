@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Transitions, and pieces of text with their ids, that a worker keeps before it starts afresh; this bounds memory only.
 MEMO_ENTRIES = 150_000
-MEMO_PIECES = 400_000
+MEMO_PIECES = 200_000
 
 #: Of tree nodes with up to so many tokens below, endings that act alike are found out.
 COMPARED_TOKENS = 32
@@ -63,7 +63,7 @@ class Encoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
-        self.sides: dict[int, tuple[list, list]] = {}
+        self.beginnings: dict[int, tuple] = {}
         self.pairs: dict[int, bool] = {}
         # How tokens end, numbered: before the first token is nothing.
         self.endings: dict[tuple, int] = {(): 0}
@@ -96,30 +96,32 @@ class Encoder:
         self.states = {_START: self.start}
         self.compiled = 0
 
-    def edges(self, token: int) -> tuple[list[tuple], list[tuple]]:
+    def edges(self, token: int) -> tuple[tuple, tuple]:
         """The first and the last part of a token while its bytes are merged: the part, and the ranks at which it appears and goes.
 
-        The lowest rank is merged first, leftmost among equals.  Both lists are
-        empty for a token that its own merges do not rebuild: no text contains it.
+        The lowest rank is merged first, leftmost among equals.  Both are empty for a
+        token that its own merges do not rebuild: no text contains it.
         """
-        found = self.sides.get(token)
+        data, clock = self.tokens[token], -1
+        parts = [data[i : i + 1] for i in range(len(data))]
+        first, last = [(parts[0], clock)], [(parts[-1], clock)]
+        while len(parts) > 1:
+            ranks = [self.ranks.get(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+            rank = min(ranks)
+            if rank == _NEVER:
+                return (), ()
+            i, clock = ranks.index(rank), max(clock, rank)
+            parts[i : i + 2] = [self.tokens[rank]]
+            if i == 0:
+                first.append((parts[0], clock))
+            if i == len(parts) - 1:
+                last.append((parts[-1], clock))
+        return tuple(tuple((*part, after[1]) for part, after in zip(side, [*side[1:], ("", _NEVER)])) for side in (first, last))
+
+    def beginning(self, token: int) -> tuple:
+        found = self.beginnings.get(token)
         if found is None:
-            data, clock = self.tokens[token], -1
-            parts = [data[i : i + 1] for i in range(len(data))]
-            first, last = [(parts[0], clock)], [(parts[-1], clock)]
-            while len(parts) > 1:
-                ranks = [self.ranks.get(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
-                rank = min(ranks)
-                if rank == _NEVER:
-                    break
-                i, clock = ranks.index(rank), max(clock, rank)
-                parts[i : i + 2] = [parts[i] + parts[i + 1]]
-                if i == 0:
-                    first.append((parts[0], clock))
-                if i == len(parts) - 1:
-                    last.append((parts[-1], clock))
-            spans = lambda side: [(*part, after[1]) for part, after in zip(side, [*side[1:], ("", _NEVER)])]
-            found = self.sides[token] = (spans(first), spans(last)) if len(parts) == 1 else ([], [])
+            found = self.beginnings[token] = self.edges(token)[0]
         return found
 
     def ending(self, token: int) -> int:
@@ -134,7 +136,7 @@ class Encoder:
 
     def may_follow(self, ending: int, right: int) -> bool:
         """Whether the merges keep a token with this ending and the next whole and apart: no merge over their border ever comes first."""
-        starts = self.edges(right)[0]
+        starts = self.beginning(right)
         for a, a_from, a_to in self.ending_list[ending]:
             for b, b_from, b_to in starts:
                 when = max(self.ranks.get(a + b, _NEVER), a_from, b_from)
