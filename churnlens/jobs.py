@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import churn, cleaning, decisions, engagement, funnel, matching, revenue, risk, segments
+from churnlens.operators import churn, cleaning, decisions, engagement, funnel, matching, recommendations, revenue, risk, segments
 from churnlens.plans import consolidation, loading, reports, upsert, validation
 from churnlens.plans.output import job_root, write_table
 from churnlens.session import use_utc
@@ -407,6 +407,10 @@ def feature_investment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.feature_investment(t.accounts, t.subscriptions, customer_usage(spark, data_dir), feature_retention(spark, data_dir))
 
 
+def feature_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations.feature_recommendations(_tables(spark, data_dir).accounts, customer_usage(spark, data_dir))
+
+
 def onboarding_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return decisions.onboarding_outcomes(t.accounts, t.team_members, t.subscriptions, typed_onboarding(spark, data_dir))
