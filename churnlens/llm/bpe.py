@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Transitions, and pieces of text with their ids, that a worker keeps before it starts afresh; this bounds memory only.
 MEMO_ENTRIES = 150_000
-MEMO_PIECES = 200_000
+MEMO_PIECES = 500_000
 
 #: Of tree nodes with up to so many tokens below, endings that act alike are found out.
 COMPARED_TOKENS = 32
