@@ -139,8 +139,7 @@ def _comparer(window: int) -> Compare:
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, block: int = BLOCK_BYTES) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``kept``, a struct of the bytes left and three counts."""
-    texts = keyed(docs)
-    ranges = repeated_ranges(texts, byte_values, lambda data: lambda start, end: data[start:end], window, block, _comparer(window))
+    found = repeated_ranges(keyed(docs), byte_values, lambda data: lambda start, end: data[start:end], window, block, _comparer(window))
 
     @F.arrow_udf("data binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     def kept(values: pa.Array, found: pa.Array) -> pa.Array:
@@ -157,7 +156,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, block: in
         return pa.StructArray.from_arrays([pa.array([row[i] for row in out], pa.binary() if i == 0 else pa.int64()) for i in range(4)], names)
 
     doc_id = F.when(F.col("doc") != -(2**63), F.col("doc")).alias("doc_id")
-    return texts.join(ranges, ["doc", "version"], "left").select(doc_id, kept("text", "ranges").alias("kept"))
+    return found.select(doc_id, kept("text", "ranges").alias("kept"))
 
 
 def byte_string_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,10 +44,9 @@ def _comparer(window: int) -> Compare:
 
 def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLOCK_WORDS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``version`` (a hash of the text), ``text``, and the ``ranges`` of its words to remove, null if there are none."""
-    texts = keyed(docs)
-    ranges = repeated_ranges(texts, word_values, _cut, window, block, _comparer(window))
+    found = repeated_ranges(keyed(docs), word_values, _cut, window, block, _comparer(window))
     doc_id = F.when(F.col("doc") != -(2**63), F.col("doc")).alias("doc_id")
-    return texts.join(ranges, ["doc", "version"], "left").select(doc_id, "version", "text", "ranges")
+    return found.select(doc_id, "version", "text", "ranges")
 
 
 def cut_out(text: Column, ranges: Column) -> Column:

@@ -18,7 +18,8 @@ stretches of one block at a time.  A block that is very common may stand in any
 number of different surroundings; its windows are dealt out one by one, by their
 own hashes, so that only equal windows meet and one of them is held.
 
-Rows are told apart by ``doc_id`` and text.  Repeated rows are one document:
+Rows are told apart by ``doc_id`` and text; most shuffled rows name theirs by one
+hash of both, their mark.  Repeated rows are one document:
 neither is earlier than the other.  A null ``doc_id`` is earlier than all others.
 """
 
@@ -46,6 +47,7 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _IS_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r ")).astype(np.int8)
 _LOW = np.uint64(0xFFFFFFFF)
+_EVEN = ~np.uint64(1)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -88,7 +90,8 @@ def byte_values(text: bytes) -> np.ndarray:
 def blocks(values: np.ndarray, window: int, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The blocks that windows answer to: hash, first window, number of windows, and the block's place in the first.
 
-    Of the blocks in a window, the smallest hash counts, leftmost among equals.
+    Of the blocks in a window, the smallest hash counts, leftmost among equals.  Hashes
+    are even, which leaves their last bit for a flag.
     """
     if len(values) < window:
         return (np.zeros(0, np.int64),) * 4
@@ -101,13 +104,13 @@ def blocks(values: np.ndarray, window: int, block: int) -> tuple[np.ndarray, np.
         span += step
     at = (least & _LOW).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
-    return hashed[at[first]].view(np.int64), first, np.diff(first, append=len(at)), at[first] - first
+    return (hashed[at[first]] & _EVEN).view(np.int64), first, np.diff(first, append=len(at)), at[first] - first
 
 
 def repeated_ranges(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut: Callable[[bytes], Callable[[int, int], bytes]], window: int, block: int, compare: Compare) -> DataFrame:
-    """``(doc, version, ranges)``: the ranges of units covered by windows that also start earlier.
+    """``texts``, as :func:`keyed` gives them, with ``ranges``: those of units covered by windows that also start earlier, null if there are none.
 
-    ``texts`` has ``doc``, ``version`` and ``text``; ``cut`` gives the bytes of a range of units.
+    ``cut`` gives the bytes of a range of units.
     """
 
     def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,37 +118,37 @@ def repeated_ranges(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut:
             found = [blocks(units((text.as_py() or "").encode()), window, block) for text in batch.column("text")]
             sizes = [len(f[0]) for f in found]
             if sum(sizes):
-                keys = [pa.array(np.repeat(batch.column(c).to_numpy(zero_copy_only=False), sizes)) for c in ("doc", "version")]
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found]).astype(np.int32))], ["doc", "version", "block", "first"])
+                marks = np.repeat(batch.column("mark").to_numpy(), sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(np.concatenate([f[0] for f in found]))], ["mark", "block"])
 
-    seen = texts.mapInArrow(block_rows, "doc bigint, version bigint, block bigint, first int")
-    # The sign change makes Spark deal out both sides of the join by the new key, so it can split a block that is very common.
-    often = seen.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select((-F.col("block")).alias("key"), (F.col("n") > MANY).alias("many"))
-    # Those of very common blocks are below zero.
-    hit = F.when(F.col("many"), -1 - F.col("first")).otherwise(F.col("first"))
-    hits = seen.withColumn("key", -F.col("block")).join(often, "key").groupBy("doc", "version").agg(F.collect_set(hit).alias("hits"))
+    seen = texts.mapInArrow(block_rows, "mark bigint, block bigint")
+    # Turning all bits over makes Spark deal out both sides of the join by the new key, so it can split a block that is very common.
+    often = seen.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select(F.bitwise_not("block").alias("key"), (F.col("n") > MANY).cast("long").alias("many"))
+    # Those of very common blocks are odd.
+    hit = F.bitwise_not("key") + F.col("many")
+    hits = seen.select("mark", F.bitwise_not("block").alias("key")).join(often, "key").groupBy("mark").agg(F.collect_set(hit).alias("hits"))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, single = [], set()
-            for doc, version, text, own in zip(*(batch.column(c) for c in ("doc", "version", "text", "hits"))):
+            for doc, mark, text, own in zip(*(batch.column(c) for c in ("doc", "mark", "text", "hits"))):
                 if own.is_valid:
                     data = text.as_py().encode()
                     found = blocks(units(data), window, block)
                     hits = own.values.to_numpy()
-                    kept = np.isin(found[1], np.where(hits < 0, -1 - hits, hits))
-                    part, doc, version = cut(data), doc.as_py(), version.as_py()
+                    kept = np.isin(found[0], hits & -2)
+                    part, doc, mark = cut(data), doc.as_py(), mark.as_py()
                     for h, first, n, place in zip(*(column[kept].tolist() for column in found)):
-                        out.append((h, doc, version, first, n, place, part(first, first + n + window - 1)))
-                    single.update(found[0][np.isin(found[1], -1 - hits[hits < 0])].tolist())
+                        out.append((h, doc, mark, first, n, place, part(first, first + n + window - 1)))
+                    single.update(found[0][np.isin(found[0], hits[hits % 2 == 1] - 1)].tolist())
             # What repeats within the batch is settled here, so a common passage does not travel from each of its texts.
             sent, settled = _settled(out, window)
             yield from _stretch_batches([row for row in sent if row[0] not in single], settled)
             windows = []
-            for _, doc, version, first, n, _, data in (row for row in sent if row[0] in single):
+            for _, doc, mark, first, n, _, data in (row for row in sent if row[0] in single):
                 values, part, at = units(data), cut(data), np.arange(n)
                 hashes = _range_hashes(values, at, at + window).view(np.int64).tolist()
-                windows += [(h, doc, version, first + i, 1, 0, part(i, i + window)) for i, h in enumerate(hashes)]
+                windows += [(h, doc, mark, first + i, 1, 0, part(i, i + window)) for i, h in enumerate(hashes)]
                 if len(windows) >= SETTLED_WINDOWS:
                     yield from _stretch_batches(*_settled(windows, window))
                     windows = []
@@ -156,36 +159,38 @@ def repeated_ranges(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut:
         out = []
         for _, own in groupby(rows, key=lambda row: row[0]):
             firsts: dict[bytes, list[tuple]] = {}
-            for _, doc, version, first, n, place, data in own:
+            for _, doc, mark, first, n, place, data in own:
                 if data is None:  # settled before: n is where the range ends
-                    out.append((doc, version, first, n))
+                    out.append((doc, mark, first, n))
                     continue
                 known = firsts.setdefault(data, [])
                 if known and (known[0][0], known[0][2]) != (doc, first):
-                    out.append((doc, version, first, first + n + window - 1))
-                elif (doc, version, first, n, place) not in known:
-                    known.append((doc, version, first, n, place))
+                    out.append((doc, mark, first, first + n + window - 1))
+                elif (doc, mark, first, n, place) not in known:
+                    known.append((doc, mark, first, n, place))
             if len(firsts) > 1:
                 places = list(firsts.values())
                 for same, repeated in zip(places, compare(list(firsts), [p[0][3] for p in places], [p[0][4] for p in places])):
-                    out += [(doc, version, first + w, first + w + window) for doc, version, first, *_ in same for w in repeated]
+                    out += [(doc, mark, first + w, first + w + window) for doc, mark, first, *_ in same for w in repeated]
             if len(out) >= 20_000:
                 yield _ranges(out)
                 out = []
         if out:
             yield _ranges(out)
 
-    dealt = texts.join(hits, ["doc", "version"], "left").mapInArrow(stretches, "block bigint, doc bigint, version bigint, first int, n int, place int, data binary")
+    dealt = texts.join(hits, "mark", "left").mapInArrow(stretches, "block bigint, doc bigint, mark bigint, first int, n int, place int, data binary")
     in_order = dealt.repartition("block").sortWithinPartitions("block", "doc", "first")
-    ranges = in_order.mapInArrow(settle, "doc bigint, version bigint, start int, end int")
-    return ranges.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = in_order.mapInArrow(settle, "doc bigint, mark bigint, start int, end int")
+    found = ranges.groupBy("mark").agg(F.collect_list(F.struct("doc", "start", "end")).alias("found"))
+    own = F.filter("found", lambda r: r["doc"] == F.col("doc"))  # two documents may chance to have one mark
+    return texts.join(found, "mark", "left").select(*texts.columns, F.when(F.size(own) > 0, own).alias("ranges"))
 
 
-_STRETCH = pa.schema([("block", pa.int64()), ("doc", pa.int64()), ("version", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("place", pa.int32()), ("data", pa.binary())])
+_STRETCH = pa.schema([("block", pa.int64()), ("doc", pa.int64()), ("mark", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("place", pa.int32()), ("data", pa.binary())])
 
 
 def _settled(rows: list[tuple], window: int) -> tuple[list[tuple], list[tuple]]:
-    """Of equal stretches the earliest, and the ranges ``(doc, version, start, end)`` of all others."""
+    """Of equal stretches the earliest, and the ranges ``(doc, mark, start, end)`` of all others."""
     earliest: dict[tuple, tuple] = {}
     for h, doc, _, first, _, _, data in rows:
         earliest[h, data] = min((doc, first), earliest.get((h, data), (doc, first)))
@@ -199,24 +204,24 @@ def _settled(rows: list[tuple], window: int) -> tuple[list[tuple], list[tuple]]:
 
 
 def _stretch_batches(sent: list[tuple], settled: list[tuple]) -> Iterator[pa.RecordBatch]:
-    rows = [*sent, *((version, doc, version, start, end, 0, None) for doc, version, start, end in _joined(settled))]
+    rows = [*sent, *((mark, doc, mark, start, end, 0, None) for doc, mark, start, end in _joined(settled))]
     for at in range(0, len(rows), 20_000):
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[at : at + 20_000]), _STRETCH.types)], schema=_STRETCH)
 
 
 def _joined(rows: list[tuple]) -> list[list]:
-    """Ranges ``(doc, version, start, end)`` in order; those that touch within a text are one."""
+    """Ranges ``(doc, mark, start, end)`` in order; those that touch within a text are one."""
     joined: list[list] = []
-    for doc, version, start, end in sorted(rows):
-        if joined and joined[-1][:2] == [doc, version] and start <= joined[-1][3]:
+    for doc, mark, start, end in sorted(rows):
+        if joined and joined[-1][:2] == [doc, mark] and start <= joined[-1][3]:
             joined[-1][3] = max(end, joined[-1][3])
         else:
-            joined.append([doc, version, start, end])
+            joined.append([doc, mark, start, end])
     return joined
 
 
 def _ranges(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*_joined(rows)), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["doc", "version", "start", "end"])
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*_joined(rows)), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["doc", "mark", "start", "end"])
 
 
 def covered(ranges: pa.ListScalar, n: int) -> np.ndarray:
@@ -229,9 +234,7 @@ def covered(ranges: pa.ListScalar, n: int) -> np.ndarray:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with what tells its rows apart: ``doc`` and ``version``."""
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"),
-        F.coalesce(F.xxhash64("text"), F.lit(0)).alias("version"),
-        "text",
-    )
+    """``docs`` with what tells its rows apart: ``doc`` and ``version``, and ``mark``, a hash of both."""
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    version = F.coalesce(F.xxhash64("text"), F.lit(0))
+    return docs.select(doc.alias("doc"), version.alias("version"), F.xxhash64(doc, version).alias("mark"), "text")
