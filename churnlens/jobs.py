@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import churn, cleaning, decisions, engagement, funnel, matching, recommendations, revenue, risk, segments
+from churnlens.operators import changes, churn, cleaning, decisions, engagement, funnel, history, matching, recommendations, revenue, risk, segments
 from churnlens.plans import consolidation, loading, reports, upsert, validation
 from churnlens.plans.output import job_root, write_table
 from churnlens.session import use_utc
@@ -19,6 +19,7 @@ from churnlens.sources import csv_export, documents
 from churnlens.sources.tables import CORE_TABLES, Tables, table_path
 from churnlens.streaming import activity as activity_stream
 from churnlens.streaming import alerts as alert_stream
+from churnlens.streaming import dormancy as dormancy_stream
 from churnlens.streaming import usage as usage_stream
 
 
@@ -411,6 +412,34 @@ def feature_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.feature_recommendations(_tables(spark, data_dir).accounts, customer_usage(spark, data_dir))
 
 
+def ticket_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return changes.ticket_growth(t.support_tickets, t.accounts)
+
+
+def churn_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return changes.churn_change(t.accounts, t.subscriptions)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return history.revenue_forecast(t.subscriptions, t.plans)
+
+
+def upsell_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return engagement.upsell_backtest(documents.ingest_activity(t.activity_logs), t.subscriptions, t.plans)
+
+
+def account_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every account's months as a table, replacing that of an earlier run, and return it."""
+    t, path = _tables(spark, data_dir), f"{job_root(spark, data_dir, 'account_monthly_history')}/history"
+    usage = cleaning.usage_per_event(documents.ingest_activity(t.activity_logs), "member_id")
+    write_table(history.monthly_history(t.accounts, t.subscriptions, t.plans, t.billing_invoices, t.support_tickets, t.team_members, usage), path)
+    return spark.read.parquet(path)
+
+
 def onboarding_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return decisions.onboarding_outcomes(t.accounts, t.team_members, t.subscriptions, typed_onboarding(spark, data_dir))
@@ -510,3 +539,9 @@ def streaming_invite_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return alert_stream.invite_prompt_stream(
         spark, table_path(data_dir, "onboarding_logs"), t.team_members, job_root(spark, data_dir, "streaming_invite_prompts"))
+
+
+def streaming_dormancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return dormancy_stream.dormancy_alert_stream(
+        spark, table_path(data_dir, "activity_logs"), t.accounts, job_root(spark, data_dir, "streaming_dormancy_alerts"))

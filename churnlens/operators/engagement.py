@@ -19,9 +19,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.clock import DEFAULT_AS_OF, as_instant, ts_lit
-from churnlens.functions.rounding import pct_half_even
-from churnlens.operators.ranking import exact_percentiles
+from churnlens.functions.clock import DEFAULT_AS_OF, as_instant, date_lit, minus_months, ts_lit
+from churnlens.functions.rounding import pct_half_even, pct_half_up
+from churnlens.operators.ranking import exact_percentiles, positions_of_counts
 
 UNKNOWN_TIER = "unknown"
 FEATURE_CLICK = "feature_click"
@@ -190,3 +190,26 @@ def events_on_running_plan(usage: DataFrame, accounts: DataFrame, subscriptions:
     events = usage.select("log_seq", "customer_id", "member_id", "ts", "event_type", "feature")
     placed = events.join(accounts.select("customer_id").join(history, "customer_id", "left"), "customer_id").withColumn("running", F.array_max(runs))
     return placed.select(*events.columns, "running.subscription_id", "running.plan_id", "running.running_tier")
+
+
+def upsell_backtest(events: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                    months: int = 6, tier: str = "free", bands: int = 10) -> DataFrame:
+    """Per band of engagement score ``months`` ago: users whose account was on ``tier`` then, and how many have since moved to another.
+
+    Band 1 holds the highest scores; users with equal (rounded) scores share a band, so a
+    band can be missing.  Ranks come from counts per distinct score.
+    """
+    then = minus_months(as_instant(as_of), months)
+    day = date_lit(then)
+    running = (F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") > day))
+    moved = (F.col("start_date") > day) & (F.col("start_date") <= date_lit(as_of)) & (F.col("plan_tier") != tier)
+    history = subscriptions.join(plans.select("plan_id", "plan_tier"), "plan_id", "left").groupBy("customer_id").agg(
+        F.max(F.when(running, F.struct("start_date", "subscription_id", "plan_tier"))).alias("running"), F.coalesce(F.bool_or(moved), F.lit(False)).alias("converted"))
+    free = history.where(F.col("running.plan_tier") == tier).select("customer_id", "converted")
+    scores = engagement_scores(events.where(F.col("ts") < ts_lit(then)), then).select("customer_id", F.bround("score", 0).alias("score"))
+    counts = scores.join(free, "customer_id").groupBy(F.lit(0).alias("everyone"), "score").agg(F.count("*").alias("_rows"), F.count_if("converted").alias("converted"))
+    placed = positions_of_counts(counts.select("everyone", "score", "_rows"), "everyone", "score", descending=True).join(counts.select("score", "converted"), "score")
+    band = F.expr(f"cast(((ahead + 1) * {bands} + n - 1) div n as int)")
+    found = placed.withColumn("n", counts.agg(F.sum("_rows")).scalar()).groupBy(band.alias("score_band")).agg(
+        F.sum("rows").alias("users"), F.min("score").cast("double").alias("min_score"), F.max("score").cast("double").alias("max_score"), F.sum("converted").alias("converted_users"))
+    return found.withColumn("conversion_pct", pct_half_up("converted_users", "users", 2))

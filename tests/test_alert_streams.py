@@ -14,7 +14,7 @@ import pytest
 from churnlens import jobs
 from churnlens.operators.alerts import ticket_surges
 from churnlens.sources.tables import Tables
-from churnlens.streaming import alerts
+from churnlens.streaming import alerts, dormancy
 
 DAY = dt.timedelta(days=1)
 
@@ -107,3 +107,34 @@ def test_a_prompt_is_final_over_batches_and_restarts(spark, request, tmp_path, w
             assert len(made[-1]) == len(rows)
     assert made[0].items() <= made[1].items() and made[0]
     assert made[1] == expected_prompts(spark, data_dir)
+
+
+def expected_silences(spark, data_dir: str) -> set[tuple]:
+    """``(customer, microseconds of its last sign)`` by looking at each sign's next."""
+    day, start, stop = 86_400_000_000, 1_719_792_000_000_000, 1_751_328_000_000_000  # 2024-07-01 and 2025-07-01
+    signs = {}
+    for a in Tables(spark, data_dir).accounts.where("not churned").selectExpr("customer_id", "unix_date(signup_date) as day").collect():
+        signs[a.customer_id] = {max(start, a.day * day)}
+    for e in jobs.typed_activity(spark, data_dir).selectExpr("customer_id", "unix_micros(received_at) as at").collect():
+        if e.customer_id in signs and min(signs[e.customer_id]) <= e.at < stop:
+            signs[e.customer_id].add(e.at)
+    return {(c, at) for c, own in signs.items() for at in own if at + 30 * day <= stop and not any(at < other < at + 30 * day for other in own)}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_each_silence_alerts_once_over_batches_and_restarts(spark, request, tmp_path, which):
+    data_dir = request.getfixturevalue(which)
+    source, accounts = tmp_path / "logs", Tables(spark, data_dir).accounts
+    source.mkdir()
+    logs = pq.read_table(f"{data_dir}/activity_logs.parquet").sort_by("received_at")
+    part = -(-len(logs) // 5)
+    for i in range(5):
+        pq.write_table(logs.slice(i * part, part), source / f"part-{i}.parquet")
+        time.sleep(0.02)
+        if i in (1, 4):
+            found = dormancy.dormancy_alert_stream(spark, str(source), accounts, str(tmp_path / "out"), 1 + i // 4)
+    rows = found.selectExpr("customer_id", "unix_micros(silent_since) as since", "unix_micros(alert_at) as at").collect()
+    assert rows and all(r.at - r.since == 30 * 86_400_000_000 for r in rows)
+    assert sorted((r.customer_id, r.since) for r in rows) == sorted(expected_silences(spark, data_dir))
+    raised = spark.read.parquet(str(tmp_path / "out/table/alerts"))  # most are due before the last document
+    assert raised.count() > len(rows) / 2
