@@ -46,7 +46,7 @@ def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, block: int = BLO
     """Per row of ``docs``: ``doc_id``, ``version`` (a hash of the text), ``text``, and the ``ranges`` of its words to remove, null if there are none."""
     found = repeated_ranges(keyed(docs), word_values, _cut, window, block, _comparer(window))
     doc_id = F.when(F.col("doc") != -(2**63), F.col("doc")).alias("doc_id")
-    return found.select(doc_id, "version", "text", "ranges")
+    return found.select(doc_id, F.coalesce(F.xxhash64("text"), F.lit(0)).alias("version"), "text", "ranges")
 
 
 def cut_out(text: Column, ranges: Column) -> Column:

@@ -234,7 +234,6 @@ def covered(ranges: pa.ListScalar, n: int) -> np.ndarray:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with what tells its rows apart: ``doc`` and ``version``, and ``mark``, a hash of both."""
+    """``doc``, ``mark`` and ``text`` of ``docs``; the mark, a hash of id and text, tells rows apart."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    version = F.coalesce(F.xxhash64("text"), F.lit(0))
-    return docs.select(doc.alias("doc"), version.alias("version"), F.xxhash64(doc, version).alias("mark"), "text")
+    return docs.select(doc.alias("doc"), F.xxhash64(doc, "text").alias("mark"), "text")
