@@ -178,7 +178,8 @@ def repeated_ranges(texts: DataFrame, units: Callable[[bytes], np.ndarray], cut:
         if out:
             yield _ranges(out)
 
-    dealt = texts.join(hits, "mark", "left").mapInArrow(stretches, "block bigint, doc bigint, mark bigint, first int, n int, place int, data binary")
+    # Copies often have ids close to each other; in this order they meet in one batch.
+    dealt = texts.join(hits, "mark", "left").sortWithinPartitions("doc").mapInArrow(stretches, "block bigint, doc bigint, mark bigint, first int, n int, place int, data binary")
     in_order = dealt.repartition("block").sortWithinPartitions("block", "doc", "first")
     ranges = in_order.mapInArrow(settle, "doc bigint, mark bigint, start int, end int")
     found = ranges.groupBy("mark").agg(F.collect_list(F.struct("doc", "start", "end")).alias("found"))
