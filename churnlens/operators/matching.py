@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.names import normalize_company_name
 from churnlens.operators.graph import connected_components
-from churnlens.operators.pairs import DEFAULT_BLOCK, in_blocks, pairs_sharing_key, star_edges
+from churnlens.operators.pairs import DEFAULT_BLOCK, in_blocks, pairs_sharing_key, shuffled, star_edges
 
 #: Contact e-mail domains too common to link accounts (free-mail and placeholder domains).
 GENERIC_DOMAINS = (
@@ -41,7 +41,7 @@ def _with_names(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
     names = accounts.select("customer_id", "company_name")
     a = names.select(F.col("customer_id").alias("id_1"), F.col("company_name").alias("company_1"))
     b = names.select(F.col("customer_id").alias("id_2"), F.col("company_name").alias("company_2"))
-    return pairs.join(a, "id_1").join(b, "id_2")
+    return pairs.join(shuffled(a), "id_1").join(shuffled(b), "id_2")
 
 
 def domain_pairs(accounts: DataFrame, generic_domains: Sequence[str] = GENERIC_DOMAINS,
@@ -55,7 +55,7 @@ def domain_pairs(accounts: DataFrame, generic_domains: Sequence[str] = GENERIC_D
 
 
 def _known_members(team_members: DataFrame, accounts: DataFrame) -> DataFrame:
-    return team_members.select("customer_id", "email").join(accounts.select("customer_id"), "customer_id", "left_semi")
+    return team_members.select("customer_id", "email").join(shuffled(accounts.select("customer_id")), "customer_id", "left_semi")
 
 
 def team_pairs(team_members: DataFrame, accounts: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -114,7 +114,7 @@ def names_sharing_a_piece(names: DataFrame, max_edits: int) -> DataFrame:
                 probes.append(F.when((size > 0) & (start >= 0) & (end <= length), hashed(size, i, start, end)))
     indexed = names.select(F.col("norm").alias("a"), F.explode(F.array_distinct(pieces)).alias("piece"))
     probing = names.select(F.col("norm").alias("b"), F.explode(F.array_distinct(F.array_compact(F.array(*probes)))).alias("piece"))
-    found = indexed.join(probing, "piece").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", max_edits) >= 0))
+    found = indexed.join(shuffled(probing), "piece").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", max_edits) >= 0))
     return found.select(F.least("a", "b").alias("name_1"), F.greatest("a", "b").alias("name_2")).distinct()
 
 
@@ -134,7 +134,7 @@ def names_sharing_a_variant(names: DataFrame) -> DataFrame:
     keyed = names.select("norm", F.explode(variants).alias("h"))
     a = keyed.select(F.col("norm").alias("name_1"), "h")
     b = keyed.select(F.col("norm").alias("name_2"), "h")
-    return a.join(b, "h").where(F.col("name_1") < F.col("name_2")).select("name_1", "name_2").distinct()
+    return a.join(shuffled(b), "h").where(F.col("name_1") < F.col("name_2")).select("name_1", "name_2").distinct()
 
 
 def similar_name_pairs(names: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -165,10 +165,10 @@ def similar_name_accounts(accounts: DataFrame, max_edits: int = 1, block: int =
     placed = in_blocks(norm, "norm", "customer_id", block)
     blocks = placed.groupBy("norm").agg(F.max("blocks").alias("blocks"))
     for name, at in (("name_1", "block_1"), ("name_2", "block_2")):
-        near = near.join(blocks.withColumnRenamed("norm", name), name).withColumn(at, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+        near = near.join(shuffled(blocks.withColumnRenamed("norm", name)), name).withColumn(at, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     x = placed.select(F.col("norm").alias("name_1"), F.col("block").alias("block_1"), F.col("customer_id").alias("x"))
     y = placed.select(F.col("norm").alias("name_2"), F.col("block").alias("block_2"), F.col("customer_id").alias("y"))
-    cross_name = near.join(x, ["name_1", "block_1"]).join(y, ["name_2", "block_2"]).select(
+    cross_name = near.join(shuffled(x), ["name_1", "block_1"]).join(shuffled(y), ["name_2", "block_2"]).select(
         F.least("x", "y").alias("id_1"), F.greatest("x", "y").alias("id_2"), F.col("distance").alias("edit_distance")
     )
     pairs = same.unionByName(cross_name)
