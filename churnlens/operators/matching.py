@@ -200,13 +200,13 @@ def duplicate_account_clusters(accounts: DataFrame, team_members: DataFrame,
     hubs = norm.groupBy("norm").agg(F.min("customer_id").alias("hub"))
     near = similar_name_pairs(norm.select("norm").distinct())
     name_links = (
-        near.join(hubs.select(F.col("norm").alias("name_1"), F.col("hub").alias("src")), "name_1")
-        .join(hubs.select(F.col("norm").alias("name_2"), F.col("hub").alias("dst")), "name_2")
+        near.join(shuffled(hubs.select(F.col("norm").alias("name_1"), F.col("hub").alias("src"))), "name_1")
+        .join(shuffled(hubs.select(F.col("norm").alias("name_2"), F.col("hub").alias("dst"))), "name_2")
         .select("src", "dst")
     )
     labels = connected_components(edges.unionByName(name_links))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    return labels.join(shuffled(sizes), "label").select(
         F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long")
     )
 
