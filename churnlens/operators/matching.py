@@ -223,15 +223,15 @@ def consolidation_links(accounts: DataFrame, team_members: DataFrame,
     team = _known_members(team_members, accounts).select("customer_id", F.lit("member").alias("kind"), F.col("email").alias("k"))
     contact = accounts.select("customer_id", F.lit("contact").alias("kind"), F.col("contact_name").alias("k"))
     address = domain.unionByName(team).where("k is not null").distinct()
-    both = address.join(contact.select("customer_id", F.col("k").alias("contact")).where("contact is not null"), "customer_id")
+    both = address.join(shuffled(contact.select("customer_id", F.col("k").alias("contact")).where("contact is not null")), "customer_id")
     same_contact = star_edges(both.select("customer_id", F.struct("kind", "k", "contact").alias("key")), "key", "customer_id")
 
     names = _normalized(accounts)
-    named = address.unionByName(contact.where("k is not null")).join(names, "customer_id")
+    named = address.unionByName(contact.where("k is not null")).join(shuffled(names), "customer_id")
     same_name = star_edges(named.select("customer_id", F.struct("kind", "k", "norm").alias("key")), "key", "customer_id")
     # Near-equal names: the smallest ids of the two names are linked wherever they share the other signal.
     hubs = named.groupBy("kind", "k", "norm").agg(F.min("customer_id").alias("hub"))
     near = similar_name_pairs(names.select("norm").distinct()).select("name_1", "name_2")
-    ones = near.join(hubs.select("kind", "k", F.col("norm").alias("name_1"), F.col("hub").alias("src")), "name_1")
-    near_name = ones.join(hubs.select("kind", "k", F.col("norm").alias("name_2"), F.col("hub").alias("dst")), ["name_2", "kind", "k"])
+    ones = near.join(shuffled(hubs.select("kind", "k", F.col("norm").alias("name_1"), F.col("hub").alias("src"))), "name_1")
+    near_name = ones.join(shuffled(hubs.select("kind", "k", F.col("norm").alias("name_2"), F.col("hub").alias("dst"))), ["name_2", "kind", "k"])
     return same_contact.unionByName(same_name).unionByName(near_name.select("src", "dst"))
