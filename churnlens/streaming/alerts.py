@@ -15,11 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from churnlens.operators.alerts import ticket_surges
 from churnlens.sources import documents
@@ -81,33 +80,39 @@ STARTED, INVITED = "first_project", "invited_teammate"
 _STEP = "member_id bigint, log_seq bigint, received_at timestamp, ts timestamp, event_type string"
 
 
-def first_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each member's first row of every batch, so that no member sends many rows to the one task that decides."""
-    for batch in batches:
-        rows = pa.Table.from_batches([batch]).sort_by("log_seq").to_pandas(types_mapper=pd.ArrowDtype).drop_duplicates("member_id")
-        yield from pa.Table.from_pandas(rows, batch.schema, preserve_index=False).to_batches()
+def _first_rows(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Each member's row with the lowest ``log_seq``."""
+    table = pa.Table.from_batches(rows).sort_by([("member_id", "ascending"), ("log_seq", "ascending")])
+    members = table["member_id"].to_numpy()
+    return table.take(np.flatnonzero(np.diff(members, prepend=members[:1] - 1))).to_batches()
 
 
-def decide(member: tuple, steps: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The member's first step of all, if it is a project and nothing has been decided before."""
-    first = min((rows.loc[[rows["log_seq"].idxmin()]] for rows in steps), key=lambda row: row["log_seq"].iat[0])
-    if not state.exists:
-        state.update((True,))
-        if first["event_type"].iat[0] == STARTED:
-            yield first.drop(columns="event_type").rename(columns={"received_at": "prompted_at", "ts": "project_ts"})
+def first_steps(batches: Iterator[pa.RecordBatch], least: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Each member's first row of a task; rows are thinned out whenever ``least`` have come and their number has doubled."""
+    held, size, full = [], 0, least
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= full:
+            held = _first_rows(held)
+            size = sum(map(len, held))
+            full = max(least, 2 * size)
+    if size:
+        yield from _first_rows(held)
 
 
 def start_invite_prompts(spark: SparkSession, source_path: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Append a row to ``sink`` for each member to prompt.
 
-    Files must arrive in order of ``log_seq``.  The state holds one flag per member;
-    for very many members, let the session keep it in RocksDB.
+    Files must arrive in order of ``log_seq``.  Of each micro-batch, one row of a member
+    reaches the state, which holds the members decided so far; for very many members, let
+    the session keep it in RocksDB.
     """
     steps = documents.ingest_onboarding(document_stream(spark, source_path, "onboarding_logs", max_files_per_trigger))
     steps = steps.where(F.col("member_id").isNotNull() & F.col("event_type").isin(STARTED, INVITED))
     steps = steps.select("member_id", "log_seq", "received_at", "ts", "event_type").mapInArrow(first_steps, _STEP)
-    prompts = steps.groupBy("member_id").applyInPandasWithState(
-        decide, "member_id bigint, log_seq bigint, prompted_at timestamp, project_ts timestamp", "decided boolean", "append", GroupStateTimeout.NoTimeout)
+    decided = steps.repartition("member_id").mapInArrow(first_steps, _STEP).dropDuplicates(["member_id"])
+    prompts = decided.where(F.col("event_type") == STARTED).select("member_id", "log_seq", F.col("received_at").alias("prompted_at"), F.col("ts").alias("project_ts"))
     writer = prompts.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 

@@ -138,3 +138,11 @@ def test_each_silence_alerts_once_over_batches_and_restarts(spark, request, tmp_
     assert sorted((r.customer_id, r.since) for r in rows) == sorted(expected_silences(spark, data_dir))
     raised = spark.read.parquet(str(tmp_path / "out/table/alerts"))  # most are due before the last document
     assert raised.count() > len(rows) / 2
+
+
+def test_one_row_of_each_member_reaches_the_state():
+    """Made-up steps of three members over several batches."""
+    rows = pa.table({"member_id": [5, 7, 5, 7, 7, 9], "log_seq": [30, 20, 10, 50, 40, 60]})
+    found = pa.Table.from_batches(alerts.first_steps(iter(rows.to_batches(max_chunksize=2)), least=3))
+    assert found.to_pydict() == {"member_id": [5, 7, 9], "log_seq": [10, 20, 60]}
+    assert list(alerts.first_steps(iter([]))) == []
