@@ -45,29 +45,23 @@ def _exp(x: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray | float:
     return top
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    _exp(x)
-    x /= (x @ np.ones(x.shape[-1], x.dtype))[..., None]
-    return x
-
-
-def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """``x @ w`` as one product of two matrices, however many windows ``x`` has."""
-    return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], w.shape[-1])
-
-
 class Adam:
     """Running means of slopes and of their squares, which set the size of each step."""
 
     def __init__(self, weights: dict[str, np.ndarray]):
-        self.first, self.second, self.steps = {k: np.zeros_like(v) for k, v in weights.items()}, {k: np.zeros_like(v) for k, v in weights.items()}, 0.0
+        self.first, self.second = np.zeros((2, sum(w.size for w in weights.values())), np.float32)
+        self.steps = 0.0
 
     def step(self, weights: dict[str, np.ndarray], slopes: dict[str, np.ndarray], rate: float) -> None:
         self.steps += 1
-        for name, g in slopes.items():
-            self.first[name] += 0.1 * (g - self.first[name])
-            self.second[name] += 0.01 * (g * g - self.second[name])
-            weights[name] -= rate * (self.first[name] / (1 - 0.9**self.steps)) / (np.sqrt(self.second[name] / (1 - 0.99**self.steps)) + 1e-8)
+        g = np.concatenate([slopes[name].ravel() for name in weights])
+        self.first += 0.1 * (g - self.first)
+        self.second += 0.01 * (g * g - self.second)
+        change = rate * (self.first / (1 - 0.9**self.steps)) / (np.sqrt(self.second / (1 - 0.99**self.steps)) + 1e-8)
+        at = 0
+        for w in weights.values():
+            w -= change[at : at + w.size].reshape(w.shape)
+            at += w.size
 
 
 class Model:
@@ -85,24 +79,35 @@ class Model:
             "a": draw(2 * width, 2 * width), "b": np.zeros(2 * width, np.float32), "o": draw(2 * width, classes) * 0.1, "c": np.log(shares).astype(np.float32),
         })
 
-    def attend(self, read: np.ndarray, wanted: np.ndarray | slice = slice(None)) -> tuple:
-        """Every layer below the output for ``read``, windows of classes; the last is the hidden one, at ``wanted`` places only."""
+    def attend(self, read: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What the hidden layer reads at each place of ``read``, windows of classes; then queries, keys, values and attention."""
         w = self.weights
-        x = w["e"][read] + w["p"]
-        q, k, v = (_times(x, w[name]) for name in "qkv")
+        width = w["e"].shape[1]
+        x = w["e"][read]
+        x += w["p"]
+        qkv = x.reshape(-1, width) @ np.concatenate([w["q"], w["k"], w["v"]], 1)
+        q, k, v = (qkv.reshape(*read.shape, -1)[..., at : at + width] for at in (0, width, 2 * width))
+        q *= x.dtype.type(width**-0.5)
         seen = q @ k.transpose(0, 2, 1)
-        seen *= np.float32(w["q"].shape[1] ** -0.5)
         _exp(seen, _PAST)
         seen /= (seen @ np.ones(WINDOW, seen.dtype))[..., None]
-        both = np.concatenate([x, seen @ v], -1)[wanted]
-        hidden = _times(both, w["a"])
+        return np.concatenate([x, seen @ v], -1).reshape(-1, 2 * width), q, k, v, seen
+
+    def outputs(self, both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer and the logits of all classes."""
+        w = self.weights
+        hidden = both @ w["a"]
         hidden += w["b"]
-        return x, q, k, v, seen, both, np.maximum(hidden, 0, out=hidden)
+        np.maximum(hidden, 0, out=hidden)
+        logits = hidden @ w["o"]
+        logits += w["c"]
+        return hidden, logits
 
-    def forward(self, read: np.ndarray) -> tuple:
-        """Class probabilities after each id of ``read``, and the layers below, which the backward pass needs."""
-        layers = self.attend(read)
-        return _softmax(_times(layers[-1], self.weights["o"]) + self.weights["c"]), layers
+    def forward(self, read: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Class probabilities after each id of ``read``, and the hidden layer."""
+        hidden, d = self.outputs(self.attend(read)[0])
+        _exp(d)
+        return (d / d.sum(-1, keepdims=True)).reshape(*read.shape, -1), hidden
 
     def log_probabilities(self, classes: np.ndarray, sizes: np.ndarray, at_once: int = 32) -> np.ndarray:
         """Natural log probability of each class given those before it in its text.
@@ -110,15 +115,16 @@ class Model:
         Outputs are computed only at the places that a window scores.
         """
         out = np.zeros(len(classes), np.float64)
-        places, real, scored = window_places(sizes)
+        places, _, scored = window_places(sizes)
         before = _shifted(classes, sizes, len(self.weights["c"]))
         for at in range(0, len(places), at_once):
-            part, mine = places[at : at + at_once], scored[at : at + at_once]
-            logits = self.attend(before[part], mine)[-1] @ self.weights["o"]
-            logits += self.weights["c"]
-            own = logits[np.arange(len(logits)), classes[part[mine]]]
+            part = places[at : at + at_once]
+            rows = np.flatnonzero(scored[at : at + at_once])
+            mine = part.ravel()[rows]
+            logits = self.outputs(self.attend(before[part])[0][rows])[1]
+            own = logits[np.arange(len(rows)), classes[mine]]
             top = _exp(logits)
-            out[part[mine]] = own - top - np.log(logits @ np.ones(logits.shape[1], logits.dtype))
+            out[mine] = own - top - np.log(logits @ np.ones(logits.shape[1], logits.dtype))
         return out
 
     def train(self, classes: np.ndarray, sizes: np.ndarray, adam: Adam, rate: float, at_once: int = 64, seed: int = 7) -> int:
@@ -131,44 +137,58 @@ class Model:
         return int(scored.sum())
 
     def slopes(self, read: np.ndarray, wanted: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean loss over the scored places."""
+        """Gradient of the mean loss over the scored places, at which alone outputs are computed."""
         w = self.weights
-        d, (x, q, k, v, seen, both, hidden) = self.forward(read)
-        np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], -1) - 1, -1)
-        d *= scored[..., None] / np.float32(max(1, scored.sum()))
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        out = {"o": flat(hidden).T @ flat(d), "c": flat(d).sum(0)}
-        d = _times(d, w["o"].T) * (hidden > 0)
-        out |= {"a": flat(both).T @ flat(d), "b": flat(d).sum(0)}
-        d = _times(d, w["a"].T)
-        width = x.shape[-1]
-        dx, da = d[..., :width].copy(), d[..., width:]
-        dv = seen.transpose(0, 2, 1) @ da
+        rows = np.flatnonzero(scored)
+        both, q, k, v, seen = self.attend(read)
+        width, mine = q.shape[-1], both[rows]
+        hidden, d = self.outputs(mine)
+        _exp(d)
+        # Rows of ``d`` stay as large as their exponentials; what meets them is scaled instead.
+        total = d @ np.ones(d.shape[1], d.dtype)
+        d[np.arange(len(rows)), wanted.ravel()[rows]] -= total
+        scale = 1 / (total * max(1, len(rows)))
+        out = {"o": (hidden * scale[:, None]).T @ d, "c": scale @ d}
+        d = d @ w["o"].T
+        d *= scale[:, None]
+        d *= hidden > 0
+        out |= {"a": mine.T @ d, "b": d.sum(0)}
+        below = np.zeros_like(both)
+        below[rows] = d @ w["a"].T
+        dx, da = below[:, :width], below.reshape(*read.shape, -1)[..., width:]
+        dqkv = np.empty((*read.shape, 3 * width), both.dtype)
+        dq, dk, dv = (dqkv[..., at : at + width] for at in (0, width, 2 * width))
+        np.matmul(seen.transpose(0, 2, 1), da, out=dv)
         ds = da @ v.transpose(0, 2, 1)
-        ds = seen * (ds - (ds * seen).sum(-1, keepdims=True)) * np.float32(width**-0.5)
-        dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-        for name, g in (("q", dq), ("k", dk), ("v", dv)):
-            out[name] = flat(x).T @ flat(g)
-            dx += _times(g, w[name].T)
-        out["p"] = dx.sum(0)
+        ds *= seen
+        seen *= (ds @ np.ones(WINDOW, ds.dtype))[..., None]
+        ds -= seen
+        np.matmul(ds, k, out=dq)
+        dq *= both.dtype.type(width**-0.5)
+        np.matmul(ds.transpose(0, 2, 1), q, out=dk)
+        flat = dqkv.reshape(-1, 3 * width)
+        out["q"], out["k"], out["v"] = np.split(both[:, :width].T @ flat, 3, 1)
+        dx = dx + flat @ np.concatenate([w["q"], w["k"], w["v"]], 1).T
+        out["p"] = dx.reshape(*read.shape, width).sum(0)
+        order = np.argsort(read.ravel(), kind="stable")
+        found, starts = np.unique(read.ravel()[order], return_index=True)
         out["e"] = np.zeros_like(w["e"])
-        np.add.at(out["e"], read, dx)
+        out["e"][found] = np.add.reduceat(dx[order], starts)
         return out
 
 
 def packed(model: Model, adam: Adam) -> np.ndarray:
     """All numbers of a model in training as one row, so that rows of several can be averaged."""
-    return np.concatenate([*(a.ravel() for part in (model.weights, adam.first, adam.second) for a in part.values()), [adam.steps]]).astype(np.float64)
+    return np.concatenate([*(a.ravel() for a in model.weights.values()), adam.first, adam.second, [adam.steps]]).astype(np.float64)
 
 
 def unpacked(row: np.ndarray, like: Model) -> tuple[Model, Adam]:
     """What :func:`packed` made a row of; ``like`` has the shapes."""
     model, at = Model({k: v.copy() for k, v in like.weights.items()}), 0
     adam = Adam(model.weights)
-    for part in (model.weights, adam.first, adam.second):
-        for a in part.values():
-            a[...] = row[at : at + a.size].reshape(a.shape)
-            at += a.size
+    for a in (*model.weights.values(), adam.first, adam.second):
+        a[...] = row[at : at + a.size].reshape(a.shape)
+        at += a.size
     adam.steps = float(row[at])
     return model, adam
 
@@ -179,6 +199,6 @@ _PAST = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 def _shifted(classes: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
     """What the model reads before each place: the class before it, or the start sign."""
-    before = np.concatenate([[start], classes[:-1]]) if len(classes) else classes.copy()
+    before = np.roll(classes, 1)
     before[(np.cumsum(sizes) - sizes)[sizes > 0]] = start
     return before

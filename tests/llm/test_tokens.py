@@ -107,6 +107,26 @@ def test_a_regular_language_is_learnt(spark):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
+def test_texts_are_read_for_their_counts_and_once_more(spark):
+    """However often the model goes over them."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(number):
+        reads.add(1)
+        return f"sun moon {number % 7}"
+
+    docs = spark.range(70).select(F.col("id").alias("doc_id"), text.asNondeterministic()("id").alias("text"))
+    assert language_model.score(docs, F.col("doc_id") % 5 > 0, bpe.ranks_file()).count() == 70
+    assert reads.value <= 3 * 70
+
+
+def test_most_frequent_words(spark):
+    counts = spark.createDataFrame([("a", 3), ("d", 2), ("b", 2), ("c", 2), ("e", 1)], "word string, count bigint").repartition(3)
+    found = lambda n: [row.word for row in language_model.most_frequent(counts, n).collect()]
+    assert (found(1), found(3), found(9)) == (["a"], ["a", "b", "c"], ["a", "b", "c", "d", "e"])
+
+
 def learnt_places(docs) -> int:
     counts = language_model.word_counts(docs)
     return language_model.fit(docs, counts, [row.word for row in counts.collect()], bpe.ranks_file())["learnt"]
