@@ -41,7 +41,10 @@ MEMO_PIECES = 500_000
 #: Of tree nodes with up to so many tokens below, endings that act alike are found out.
 COMPARED_TOKENS = 32
 
-_START = ((0, 0),)
+#: One bit for each of so many hash values tells which pieces came before; a shared one keeps a piece early.
+SEEN_BITS = 1 << 23
+
+_START = (0,)
 _NEVER = 1 << 40
 
 
@@ -70,6 +73,7 @@ class Encoder:
         self.ending_list: list[tuple] = [()]
         self.ending_of: dict[int, int] = {}
         self.pieces: dict[str, bytes] = {}
+        self.seen = bytearray(SEEN_BITS // 8)
         # The tokens as a tree of bytes: child of (node, byte), and the token that ends at a node.
         self.child: dict[int, int] = {}
         self.ends = [-1]
@@ -176,12 +180,13 @@ class Encoder:
         """The state after one more byte, and the token that ends there if the text does.
 
         A state lists the tokens that may be open: the tree node reached, and the ending
-        of the token before it.  The last one is at the root: there, the text so far ends
-        with a whole token.
+        of the token before it in the low 32 bits.  The last one is at the root: there, the
+        text so far ends with a whole token.
         """
         threads, closed = [], -1
-        for node, before in state[-1]:
-            node = self.child.get(node << 8 | byte)
+        for thread in state[-1]:
+            before = thread & 0xFFFFFFFF
+            node = self.child.get(thread >> 32 << 8 | byte)
             if node is None:
                 continue
             token = self.ends[node]
@@ -192,8 +197,8 @@ class Encoder:
                 if alike is None:
                     alike = self.alike[node << 32 | before] = self.first_alike(node, before)
                 if alike >= 0:
-                    threads.append((node, alike))
-        after = (*threads, (0, self.ending(closed)))
+                    threads.append(node << 32 | alike)
+        after = (*threads, self.ending(closed))
         self.compiled += 1
         found = state[byte] = self.states.setdefault(after, {-1: after}), closed
         return found
@@ -204,6 +209,9 @@ class Encoder:
         if self.compiled > MEMO_ENTRIES:
             self.forget()
             self.pairs.clear()
+            if len(self.alike) > 2 * MEMO_ENTRIES:  # only states refer to these
+                self.alike.clear()
+                self.first_with.clear()
         state, last, ids = self.start, [], []
         for byte in data:
             state, token = state.get(byte) or self.step(state, byte)
@@ -216,9 +224,16 @@ class Encoder:
         return ids[::-1]
 
     def packed(self, piece: str) -> bytes:
-        if len(self.pieces) >= MEMO_PIECES:
-            self.pieces.clear()
-        found = self.pieces[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
+        """A piece's ids, kept from its second time on: most pieces come only once."""
+        found = array("i", self.encode_piece(piece.encode())).tobytes()
+        at, bit = divmod(hash(piece) % SEEN_BITS, 8)
+        if self.seen[at] >> bit & 1:
+            if len(self.pieces) >= MEMO_PIECES:
+                self.pieces.clear()
+                self.seen = bytearray(SEEN_BITS // 8)
+            self.pieces[piece] = found
+        else:
+            self.seen[at] |= 1 << bit
         return found
 
 
@@ -278,14 +293,12 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", to: str = "ids"
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         machine = _machine(Encoder, ranks_path)
-        out, ends = [], [0]
+        known, out, ends = machine.pieces, bytearray(), [0]
         for value in texts:
             pieces = split.findall(value.as_py() or "")
-            known = machine.pieces
-            packed = b"".join([known.get(p) or machine.packed(p) for p in pieces])
-            out.append(packed)
-            ends.append(ends[-1] + len(packed) // 4)
-        values = pa.array(np.frombuffer(b"".join(out), np.int32))
+            out += b"".join([known.get(p) or machine.packed(p) for p in pieces])
+            ends.append(len(out) // 4)
+        values = pa.array(np.frombuffer(out, np.int32))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return docs.withColumn(to, ids(F.col(text)))

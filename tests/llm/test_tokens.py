@@ -24,6 +24,21 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(docs):
         assert r.decoded == (r.text or "")
 
 
+def test_only_pieces_that_come_again_are_kept(monkeypatch):
+    machine, known = bpe.Encoder(bpe.read_ranks(bpe.ranks_file())), library()
+    pieces = [f" {a}é{b}z{c}" for a in "abcdefg" for b in "hijklmn" for c in "opqrst"]
+    ids = [np.array(known.encode_ordinary(piece), np.int32).tobytes() for piece in pieces]
+    assert [machine.packed(piece) for piece in pieces] == ids
+    assert len(machine.pieces) < 10
+    assert [machine.packed(piece) for piece in pieces] == ids
+    assert machine.pieces == dict(zip(pieces, ids))
+    # Nothing that is learnt from the texts grows without end, and ids stay right when it is dropped.
+    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 50)
+    monkeypatch.setattr(bpe, "MEMO_PIECES", 100)
+    assert [machine.packed(piece) for piece in pieces * 2] == ids * 2
+    assert len(machine.pieces) <= 100 and len(machine.alike) < 1000
+
+
 def test_characters_split_over_tokens():
     machine = bpe.Decoder(bpe.read_ranks(bpe.ranks_file()))
     single = [machine_id for byte in "é🙂".encode() for machine_id, token in machine.tokens.items() if token == bytes([byte])]
