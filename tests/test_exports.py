@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
-from churnlens.sources.documents import ingest_activity
+import pytest
+from pyspark.sql import functions as F
+
+from churnlens.plans.imports import import_events
+from churnlens.sources.documents import ingest_activity, type_activity, type_onboarding
 from churnlens.sources.exports import read_csv_table, read_document_lines
 from churnlens.sources.tables import SCHEMAS
 
@@ -39,3 +44,30 @@ def test_document_lines_become_events(spark, tmp_path):
     assert all(row.source == "web" and row.received_at for row in rows)
     events = ingest_activity(raw).orderBy("member_id").select("member_id", "customer_id", "event_type").collect()
     assert [tuple(row) for row in events] == [(5, 9, "login"), (6, 9, "search")]
+
+
+def test_odd_event_lines_are_kept_or_quarantined(spark, tmp_path):
+    # Lines made up for this test; some are damaged on purpose.
+    good = '{"_id": 1, "userId": " 5 ", "customer_id": "9.7", "timestamp": {"$date": "2025-03-01T10:00:00.000Z"}, "event_type": "login", "session_duration_sec": "x"}'
+    late = '{"_id": 3, "timestamp": "25:00", "event_type": "login"}'
+    exports = {"activity": [good, good, '{"timestamp": "03/02/2025 00:00:00"}', late, "[1]", "", "{broken"], "onboarding": ['{"_id": 1, "userID": 5, "timestamp": "2025-03-03 00:00:00"}', "{}"]}
+    folders = {name: str(tmp_path / name) for name in exports}
+    for name, lines in exports.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.json").write_text("\n".join(lines) + "\n")
+    for _ in range(2):  # loading again replaces both tables
+        events = import_events(spark, folders, str(tmp_path / "loaded"))
+    found = sorted((tuple(row) for row in events.withColumn("ts", F.date_format("ts", "MM-dd HH")).collect()), key=str)
+    login = ("activity", 1, 5, 9, "03-01 10", "login", None, None, None)
+    assert found == [login, login, ("activity", None, None, None, "03-02 00", None, None, None, None), ("onboarding", 1, None, None, "03-03 00", None, None, None, None)]
+    unread = sorted(tuple(row) for row in spark.read.parquet(str(tmp_path / "loaded" / "quarantine")).collect())
+    no_object, no_time = "not_a_json_object", "unreadable_timestamp"
+    assert unread == sorted([("activity", late, no_time), ("activity", "[1]", no_object), ("activity", "", no_object), ("activity", "{broken", no_object), ("onboarding", "{}", no_time)])
+
+
+@pytest.mark.parametrize("typed", [type_activity, type_onboarding])
+def test_documents_are_typed_by_compiled_code(spark, typed):
+    """No expression is left to the generator, which would interpret it."""
+    raw = spark.range(1).select(F.col("id").alias("log_seq"), F.lit(None).cast("timestamp").alias("received_at"), F.concat(F.lit('{"member_id": '), "id", F.lit("}")).alias("doc"))
+    plan = typed(raw)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\*\(\d+\) Generate", plan), plan
