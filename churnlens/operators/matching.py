Drop signals that only one account has before linking accounts (account_consolidation)

Symptom: Merging duplicate accounts shuffled many times the size of its tables.
Evidence: Every contact, e-mail domain and member address was joined, sorted and grouped with names several times, and every company name was spread into its variants, although few of these values belong to more than one account.
Fix: Values are counted first, and only those that at least two accounts have go into the joins. They are kept in the checkpoint folder, as several joins read them. The links found are the same.
Effect: at 1 GB of input CPU 738 -> 489 s, shuffle 2.67 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.38 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 471 -> 250 MB; at 6 GB of input CPU 2047 -> 1186 s, shuffle 16.25 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.24 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 1325 -> 474 MB; with hot keys, at 1 GB of input CPU 652 -> 437 s, shuffle 2.61 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.38 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 537 -> 250 MB.

@@ -211,27 +211,41 @@ def duplicate_account_clusters(accounts: DataFrame, team_members: DataFrame,
     )
 
 
+def held_by_several(signals: DataFrame) -> DataFrame:
+    """The distinct rows of ``signals(customer_id, kind, k)`` whose value ``k`` at least two accounts have.
+
+    Kind and value are joined as one struct: so both sides are shuffled for the join
+    itself, and Spark can split the rows of a value that very many accounts have.
+    """
+    signals, value = signals.where("k is not null"), F.struct("kind", "k").alias("value")
+    held = signals.groupBy("kind", "k").agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest")).where("lowest < highest")
+    found = signals.select("customer_id", value).join(shuffled(held.select(value)), "value", "left_semi")
+    return found.select("customer_id", "value.kind", "value.k").distinct()
+
+
 def consolidation_links(accounts: DataFrame, team_members: DataFrame,
                         generic_domains: Sequence[str] = GENERIC_DOMAINS) -> DataFrame:
     """``(src, dst)`` edges that connect accounts agreeing in at least two of address, contact and company name.
 
     An address is shared through the contact's e-mail domain or a team member's
     e-mail.  Two signals together are one combined key, whose accounts are
-    linked to its smallest id; so large groups need no pairs.
+    linked to its smallest id; so large groups need no pairs.  Every link needs an
+    address or contact that two accounts have, so all others are dropped first; the
+    rest is kept in the checkpoint folder, as each of the joins below reads it.
     """
     domain = accounts.select("customer_id", F.lit("domain").alias("kind"), email_domain(F.col("contact_email")).alias("k")).where(~F.col("k").isin(list(generic_domains)))
     team = _known_members(team_members, accounts).select("customer_id", F.lit("member").alias("kind"), F.col("email").alias("k"))
     contact = accounts.select("customer_id", F.lit("contact").alias("kind"), F.col("contact_name").alias("k"))
-    address = domain.unionByName(team).where("k is not null").distinct()
-    both = address.join(shuffled(contact.select("customer_id", F.col("k").alias("contact")).where("contact is not null")), "customer_id")
+    signals = held_by_several(domain.unionByName(team).unionByName(contact)).checkpoint()
+    address, contact = signals.where("kind != 'contact'"), signals.where("kind = 'contact'")
+    both = address.join(shuffled(contact.select("customer_id", F.col("k").alias("contact"))), "customer_id")
     same_contact = star_edges(both.select("customer_id", F.struct("kind", "k", "contact").alias("key")), "key", "customer_id")
 
-    names = _normalized(accounts)
-    named = address.unionByName(contact.where("k is not null")).join(shuffled(names), "customer_id")
+    named = signals.join(shuffled(_normalized(accounts)), "customer_id")
     same_name = star_edges(named.select("customer_id", F.struct("kind", "k", "norm").alias("key")), "key", "customer_id")
     # Near-equal names: the smallest ids of the two names are linked wherever they share the other signal.
     hubs = named.groupBy("kind", "k", "norm").agg(F.min("customer_id").alias("hub"))
-    near = similar_name_pairs(names.select("norm").distinct()).select("name_1", "name_2")
+    near = similar_name_pairs(named.select("norm").distinct()).select("name_1", "name_2")
     ones = near.join(shuffled(hubs.select("kind", "k", F.col("norm").alias("name_1"), F.col("hub").alias("src"))), "name_1")
     near_name = ones.join(shuffled(hubs.select("kind", "k", F.col("norm").alias("name_2"), F.col("hub").alias("dst"))), ["name_2", "kind", "k"])
     return same_contact.unionByName(same_name).unionByName(near_name.select("src", "dst"))

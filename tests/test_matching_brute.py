@@ -18,7 +18,7 @@ import regex
 
 from churnlens import jobs
 from churnlens.operators.graph import connected_components
-from churnlens.operators.matching import names_sharing_a_piece, similar_name_accounts
+from churnlens.operators.matching import consolidation_links, names_sharing_a_piece, similar_name_accounts
 from churnlens.sources.tables import SCHEMAS
 
 # Legal-form words dropped from the end of a normalised company name.
@@ -144,3 +144,30 @@ def test_clusters_equal_union_find(spark, request, which):
 def test_a_long_chain_is_one_component(spark):
     edges = spark.range(400).selectExpr("id as src", "id + 1 as dst")
     assert {r["label"] for r in connected_components(edges).collect()} == {0}
+
+
+def links(spark):
+    """Links of companies made up for this test, with a repeated row, missing values and a missing id."""
+    companies = [
+        (1, "Acme", "Ann", "a@acme.test"), (2, "Zenith", "Ann", "b@acme.test"), (2, "Zenith", "Ann", "b@acme.test"), (None, "Acme", "Ann", "c@acme.test"),
+        (3, "Boltwork", "Bob", "x@bolt.test"), (4, "Boltworks", "Cy", "y@bolt.test"), (5, "Boltwork", None, None), (6, "Dune", "Dan", "d@gmail.com"), (7, "Dune", "Eve", "e@gmail.com"),
+    ]
+    members = [(6, "same@person.test"), (7, "same@person.test"), (7, "same@person.test"), (5, None), (4, "only@here.test"), (99, "only@here.test"), (None, "only@here.test")]
+    return consolidation_links(
+        spark.createDataFrame(companies, "customer_id long, company_name string, contact_name string, contact_email string"), spark.createDataFrame(members, "customer_id long, email string")
+    )
+
+
+def test_accounts_are_linked_by_two_signals(spark):
+    assert {(r["node"], r["label"]) for r in connected_components(links(spark)).collect()} == {(1, 1), (2, 1), (3, 3), (4, 3), (6, 6), (7, 6)}
+
+
+def test_only_names_of_accounts_that_share_a_signal_are_compared(spark):
+    """Names are joined to the shared signals before a generator spreads them into their variants."""
+    plan = links(spark)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    spread = [i for i, line in enumerate(plan) if line.lstrip(" :+-").startswith("Generate")]
+    assert spread
+    for i in spread:
+        below = itertools.takewhile(lambda k: depth[k] > depth[i], range(i + 1, len(plan)))
+        assert any("Join Inner, (customer_id" in plan[k] for k in below)
